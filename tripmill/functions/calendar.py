@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tripmill.schema import Side
 
+HOURS_PER_DAY = 24
+TIME_SLOTS = 2 * HOURS_PER_DAY
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # The months of each season. Winter takes both ends of the same calendar year.
@@ -70,7 +72,8 @@ def hour_start(time: str) -> Column:
 
 def time_slot(time: str) -> Column:
     """The hour of the day as 0-23 on working days and as 24-47 on Saturdays and Sundays."""
-    return F.hour(time) + F.when(F.weekday(time) >= WEEKDAYS.index("Saturday"), 24).otherwise(0)
+    is_weekend = F.weekday(time) >= WEEKDAYS.index("Saturday")
+    return F.hour(time) + F.when(is_weekend, HOURS_PER_DAY).otherwise(0)
 
 
 def season_name(time: str) -> Column:

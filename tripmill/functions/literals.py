@@ -1,8 +1,10 @@
 """Small Python values as Spark constants."""
 
 import json
+from collections.abc import Iterable
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,3 +15,8 @@ def nested_literal(value: object, data_type: str) -> Column:
     that changes only the value does not compile its query again.
     """
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def name_table(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+    """A table of one text column, such as the names of the files in a folder."""
+    return spark.createDataFrame(pa.table({column: pa.array(list(names), pa.string())}))

@@ -35,7 +35,12 @@ def nearest_cent(amount: Column | str) -> Column:
 
 def unexplained_amount() -> Column:
     """How far the total lies above the sum of the itemised charges; null if any is missing."""
-    return nearest_cent(F.expr(f"total_amount - ({' + '.join(CHARGES)})"))
+    return F.expr(f"total_amount - ({' + '.join(CHARGES)})")
+
+
+def is_mismatched() -> Column:
+    """Whether the total and the itemised charges differ by half a cent or more."""
+    return F.abs(unexplained_amount()) >= 0.005
 
 
 def percentage(part: Column, whole: Column) -> Column:

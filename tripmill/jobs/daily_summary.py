@@ -8,14 +8,14 @@ or interrupted and started again, never counts a file twice.
 import posixpath
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.literals import name_table
 from tripmill.functions.measures import nearest_cent
 from tripmill.operators.prepare import within_year
 from tripmill.schema import DEFAULT_YEAR, PICKUP
-from tripmill.sources.csv_files import TRIP_FILE_SUFFIX, read_trips
+from tripmill.sources.csv_files import is_trip_file, read_trips
 from tripmill.sources.storage import list_names
 from tripmill.sources.versioned_table import VersionedTable
 from tripmill.workspace import cached
@@ -43,35 +43,30 @@ class DailySummary:
     def __init__(self, spark: SparkSession, folder: str, year: int = DEFAULT_YEAR):
         self.spark = spark
         self.year = year
-        self._table = VersionedTable(spark, folder, _SCHEMA, partition="month(pickup_date)")
+        self.table = VersionedTable(spark, folder, _SCHEMA, partition="month(pickup_date)")
 
     def read(self) -> DataFrame:
         """``trip_count`` and ``revenue`` per ``pickup_date`` and ``pu_location_id``."""
-        return self._table.read().withColumn("revenue", nearest_cent("revenue"))
+        return self.table.read().withColumn("revenue", nearest_cent("revenue"))
 
     def loaded_files(self) -> DataFrame:
         """The ``file_name`` of every file that the summary includes."""
-        return self._table.read_inputs().toDF("file_name")
+        return self.table.read_inputs().toDF("file_name")
 
     def merge(self, files: Iterable[str]) -> list[str]:
         """Add the ``*.csv`` files whose names are not loaded yet, and return those names."""
-        paths = {
-            posixpath.basename(path): path for path in files if path.endswith(TRIP_FILE_SUFFIX)
-        }
-        unseen = self._name_table(paths).join(self.loaded_files(), "file_name", "left_anti")
+        paths = {posixpath.basename(path): path for path in files}
+        offered = name_table(self.spark, "file_name", filter(is_trip_file, paths))
+        unseen = offered.join(self.loaded_files(), "file_name", "left_anti")
         names = sorted(name for (name,) in unseen.collect())
         if not names:
             return []
         trips = within_year(read_trips(self.spark, [paths[name] for name in names]), self.year)
         with cached(_daily_totals(trips)) as delivered:
-            merged = _add_totals(self._table.read_around(delivered), delivered)
-            self._table.replace_partitions(merged, inputs=self._name_table(names).coalesce(1))
+            merged = _add_totals(self.table.read_around(delivered), delivered)
+            self.table.replace_partitions(merged, inputs=name_table(self.spark, "name", names))
         return names
 
     def merge_folder(self, trip_folder: str) -> list[str]:
         """Add the files in ``trip_folder`` that have arrived since the last merge."""
         return self.merge(f"{trip_folder}/{name}" for name in list_names(self.spark, trip_folder))
-
-    def _name_table(self, names: Iterable[str]) -> DataFrame:
-        column = pa.array(list(names), pa.string())
-        return self.spark.createDataFrame(pa.table({"file_name": column}))

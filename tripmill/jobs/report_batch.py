@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.literals import nested_literal
+from tripmill.functions.literals import name_table, nested_literal
 from tripmill.operators.summaries import Grain, summarize
 from tripmill.plans import demand, distances, overall, payments, zones
 from tripmill.schema import DEFAULT_YEAR, DROPOFF, PICKUP, Side
@@ -50,12 +50,12 @@ def _zone_grain(side: Side) -> Grain:
     return (*place, side.month, side.weekday, side.hour, "payment_type")
 
 
-_CALENDAR = ("pu_borough", "pu_month", "pu_day", "pu_weekday", "pu_hour", "vendor_id")
+_DATES = ("pu_borough", "pu_month", "pu_day", "pu_weekday", "vendor_id")
 _DISTANCES = ("pu_borough", "pu_hour", "trip_distance")
 _TOTALS = ("pu_day", "pu_hour", "total_amount")
 
 _REPORTS_BY_GRAIN = {
-    _CALENDAR: (
+    _DATES: (
         overall.avg_distance,
         overall.avg_total,
         overall.avg_duration,
@@ -66,14 +66,10 @@ _REPORTS_BY_GRAIN = {
         overall.duration_range,
         overall.total_range,
         overall.vendor_share,
-        demand.trips_by_hour,
         demand.trips_by_month,
         demand.pickup_borough_share,
         demand.avg_borough_trips_by_weekday,
         demand.avg_borough_trips_by_day,
-        demand.avg_passengers_by_borough_weekday_hour,
-        payments.avg_tip_by_weekday_hour,
-        payments.avg_total_by_weekday_hour,
     ),
     _zone_grain(PICKUP): (
         zones.pickup_zones,
@@ -84,8 +80,12 @@ _REPORTS_BY_GRAIN = {
         zones.pickup_zones_nightlife,
         zones.pickup_zones_by_weekday,
         zones.pickup_zones_by_payment,
+        demand.trips_by_hour,
         demand.pickups_by_borough_hour,
         demand.avg_borough_pickups_by_hour,
+        demand.avg_passengers_by_borough_weekday_hour,
+        payments.avg_tip_by_weekday_hour,
+        payments.avg_total_by_weekday_hour,
         payments.payment_counts,
         payments.payments_by_hour,
         payments.payments_by_borough,
@@ -196,9 +196,8 @@ def control_totals(
     report = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
     figure = F.array(*fields)[position_of[report]].cast("double")
     found = rows.select(report.alias("report"), F.lit(1).alias("row"), figure.alias("figure"))
-    expected = spark.range(1).select(F.explode(F.map_keys(position_of)).alias("report"))
     return (
-        found.unionByName(expected, allowMissingColumns=True)
+        found.unionByName(name_table(spark, "report", names), allowMissingColumns=True)
         .groupBy("report")
         .agg(F.count("row").alias("row_count"), F.sum("figure").alias("measure_sum"))
     )

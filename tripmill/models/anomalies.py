@@ -1,14 +1,19 @@
 """Scores that point to meter faults and overcharges.
 
-Three features describe a trip, all as logarithms: its distance, its pace (seconds per mile) and its
-markup (the fare over what the learnt tariff asks for that distance and duration). The model knows
-the mean and spread of each feature per route, and how the mean shifts with the pickup borough and
-time slot. A route with few trips leans on its pair of boroughs, and that pair on the whole city.
+Three features describe a trip, all as logarithms:
 
-A feature's score is its signed distance from the expected value in spreads. Values that cannot be
+* its distance;
+* its pace: its seconds per mile, over those usual at that hour of a working day or weekend;
+* its markup: its fare, over what the learnt tariff asks for its distance and duration.
+
+The model knows the mean and spread of each feature per route. A route with few trips leans on its
+pair of boroughs, and that pair on the whole city.
+
+A feature's score is its signed distance from the expected value, in spreads. Values that cannot be
 right, such as a negative duration, have no logarithm and are caught by rules instead.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,8 +21,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.calendar import time_slot
-from tripmill.functions.measures import unexplained_amount
+from tripmill.functions.calendar import TIME_SLOTS, time_slot
+from tripmill.functions.literals import nested_literal
+from tripmill.functions.measures import is_mismatched
+from tripmill.models.limits import believable_amount, believable_distance, believable_duration
 from tripmill.operators.lookup import join_lookup
 from tripmill.operators.prepare import rejection_reason, with_duration, with_zones
 from tripmill.operators.trip_sets import TripYear
@@ -28,86 +35,107 @@ from tripmill.workspace import materialize
 ANOMALY_THRESHOLD = 5.0
 FAULT_SCORE = 10.0
 
-# A group's mean and variance count its parent's as this many trips.
+# In a group's mean and variance, those of its parent count as this many trips.
 PRIOR_TRIPS = 5
 
 # Spreads are at least 5%, or any change to a flat fare would score without bound.
 MIN_SPREAD = 0.05
 
-# Keeps the logarithms of very short trips, which a meter rounds coarsely, from swinging widely.
-_MILES = "(trip_distance + 0.25)"
+# Fares of more than twice or less than half the tariff are not learnt from. On a quiet route they
+# would widen the spread enough to hide themselves.
+MAX_LEARNT_MARKUP = math.log(2)
 
-# Per feature, the reasons given for a value that is far too high and far too low.
+# Per feature, the reasons given for a value that is far too high and far too low. Each feature is
+# computed from the ones before it, so the first that stands out is the likely cause.
 FEATURES = {
-    "distance": ("detour", "short_distance"),
+    "distance": ("too_far", "too_near"),
     "pace": ("too_slow", "too_fast"),
     "markup": ("overcharge", "undercharge"),
 }
 
-# The trips that the model learns from; wilder ones would distort the means they are judged by.
-_BELIEVABLE = """
-    trip_distance > 0 AND trip_distance <= 100
-    AND trip_duration BETWEEN 10 AND 10800
-    AND fare_amount > 0 AND fare_amount <= 500
-"""
+# The offset steadies the logarithms of very short trips, which a meter measures coarsely.
+_LOG_MILES = "ln(trip_distance + 0.25)"
+_LOG_PACE = f"ln(trip_duration) - {_LOG_MILES}"
+
+# The tariff is a flag fall plus a rate per mile and a rate per minute.
+_TARIFF_TERMS = ("1D", "trip_distance", "trip_duration / 60")
 
 _BOROUGHS = ("pu_borough", "do_borough")
-_TRAFFIC = ("pu_borough", "slot")
-_SUMS = ("n", *(f"{feature}_{power}" for feature in FEATURES for power in ("sum", "squares")))
+_SUMS = ("n", *(f"{name}_{power}" for name in FEATURES for power in ("sum", "squares")))
+
+
+def _fit_tariff_and_traffic(trips: DataFrame) -> tuple[Column, Column]:
+    """From one scan, a trip's least-squares fare and the usual pace of its time slot."""
+    products = [f"sum({a} * {b})" for a in _TARIFF_TERMS for b in (*_TARIFF_TERMS, "fare_amount")]
+    by_slot = trips.groupBy(time_slot(PICKUP.time)).agg(
+        *map(F.expr, ["count(*)", f"sum({_LOG_PACE})", *products])
+    )
+    sums = np.zeros((TIME_SLOTS, 2 + len(products)))
+    for slot, *values in by_slot.collect():
+        sums[slot] = values
+    counts, paces = sums[:, 0], sums[:, 1]
 
+    equations = sums[:, 2:].sum(axis=0).reshape(len(_TARIFF_TERMS), -1)
+    rates = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)[0].tolist()
+    tariff = sum(rate * F.expr(term) for rate, term in zip(rates, _TARIFF_TERMS))
 
-def _fit_tariff(trips: DataFrame) -> Column:
-    """The usual fare of a trip: the least-squares flag fall plus rates per mile and per minute."""
-    terms = ("1D", "trip_distance", "trip_duration / 60")
-    products = [f"sum({a} * {b})" for a in terms for b in (*terms, "fare_amount")]
-    sums = np.array(trips.selectExpr(*products).first(), dtype=float).reshape(len(terms), -1)
-    sums = np.nan_to_num(sums)
-    rates = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=None)[0]
-    return sum(float(rate) * F.expr(term) for rate, term in zip(rates, terms))
+    all_day = paces.sum() / max(counts.sum(), 1)
+    usual = ((paces + PRIOR_TRIPS * all_day) / (counts + PRIOR_TRIPS)).tolist()
+    return tariff, F.get(nested_literal(usual, "array<double>"), time_slot(PICKUP.time))
 
 
-def _with_features(trips: DataFrame, tariff: Column) -> DataFrame:
+def _with_features(trips: DataFrame, tariff: Column, usual_pace: Column) -> DataFrame:
     measured = F.col("trip_distance") > 0
     timed = measured & (F.col("trip_duration") > 0)
     return trips.withColumns(
         {
-            "slot": time_slot(PICKUP.time),
-            "distance": F.when(measured, F.expr(f"ln({_MILES})")),
-            "pace": F.when(timed, F.expr(f"ln(trip_duration / {_MILES})")),
+            "distance": F.when(measured, F.expr(_LOG_MILES)),
+            "pace": F.when(timed, F.expr(_LOG_PACE) - usual_pace),
             "markup": F.when(timed, F.ln(F.try_divide("fare_amount", tariff))),
         }
     )
 
 
+def _route_sums(features: DataFrame) -> DataFrame:
+    return features.groupBy(*ROUTE).agg(
+        F.count("*").alias("n"),
+        *(F.expr(f"sum({name}) AS {name}_sum") for name in FEATURES),
+        *(F.expr(f"sum({name} * {name}) AS {name}_squares") for name in FEATURES),
+    )
+
+
 def _roll_up(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sums.groupBy(*keys).sum(*_SUMS).toDF(*keys, *_SUMS)
 
 
-def _lean_on_parent(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn sums that sit beside their parent's means and variances into the group's own."""
-    weight = f"(n + {PRIOR_TRIPS})"
+def _city_norm(sums: DataFrame) -> dict[str, Column]:
+    """The mean and variance of each feature over all trips; null if there was nothing to learn."""
     columns = []
-    for feature in FEATURES:
-        mean = f"({feature}_sum + {PRIOR_TRIPS} * {feature}_mean) / {weight}"
-        prior_squares = f"{PRIOR_TRIPS} * ({feature}_variance + pow({feature}_mean, 2))"
-        variance = f"({feature}_squares + {prior_squares}) / {weight} - pow({mean}, 2)"
-        columns += [f"{mean} AS {feature}_mean", f"{variance} AS {feature}_variance"]
-    return sums.selectExpr(*keys, *columns)
+    for name in FEATURES:
+        variance = f"{name}_squares / n - pow({name}_sum / n, 2)"
+        columns += [f"{name}_sum / n AS {name}_mean", f"{variance} AS {name}_variance"]
+    norm = _roll_up(sums, []).selectExpr(*columns).first()
+    return {name: F.lit(value).cast("double") for name, value in norm.asDict().items()}
 
 
-def _shifts(traffic: DataFrame) -> DataFrame:
-    """Per pickup borough and time slot, how far each feature lies above the borough's mean."""
+def _lean_on_parent(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn sums that stand beside their parent's means and variances into the group's own."""
+    weight = f"(n + {PRIOR_TRIPS})"
     columns = []
-    for feature in FEATURES:
-        borough = "OVER (PARTITION BY pu_borough)"
-        usual = f"sum({feature}_sum) {borough} / sum(n) {borough}"
-        columns.append(f"({feature}_sum - n * {usual}) / (n + {PRIOR_TRIPS}) AS {feature}_shift")
-    return traffic.selectExpr(*_TRAFFIC, *columns)
+    for name in FEATURES:
+        mean = f"({name}_sum + {PRIOR_TRIPS} * {name}_mean) / {weight}"
+        prior_squares = f"{PRIOR_TRIPS} * ({name}_variance + pow({name}_mean, 2))"
+        variance = f"({name}_squares + {prior_squares}) / {weight} - pow({mean}, 2)"
+        columns += [f"{mean} AS {name}_mean", f"{variance} AS {name}_variance"]
+    return sums.selectExpr(*keys, *columns)
 
 
-def _packed(norms: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    values = [column for column in norms.columns if column not in keys]
-    return norms.select(*keys, F.struct(*values).alias(name))
+def _refine_norm(rows: DataFrame, norms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace the means and variances in ``rows`` wherever ``norms`` has some for their keys."""
+    finer = {name: f"finer_{name}" for name in norms.columns if name not in keys}
+    joined = join_lookup(rows, norms.withColumnsRenamed(finer), keys)
+    chosen = {name: F.coalesce(finer_name, name) for name, finer_name in finer.items()}
+    return joined.withColumns(chosen).drop(*finer.values())
 
 
 def _fault(year: int) -> Column:
@@ -118,7 +146,23 @@ def _fault(year: int) -> Column:
         .when(F.col("trip_distance") <= 0, "no_distance")
         .when(F.least("fare_amount", "total_amount") < 0, "negative_amount")
         .when(F.col("fare_amount") == 0, "no_fare")
-        .when(unexplained_amount() != 0, "total_mismatch"),
+        .when(is_mismatched(), "total_mismatch"),
+    )
+
+
+def _with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
+    """Condense ``fault`` and the feature scores into one score, a flag and a reason."""
+    scores = {name: F.col(f"{name}_score") for name in FEATURES}
+    rule_score = F.when(F.isnotnull("fault"), FAULT_SCORE).otherwise(0.0)
+    is_anomaly = F.col("anomaly_score") >= threshold
+    reason = F.when(~is_anomaly, "normal").when(F.isnotnull("fault"), F.col("fault"))
+    for name, (too_high, too_low) in FEATURES.items():
+        reason = reason.when(scores[name] >= threshold, too_high)
+        reason = reason.when(scores[name] <= -threshold, too_low)
+    return (
+        scored.withColumn("anomaly_score", F.greatest(rule_score, *map(F.abs, scores.values())))
+        .withColumns({"is_anomaly": is_anomaly, "reason": reason})
+        .drop("fault")
     )
 
 
@@ -127,84 +171,47 @@ class NormalTrips:
     """What trips usually look like, learnt by :meth:`fit` and applied by :meth:`score`."""
 
     tariff: Column
-    city: Column
+    usual_pace: Column
+    city: dict[str, Column]
     boroughs: DataFrame
     routes: DataFrame
-    shifts: DataFrame
 
     @classmethod
     def fit(cls, trips: TripYear) -> "NormalTrips":
-        """Learn from the year's believable trips in two scans: the tariff, then the features."""
-        believable = with_duration(trips.kept()).where(_BELIEVABLE)
-        tariff = _fit_tariff(believable)
-        features = _with_features(with_zones(believable, trips.zones, *SIDES), tariff)
-        by_route = [*ROUTE, *_BOROUGHS]
-        sums = materialize(
-            features.dropna(subset=list(FEATURES))
-            .groupingSets([by_route, list(_TRAFFIC)], *by_route, "slot")
-            .agg(
-                F.count("*").alias("n"),
-                *(F.expr(f"sum({name}) AS {name}_sum") for name in FEATURES),
-                *(F.expr(f"sum({name} * {name}) AS {name}_squares") for name in FEATURES),
-            ),
-            "feature_sums",
+        """Learn from the year's believable trips in two scans: tariff and traffic, then routes."""
+        believable = with_duration(trips.kept()).where(
+            believable_distance() & believable_duration() & believable_amount("fare_amount")
         )
-        route_sums, traffic_sums = sums.where("slot IS NULL"), sums.where("slot IS NOT NULL")
-
-        totals = _roll_up(traffic_sums, []).first()
-        city = {}
-        for name in FEATURES:
-            mean = totals[f"{name}_sum"] / totals.n if totals.n else None
-            variance = totals[f"{name}_squares"] / totals.n - mean * mean if totals.n else None
-            city |= {f"{name}_mean": mean, f"{name}_variance": variance}
-        city = {name: F.lit(value).cast("double") for name, value in city.items()}
+        tariff, usual_pace = _fit_tariff_and_traffic(believable)
+        features = _with_features(believable, tariff, usual_pace)
+        learnable = features.where(F.abs("markup") <= MAX_LEARNT_MARKUP)
+        sums = materialize(with_zones(_route_sums(learnable), trips.zones, *SIDES), "route_sums")
 
-        boroughs = _lean_on_parent(_roll_up(route_sums, _BOROUGHS).withColumns(city), _BOROUGHS)
+        city = _city_norm(sums)
+        boroughs = _lean_on_parent(_roll_up(sums, _BOROUGHS).withColumns(city), _BOROUGHS)
         boroughs = materialize(boroughs, "borough_norms")
-        routes = _lean_on_parent(join_lookup(route_sums, boroughs, _BOROUGHS), ROUTE).dropna()
-        return cls(
-            tariff,
-            F.struct(*(value.alias(name) for name, value in city.items())),
-            _packed(boroughs, _BOROUGHS, "borough_norm"),
-            _packed(materialize(routes, "route_norms"), ROUTE, "route_norm"),
-            materialize(_shifts(traffic_sums), "time_shifts"),
-        )
+        routes = _lean_on_parent(join_lookup(sums, boroughs, _BOROUGHS), ROUTE)
+        return cls(tariff, usual_pace, city, boroughs, materialize(routes, "route_norms"))
 
     def score(self, trips: TripYear, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-        """Score every record, also those that preparation would drop, without a shuffle.
+        """Score every record, also those that preparation would drop.
 
-        Adds the boroughs and a score per feature. ``anomaly_score`` is the largest absolute score,
-        at least ``FAULT_SCORE`` if a rule is broken, and 0 if nothing can be judged. ``reason``
-        names the rule or feature for scores from ``threshold`` up, and is ``normal`` below.
+        Adds the boroughs, the duration and a score per feature. ``anomaly_score`` is the largest
+        absolute score, at least ``FAULT_SCORE`` if a rule is broken, and 0 if nothing can be
+        judged. From ``threshold`` up, ``is_anomaly`` is set and ``reason`` names the cause.
         """
         rows = with_zones(with_duration(trips.records), trips.zones, *SIDES)
-        rows = _with_features(rows, self.tariff)
-        rows = join_lookup(rows, self.routes, ROUTE)
-        rows = join_lookup(rows, self.boroughs, _BOROUGHS)
-        rows = join_lookup(rows, self.shifts, _TRAFFIC)
-        rows = rows.withColumns(
-            {"norm": F.coalesce("route_norm", "borough_norm", self.city), "fault": _fault(trips.year)}
-        )
-
+        rows = _with_features(rows, self.tariff, self.usual_pace)
+        rows = rows.withColumns({**self.city, "fault": _fault(trips.year)})
+        rows = _refine_norm(rows, self.boroughs, _BOROUGHS)
+        rows = _refine_norm(rows, self.routes, ROUTE)
         scores = [
-            f"({name} - norm.{name}_mean - coalesce({name}_shift, 0))"
-            f" / sqrt(greatest(norm.{name}_variance, pow({MIN_SPREAD}, 2))) AS {name}_score"
+            f"({name} - {name}_mean) / sqrt(greatest({name}_variance, pow({MIN_SPREAD}, 2)))"
+            f" AS {name}_score"
             for name in FEATURES
         ]
-        rows = rows.selectExpr(*TRIP_COLUMNS, *_BOROUGHS, "trip_duration", *scores, "fault")
-
-        sizes = [F.abs(f"{name}_score") for name in FEATURES]
-        rule_score = F.when(F.isnotnull("fault"), FAULT_SCORE).otherwise(0.0)
-        worst = F.col("anomaly_score")
-        reason = F.when(worst < threshold, "normal").when(F.isnotnull("fault"), F.col("fault"))
-        for name, (too_high, too_low) in FEATURES.items():
-            score = F.col(f"{name}_score")
-            reason = reason.when(score == worst, too_high).when(score == -worst, too_low)
-        return (
-            rows.withColumn("anomaly_score", F.greatest(rule_score, *sizes))
-            .withColumns({"is_anomaly": worst >= threshold, "reason": reason})
-            .drop("fault")
-        )
+        scored = rows.selectExpr(*TRIP_COLUMNS, *_BOROUGHS, "trip_duration", *scores, "fault")
+        return _with_verdict(scored, threshold)
 
 
 def trip_anomaly_scores(

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.calendar import at_hour, month_start
+from tripmill.functions.calendar import HOURS_PER_DAY, at_hour, month_start
 from tripmill.sources.tables import YearSource, open_year
 from tripmill.workspace import materialize
 
@@ -49,10 +49,10 @@ def forecast_month(hourly: DataFrame, year: int, month: int) -> DataFrame:
         history.select("pu_borough")
         .distinct()
         .withColumn("day", F.explode(F.sequence(F.lit(start), F.date_sub(F.lit(end), 1))))
-        .withColumn("pu_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumn("pu_hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
         .withColumn("weekday", F.weekday("day"))
     )
-    # How often a day's weekday came round between New Year and the start of the month.
+    # How often a day's weekday occurred between New Year and the start of the month.
     history_days = (start - month_start(year, 1)).days
     occurrences = F.floor((history_days + F.datediff("day", F.lit(start)) % 7) / 7)
     predicted = F.zeroifnull("earlier_trips") / occurrences * (1 + _drift(history, start))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.calendar import in_months, time_slot
+from tripmill.models.limits import believable_amount, believable_distance, believable_duration
 from tripmill.operators.lookup import join_lookup
 from tripmill.operators.prepare import with_duration
 from tripmill.operators.trip_sets import TripYear
@@ -22,11 +23,6 @@ from tripmill.workspace import materialize
 
 LAST_TRAINING_MONTH = 10
 
-# The limits of a believable trip, in miles, seconds and money.
-MAX_DISTANCE = 100
-MIN_DURATION, MAX_DURATION = 60, 10_800
-MAX_TOTAL = 500
-
 # A group's line is fitted as if it also had this many trips that need no correction, at distances
 # with this variance.
 PRIOR_TRIPS = 20
@@ -102,10 +98,9 @@ class TripModel:
 
 
 def _score_last_months(trips: TripYear, target: str, believable: Column, output: str) -> DataFrame:
-    distance = F.col("trip_distance")
     usable = (
         with_duration(trips.kept())
-        .where(believable & (distance > 0) & (distance <= MAX_DISTANCE))
+        .where(believable & believable_distance())
         .select(PICKUP.time, *ROUTE, "trip_distance", target)
     )
     training = usable.where(in_months(PICKUP.time, trips.year, last=LAST_TRAINING_MONTH))
@@ -118,14 +113,12 @@ def _score_last_months(trips: TripYear, target: str, believable: Column, output:
 
 def predict_trip_duration(spark: SparkSession, source: YearSource) -> DataFrame:
     """Learn durations from the believable trips up to October, and predict the later ones."""
-    believable = F.col("trip_duration").between(MIN_DURATION, MAX_DURATION)
     trips = open_year(spark, source)
-    return _score_last_months(trips, "trip_duration", believable, "predicted_duration")
+    return _score_last_months(trips, "trip_duration", believable_duration(), "predicted_duration")
 
 
 def predict_trip_total(spark: SparkSession, source: YearSource) -> DataFrame:
     """Learn totals from the believable trips up to October, and predict the later ones."""
-    total = F.col("total_amount")
-    believable = (total > 0) & (total <= MAX_TOTAL)
     trips = open_year(spark, source)
+    believable = believable_amount("total_amount")
     return _score_last_months(trips, "total_amount", believable, "predicted_total")

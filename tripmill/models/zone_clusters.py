@@ -8,12 +8,13 @@ are Spark aggregations here; only the centres pass from one step to the next.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.calendar import HOURS_PER_DAY
 from tripmill.functions.literals import nested_literal
 from tripmill.operators.trip_sets import TripSet
 from tripmill.sources.tables import ReportSource, open_trips
 from tripmill.workspace import materialize
 
-HOURS = range(24)
+HOURS = range(HOURS_PER_DAY)
 
 Profile = tuple[float, ...]
 

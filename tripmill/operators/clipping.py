@@ -1,6 +1,7 @@
 """Iterated sigma clipping of grouped values."""
 
 import math
+import sys
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -9,64 +10,73 @@ from pyspark.sql import functions as F
 from tripmill.functions.literals import nested_literal
 from tripmill.workspace import materialize
 
-MAX_GROUPS = 10_000
-
 # A value exactly on the limit stays, whichever way the last digits of the limit fall.
 _SLACK = 1 + 1e-12
 
-# A variance taken this many standard deviations away from the mean has lost too many digits.
+# A variance taken about a point this many standard deviations from the mean has lost digits, so
+# the group is measured again about its mean before anything is clipped.
 _MAX_OFFSET = 10
 
 
 class _Range(NamedTuple):
-    """The values of a group that are still in, and a point near their mean."""
-
-    low: float
-    high: float
-    centre: float
-
-
-def _measure(histogram: DataFrame) -> DataFrame:
-    """Per group, the moments of the values inside their ``range``, taken about its centre."""
-    return (
-        histogram.selectExpr(
-            "`group`",
-            "weight",
-            "range.centre",
-            "IF(value BETWEEN range.low AND range.high, value, NULL) AS value",
-        )
-        .groupBy("group")
-        .agg(
-            F.expr("sum(IF(value IS NULL, 0, weight)) AS kept"),
-            F.expr("sum(IF(value IS NULL, weight, 0)) AS clipped"),
-            F.expr("sum(weight * value) / kept AS mean"),
-            F.expr("min(value) AS low"),
-            F.expr("max(value) AS high"),
-            F.expr("sum(weight * (value - centre)) / kept AS offset"),
-            F.expr("sum(weight * pow(value - centre, 2)) / kept AS mean_square"),
-        )
+    """The values of a group that are still in.
+
+    They are measured from a ``centre`` near their mean, which preserves digits, and in a ``unit``
+    near their size, which keeps their squares finite.
+    """
+
+    low: float = -sys.float_info.max
+    high: float = sys.float_info.max
+    centre: float = 0.0
+    unit: float = 1.0
+
+
+def _moments(histogram: DataFrame, ranges: list[_Range]) -> DataFrame:
+    """Per group, the moments and extremes of the values inside its range."""
+    by_group = nested_literal(
+        [bounds._asdict() for bounds in ranges],
+        "array<struct<low: double, high: double, centre: double, unit: double>>",
+    )
+    remaining = histogram.withColumn("bounds", F.get(by_group, "group_no")).selectExpr(
+        "group_no",
+        "weight",
+        "bounds.centre",
+        "bounds.unit",
+        "IF(value BETWEEN bounds.low AND bounds.high, value, NULL) AS inside",
+        "inside / bounds.unit - bounds.centre / bounds.unit AS scaled",
+    )
+    return remaining.groupBy("group_no", "centre", "unit").agg(
+        F.expr("sum(IF(inside IS NULL, 0, weight)) AS kept"),
+        F.expr("sum(IF(inside IS NULL, weight, 0)) AS clipped"),
+        F.expr("min(inside) AS low"),
+        F.expr("max(inside) AS high"),
+        F.expr("sum(weight * scaled) / kept AS offset"),
+        F.expr("sqrt(sum(weight * scaled * scaled) / kept - offset * offset) AS deviation"),
+        F.expr("least(greatest(centre + unit * offset, low), high) AS mean"),
     )
 
 
 def _next_range(moments: Row, sigmas: float) -> tuple[_Range, bool]:
     """The range after one pass of clipping, and whether the group is settled."""
-    unchanged = _Range(moments.low, moments.high, moments.mean)
+    _, exponent = math.frexp(max(-moments.low, moments.high))
+    unchanged = _Range(moments.low, moments.high, moments.mean, unit=2.0 ** (exponent - 1))
     if moments.low == moments.high:
         return unchanged, True
-    deviation = math.sqrt(max(moments.mean_square - moments.offset * moments.offset, 0.0))
-    if abs(moments.offset) > _MAX_OFFSET * deviation:
+    if not abs(moments.offset) < _MAX_OFFSET * moments.deviation < math.inf:
         return unchanged, False
-    reach = sigmas * deviation * _SLACK
-    low, high = max(moments.low, moments.mean - reach), min(moments.high, moments.mean + reach)
-    clipped = _Range(low, high, moments.mean)
+    reach = sigmas * moments.deviation * moments.unit * _SLACK
+    clipped = unchanged._replace(
+        low=max(moments.low, moments.mean - reach), high=min(moments.high, moments.mean + reach)
+    )
     return clipped, clipped == unchanged
 
 
-def sigma_clip(histogram: DataFrame, sigmas: float) -> DataFrame:
+def sigma_clip(histogram: DataFrame, groups: int, sigmas: float) -> DataFrame:
     """Remove the values more than ``sigmas`` standard deviations from their mean until none is.
 
-    ``histogram`` holds a non-null ``group`` and ``value``, and in ``weight`` how often the value
-    occurs. The result has ``group``, ``kept``, ``clipped``, ``mean``, ``low`` and ``high``.
+    ``histogram`` holds a ``group_no`` from 0 to ``groups - 1``, a non-null ``value``, and in
+    ``weight`` how often the value occurs. The result has ``group_no``, the ``kept`` and ``clipped``
+    weight, and the ``mean``, ``low`` and ``high`` of the values kept.
 
     What remains of a group is always a range of values. So the histogram is stored once, each pass
     is one aggregation over it, and only a range per group is carried from pass to pass.
@@ -74,18 +84,12 @@ def sigma_clip(histogram: DataFrame, sigmas: float) -> DataFrame:
     if sigmas < 1:
         raise ValueError("Clipping at less than one standard deviation can remove every value.")
     histogram = materialize(histogram, "histogram")
-    everything = "struct(double('-Infinity') AS low, double('Infinity') AS high, 0D AS centre)"
-    in_range = F.expr(everything)
-    while True:
-        moments = _measure(histogram.withColumn("range", in_range))
-        groups = moments.take(MAX_GROUPS + 1)
-        if len(groups) > MAX_GROUPS:
-            raise ValueError(f"Sigma clipping handles at most {MAX_GROUPS} groups.")
-        steps = {str(row.group): _next_range(row, sigmas) for row in groups}
-        if all(settled for _, settled in steps.values()):
-            return moments.select("group", "kept", "clipped", "mean", "low", "high")
-        ranges = nested_literal(
-            {group: bounds._asdict() for group, (bounds, _) in steps.items()},
-            "map<string, struct<low: double, high: double, centre: double>>",
-        )
-        in_range = ranges[F.col("group").cast("string")]
+    ranges = [_Range()] * groups
+    settled = False
+    while not settled:
+        moments = _moments(histogram, ranges)
+        settled = True
+        for group in moments.collect():
+            ranges[group.group_no], group_settled = _next_range(group, sigmas)
+            settled &= group_settled
+    return moments.select("group_no", "kept", "clipped", "mean", "low", "high")

@@ -70,7 +70,9 @@ def summarize(prepared: DataFrame, grains: Sequence[Grain]) -> dict[Grain, TripS
         *(total.alias(name) for name, total in totals.items()), F.grouping_id().alias("grain")
     )
     stored = materialize(cells, "summary", partition_by=["grain"])
-    return {
-        grain: TripSummary(stored.where(F.col("grain") == number).select(*grain, *totals))
-        for grain, number in ids.items()
-    }
+    summaries = {}
+    for grain, number in ids.items():
+        rows = stored.where(F.col("grain") == number).select(*grain, *totals)
+        # Without the alias, a filter could still reach the null columns of the other grains.
+        summaries[grain] = TripSummary(rows.alias("summary"))
+    return summaries

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.calendar import HOURS_PER_DAY
 from tripmill.functions.measures import duration_seconds
 from tripmill.operators.clipping import sigma_clip
 from tripmill.operators.prepare import with_zones
@@ -35,7 +36,7 @@ def clipped_total_by_hour(
     totals = trips.group(
         ["pu_hour", "total_amount"], F.isnotnull("total_amount"), trips=trips.count()
     )
-    clipped = sigma_clip(totals.toDF("group", "value", "weight"), sigmas)
+    clipped = sigma_clip(totals.toDF("group_no", "value", "weight"), HOURS_PER_DAY, sigmas)
     return clipped.toDF(
         "pu_hour", "kept_count", "clipped_count", "avg_total", "min_total", "max_total"
     )

@@ -69,17 +69,14 @@ def approx_daily_routes(spark: SparkSession, source: YearSource) -> DataFrame:
 
     A task sends one sketch of a few kilobytes per date, however many routes it has seen.
     """
-    route = F.when(has_route(), F.xxhash64(*ROUTE))
+    sketch = F.hll_sketch_agg(F.when(has_route(), F.xxhash64(*ROUTE)), ROUTE_SKETCH_BITS)
+    # A merged sketch is estimated from its registers alone, so the order of the trips cannot matter.
+    estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     return (
         open_year(spark, source)
         .kept()
         .groupBy(F.to_date(PICKUP.time).alias("pickup_date"))
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(route, ROUTE_SKETCH_BITS)).alias(
-                "route_estimate"
-            ),
-        )
+        .agg(F.count("*").alias("trip_count"), estimate.alias("route_estimate"))
     )
 
 

@@ -8,17 +8,25 @@ with too few or too many fields, which are loaded all the same.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.literals import name_table
 from tripmill.operators.prepare import MISSING_TIME, OUTSIDE_YEAR, rejection_reason
 from tripmill.schema import DEFAULT_YEAR, DROPOFF, PICKUP, TRIP_COLUMNS
-from tripmill.sources.csv_files import LINE_OPTIONS, TRIP_FILE_SUFFIX, TRIP_FOLDER_OPTIONS
+from tripmill.sources.csv_files import (
+    LINE_OPTIONS,
+    TRIP_FILE_SUFFIX,
+    TRIP_FOLDER_OPTIONS,
+    is_trip_file,
+)
+from tripmill.sources.storage import list_names
 
 _KEPT = "kept"
 
-# Only the times decide a line's fate, so the other fields are left as text.
-_TIMES_ONLY = ", ".join(
-    f"{name} {'timestamp_ntz' if name in (PICKUP.time, DROPOFF.time) else 'string'}"
-    for name in TRIP_COLUMNS
-)
+
+def _times(line: Column) -> Column:
+    """Parse only as far as the two times, since nothing else decides a line's fate."""
+    start = F.when(line.contains('"'), line).otherwise(F.substring_index(line, ",", 3))
+    fields = f"vendor string, {PICKUP.time} timestamp_ntz, {DROPOFF.time} timestamp_ntz"
+    return F.from_csv(start, fields, LINE_OPTIONS)
 
 
 def _field_count(line: Column) -> Column:
@@ -32,7 +40,7 @@ def _audit(lines: DataFrame, year: int) -> DataFrame:
     parsed = lines.select(
         "file_name",
         _field_count(line).alias("width"),
-        F.from_csv(line, _TIMES_ONLY, LINE_OPTIONS).alias("record"),
+        _times(line).alias("record"),
     ).select("file_name", "width", f"record.{PICKUP.time}", f"record.{DROPOFF.time}")
     fate = F.when(F.isnotnull("width"), F.coalesce(rejection_reason(year), F.lit(_KEPT)))
     return parsed.groupBy("file_name").agg(
@@ -58,10 +66,6 @@ def audit_trip_folder(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
     file_name = F.url_decode(escaped).alias("file_name")
     # No line holds a line break, so with that as the separator a whole line is one field.
     lines = spark.read.options(**TRIP_FOLDER_OPTIONS).csv(folder, "line string", sep="\n", quote="")
-    files = spark.read.options(**TRIP_FOLDER_OPTIONS).format("binaryFile").load(folder)
-    return _audit(
-        lines.select(file_name, "line").unionByName(
-            files.select(file_name), allowMissingColumns=True
-        ),
-        year,
-    )
+    files = name_table(spark, "file_name", filter(is_trip_file, list_names(spark, folder)))
+    named = lines.select(file_name, "line").unionByName(files, allowMissingColumns=True)
+    return _audit(named, year)

@@ -1,10 +1,11 @@
 """The raw CSV inputs: a folder of trip files and the zone lookup file.
 
 Each file starts with a header whose names are ignored, because fields bind by position. Blank
-lines are skipped. Every other line gives one row: missing, empty and unreadable fields are null,
-surplus ones are ignored, and the rest of the line is kept.
+lines, which hold nothing but spaces and control characters, are skipped. Every other line gives one
+row: missing, empty and unreadable fields are null, surplus ones are ignored, and the rest is kept.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,15 @@ FILE_OPTIONS = {**LINE_OPTIONS, "header": "true"}
 TRIP_FOLDER_OPTIONS = {**FILE_OPTIONS, "pathGlobFilter": f"*{TRIP_FILE_SUFFIX}"}
 
 
+def is_trip_file(name: str) -> bool:
+    """Whether a file of this name is loaded. Spark takes a leading dot or underscore as hidden."""
+    return name.endswith(TRIP_FILE_SUFFIX) and not name.startswith((".", "_"))
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def null_non_finite(trips: DataFrame) -> DataFrame:
     """Treat NaN and infinity as unreadable, since one of them would spoil every sum it enters."""
     doubles = [name for name, kind in trips.dtypes if kind == "double"]
@@ -38,7 +48,8 @@ def null_non_finite(trips: DataFrame) -> DataFrame:
 def read_trips(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Read the ``*.csv`` files directly in a folder, or among a list of files, as one table."""
     reader = spark.read.schema(TRIP_SCHEMA).options(**TRIP_FOLDER_OPTIONS)
-    return null_non_finite(reader.csv(path if isinstance(path, str) else list(path)))
+    paths = [path] if isinstance(path, str) else [_without_wildcards(file) for file in path]
+    return null_non_finite(reader.csv(paths))
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.sources.storage import MARK_SUCCESS, first_line, list_names
+from tripmill.sources.storage import MARK_SUCCESS, list_names, read_line
 
 _DIALECT = {
     "header": "true",
@@ -46,4 +46,4 @@ def read_report(
 def read_header(spark: SparkSession, folder: str) -> list[str]:
     """The column names of a written report, without starting a job."""
     part = next(name for name in list_names(spark, folder) if name.endswith(".csv"))
-    return first_line(spark, f"{folder}/{part}").split(",")
+    return read_line(spark, f"{folder}/{part}").split(",")

@@ -1,4 +1,4 @@
-"""Questions about files, answered by Hadoop so that they work wherever Spark can read."""
+"""Small file operations, done through Hadoop so that they work wherever Spark can read."""
 
 from contextlib import closing
 
@@ -16,14 +16,10 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = hadoop_path(spark, path)
-    return filesystem.exists(location)
-
-
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote ``folder`` committed all its files."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+    filesystem, marker = hadoop_path(spark, f"{folder}/{SUCCESS_MARKER}")
+    return filesystem.exists(marker)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -34,8 +30,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
-def first_line(spark: SparkSession, file: str) -> str:
+def read_line(spark: SparkSession, file: str) -> str:
     """The first line of an ASCII text file."""
     filesystem, location = hadoop_path(spark, file)
     with closing(filesystem.open(location)) as stream:
         return stream.readLine()
+
+
+def write_line(spark: SparkSession, file: str, line: str) -> None:
+    """Create an ASCII text file of one line. It must not exist yet."""
+    filesystem, location = hadoop_path(spark, file)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.writeBytes(f"{line}\n")

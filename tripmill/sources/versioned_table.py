@@ -1,22 +1,26 @@
 """A Parquet table whose updates take effect completely or not at all.
 
 Overwriting a partition in place loses rows if the job dies between deleting and writing. Here an
-update writes the partitions it changes to a new folder ``v<number>/rows``, and counts only once
-Spark has marked that folder as finished. Readers take each partition from the newest finished
-version that has it. Nothing is overwritten or deleted, and one writer at a time is assumed.
+update writes the partitions that it changes to a new folder, and counts only once Spark has marked
+that folder as finished::
+
+    v000000007/inherited.json    which earlier versions hold the other partitions
+    v000000007/inputs/           the names of all inputs loaded so far, if the table records them
+    v000000007/rows/part=3/      a changed partition
+    v000000007/rows/_SUCCESS
+
+Nothing is overwritten or deleted, and one writer at a time is assumed.
 """
 
+import json
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.sources.storage import MARK_SUCCESS, is_finished, list_names
-
-_VERSION = re.compile(r"v\d{9}")
-_PARTITION = re.compile(r"part=(\d+)")
+from tripmill.sources.storage import MARK_SUCCESS, is_finished, list_names, read_line, write_line
 
 
 @dataclass(frozen=True)
@@ -28,24 +32,20 @@ class VersionedTable:
     schema: str
     partition: str = "0"
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        newest = {}
-        for version in self._finished_versions():
-            for name in list_names(self.spark, f"{version}/rows"):
-                if match := _PARTITION.fullmatch(name):
-                    newest[int(match[1])] = f"{version}/rows/{name}"
-        paths = [path for part, path in newest.items() if partitions is None or part in partitions]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._scan(self._holders())
 
     def read_around(self, changes: DataFrame) -> DataFrame:
         """The current rows of the partitions into which ``changes`` fall."""
-        touched = changes.selectExpr(self.partition).distinct().collect()
-        return self.read({part for (part,) in touched})
+        values = changes.selectExpr(self.partition).distinct().collect()
+        touched = {f"part={value}" for (value,) in values}
+        return self._scan({part: held for part, held in self._holders().items() if part in touched})
 
     def read_inputs(self) -> DataFrame:
         """The ``name`` of every input that a finished update has recorded."""
-        paths = [f"{version}/inputs" for version in self._finished_versions()]
+        newest = self._newest()
+        paths = [f"{self.folder}/{newest}/inputs"] if newest else []
         return self.spark.read.schema("name string").parquet(*paths)
 
     def replace_partitions(self, rows: DataFrame, inputs: DataFrame | None = None) -> None:
@@ -54,10 +54,11 @@ class VersionedTable:
         The names in ``inputs`` are recorded if and only if the rows are. A table records inputs
         with all of its updates or with none.
         """
-        used = self._version_names()
-        version = f"{self.folder}/v{int(used[-1][1:]) + 1 if used else 1:09d}"
+        number = 1 + max((int(name[1:]) for name in self._versions()), default=0)
+        version = f"{self.folder}/v{number:09d}"
+        write_line(self.spark, f"{version}/inherited.json", json.dumps(self._holders()))
         if inputs is not None:
-            inputs.toDF("name").write.parquet(f"{version}/inputs")
+            self.read_inputs().union(inputs).hint("rebalance").write.parquet(f"{version}/inputs")
         partitioned = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
         partitioned.write.options(**MARK_SUCCESS).partitionBy("part").parquet(f"{version}/rows")
 
@@ -67,9 +68,31 @@ class VersionedTable:
         same_keys = [stored[key].eqNullSafe(changes[key]) for key in keys]
         self.replace_partitions(stored.join(changes, same_keys, "left_anti").unionByName(changes))
 
-    def _version_names(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.folder) if _VERSION.fullmatch(name)]
-
-    def _finished_versions(self) -> list[str]:
-        versions = (f"{self.folder}/{name}" for name in self._version_names())
-        return [version for version in versions if is_finished(self.spark, f"{version}/rows")]
+    def obsolete_folders(self) -> list[str]:
+        """The older versions that hold no current row, which housekeeping may remove."""
+        newest, needed = self._newest() or "", set(self._holders().values())
+        older = (name for name in self._versions() if name < newest)
+        return [f"{self.folder}/{name}" for name in older if name not in needed]
+
+    def _versions(self) -> list[str]:
+        names = list_names(self.spark, self.folder)
+        return [name for name in names if re.fullmatch(r"v\d{9}", name)]
+
+    def _newest(self) -> str | None:
+        for name in reversed(self._versions()):
+            if is_finished(self.spark, f"{self.folder}/{name}/rows"):
+                return name
+        return None
+
+    def _holders(self) -> dict[str, str]:
+        """For each partition, the version that holds its current rows."""
+        newest = self._newest()
+        if newest is None:
+            return {}
+        inherited = json.loads(read_line(self.spark, f"{self.folder}/{newest}/inherited.json"))
+        written = list_names(self.spark, f"{self.folder}/{newest}/rows")
+        return inherited | {part: newest for part in written if part.startswith("part=")}
+
+    def _scan(self, holders: dict[str, str]) -> DataFrame:
+        paths = [f"{self.folder}/{version}/rows/{part}" for part, version in holders.items()]
+        return self.spark.read.schema(self.schema).parquet(*paths)

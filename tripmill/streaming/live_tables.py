@@ -22,7 +22,8 @@ from tripmill.operators.aggregates import count_by
 from tripmill.operators.prepare import with_zones
 from tripmill.operators.ranking import busiest_zones_first, zone_counts
 from tripmill.operators.trip_sets import TripYear
-from tripmill.schema import PICKUP
+from tripmill.schema import PICKUP, PREPARED_SCHEMA
+from tripmill.sources.storage import list_names
 from tripmill.sources.versioned_table import VersionedTable
 from tripmill.workspace import cached
 
@@ -49,19 +50,15 @@ class LiveTable(ABC):
         self.table_folder = f"{folder}/table"
         self.checkpoint_folder = f"{folder}/checkpoint"
 
-    def start(
-        self, trips: TripYear, every: str | None = None, state_partitions: int = STATE_PARTITIONS
-    ) -> StreamingQuery:
+    def start(self, trips: TripYear, every: str | None = None) -> StreamingQuery:
         """Start on ``trips``, whose records are a stream, from where the last run left off.
 
         With an interval such as ``"1 minute"`` the query runs until it is stopped. Without one it
-        takes in the files that have landed and then ends. ``state_partitions`` does not limit how
-        many tasks scan the files, and counts only at the first start.
+        takes in the files that have landed and then ends.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(trips).option("checkpointLocation", self.checkpoint_folder)
-        with _shuffle_partitions(self.spark, state_partitions):
-            return writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
     def catch_up(self, trips: TripYear) -> None:
         """Take in the files that have landed since the last run, and wait until that is done."""
@@ -80,6 +77,8 @@ class LivePreparedTrips(LiveTable):
     """The prepared trips, appended to a Parquet table that is partitioned by pickup month."""
 
     def read(self) -> DataFrame:
+        if not list_names(self.spark, self.table_folder):
+            return self.spark.createDataFrame([], PREPARED_SCHEMA)
         return read_monthly_table(self.spark, self.table_folder)
 
     def _writer(self, trips: TripYear) -> DataStreamWriter:
@@ -88,14 +87,24 @@ class LivePreparedTrips(LiveTable):
 
 
 class LiveAggregate(LiveTable):
-    """Running totals. A batch stores totals, not increments, so repeating one does no harm."""
+    """Running totals. A batch stores totals, not increments, so repeating one does no harm.
+
+    ``state_partitions`` is fixed by the first start. It does not limit how many tasks scan the
+    files, so it needs raising only if the lookup is too large to broadcast.
+    """
 
     schema: str
     partition = "0"
 
-    @property
-    def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.table_folder, self.schema, self.partition)
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = STATE_PARTITIONS):
+        super().__init__(spark, folder)
+        self.state_partitions = state_partitions
+        self.table = VersionedTable(spark, self.table_folder, self.schema, self.partition)
+
+    def start(self, trips: TripYear, every: str | None = None) -> StreamingQuery:
+        # A query copies the session's settings when it starts.
+        with _shuffle_partitions(self.spark, self.state_partitions):
+            return super().start(trips, every)
 
     def read(self) -> DataFrame:
         return self.table.read()
