@@ -56,7 +56,8 @@ def test_reports_refuse_to_replace_and_can_resume(run, files, output, capsys):
     with pytest.raises(SystemExit, match="1"):
         run(*command)
     assert "already holds: avg_tip" in capsys.readouterr().err
-    assert run(*command, "avg_total", "--if-exists", "resume") == "avg_tip: kept\navg_total: written\n"
+    resumed = run(*command, "avg_total", "--if-exists", "resume")
+    assert resumed == "avg_tip: kept\navg_total: written\n"
 
 
 def test_store_and_reload(spark, run, files, output, tmp_path):
@@ -79,6 +80,18 @@ def test_merge(run, inbox, output):
     assert run("merge", *inbox, "--output", output) == ""
 
 
+def test_a_mistyped_folder_is_an_error_and_writes_nothing(run, files, output, tmp_path):
+    mistakes = [
+        ["merge", "--input", tmp_path / "absent"],
+        ["reports", *files, "--input", tmp_path],
+        ["store", *files, "--month", 5],
+    ]
+    for command in mistakes:
+        with pytest.raises(SystemExit, match="1"):
+            run(*command, "--output", output)
+    assert not (tmp_path / "out").exists()
+
+
 def test_watch(spark, run, files, output):
     run("watch", "trips-by-month", *files, "--output", output)
     assert rows_of(LiveTripsByMonth(spark, output).read()) == [(5, 2)]

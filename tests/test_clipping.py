@@ -19,8 +19,8 @@ def clip_by_hand(totals):
 
 
 def test_clipping_matches_exact_arithmetic(spark, any_tables):
-    trips = prepared_in_pandas(any_tables).dropna(subset="total_amount")
-    expected = [(hour, *clip_by_hand(totals)) for hour, totals in trips.groupby("pu_hour").total_amount]
+    hours = prepared_in_pandas(any_tables).dropna(subset="total_amount").groupby("pu_hour")
+    expected = [(hour, *clip_by_hand(totals)) for hour, totals in hours.total_amount]
     assert_same_rows(clipped_total_by_hour(spark, any_tables), expected)
 
 

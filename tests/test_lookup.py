@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
-from tripmill.operators.lookup import join_lookup
+from tripmill.operators.lookup import BROADCAST_LIMIT_BYTES, estimated_bytes, join_lookup
 
 
 @pytest.fixture
@@ -32,6 +32,14 @@ def test_the_size_decides_the_join_but_not_the_rows(without_automatic_tuning, ca
     assert_same_rows(joined, [(1, "a")] * 3197 + [(2, "b"), (2, "c"), (3, None), (None, None)])
 
 
+def test_a_small_lookup_of_unknown_size_is_measured_and_broadcast(without_automatic_tuning, capsys):
+    spark = without_automatic_tuning
+    lookup = spark.createDataFrame([(1, "a")], "key bigint, label string")
+    assert estimated_bytes(lookup) > BROADCAST_LIMIT_BYTES
+    join_lookup(hot_rows(spark), lookup, ["key"]).explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_a_large_lookup_spreads_a_hot_key(without_automatic_tuning):
     spark = without_automatic_tuning
     joined = join_lookup(hot_rows(spark), labels(spark), ["key"], broadcast_limit=0)

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -59,5 +61,4 @@ def test_a_month_that_does_not_exist_is_refused(spark, table):
 
 def test_a_season_report_reads_only_its_months(spark, table, capsys):
     zones.pickup_zones_summer(spark, read_monthly_table(spark, str(table))).explain("formatted")
-    (filters,) = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
-    assert "IN (6,7,8)" in filters
+    assert re.search(r"PartitionFilters: .* IN \(6,7,8\)", capsys.readouterr().out)

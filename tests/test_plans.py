@@ -59,6 +59,11 @@ def test_a_report_reads_only_its_columns_and_skips_unused_joins(executed_plan):
     assert executed_plan("payments_by_borough").count("BroadcastHashJoin") == 1
 
 
+def test_a_season_reaches_the_scan(executed_plan):
+    (scan,) = trip_scans(executed_plan("dropoff_zones_fall"))
+    assert "GreaterThanOrEqual(dropoff_ts,2017-09-01" in scan
+
+
 def test_a_zone_ranking_labels_the_counts_and_not_the_trips(executed_plan):
     plan = executed_plan("pickup_zones")
     assert plan.index("BroadcastHashJoin") < plan.index("HashAggregate")

@@ -5,7 +5,6 @@ from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_rows, odd_trips, rows_of, trip, year_of
 from tripmill import TripYear
-from tripmill.functions.calendar import hour_start
 from tripmill.jobs.quarantine import quarantine
 from tripmill.plans import overall, preparation, zones
 from tripmill.schema import PREPARED_SCHEMA, TRIP_COLUMNS
@@ -28,7 +27,6 @@ def test_the_hour_that_daylight_saving_skips_is_not_shifted(spark):
     prepared = year_of(spark, [trip("2017-03-12 02:30:15", 1800)]).prepared()
     calendar = prepared.select("pu_weekday", "pu_hour", "pu_minute", "do_hour", "trip_duration")
     assert rows_of(calendar) == [("Sunday", 2, 30, 3, 1800)]
-    assert rows_of(prepared.select(hour_start("pickup_ts"))) == [(datetime(2017, 3, 12, 2),)]
 
 
 def test_a_null_id_matches_nothing_and_a_repeated_id_matches_twice(spark):

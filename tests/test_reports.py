@@ -1,5 +1,6 @@
 """Answers worked out by hand for the rules that are easy to get wrong."""
 
+import re
 from collections import Counter
 from datetime import date, datetime
 
@@ -30,6 +31,7 @@ _FIELDS = (
     "total_amount",
 )
 
+# Start and seconds, followed by the fields above.
 _EDGE_CASES = [
     ("2017-01-06 20:00:00", 600, 1, 3.0, 1, 2, 1, 12.0),
     ("2017-01-06 20:30:00", 600, 1, 3.0, 2, 1, 1, 12.0),
@@ -48,7 +50,7 @@ _EDGE_CASES = [
 ]
 
 SORTED_DESCENDING_BY = {
-    **{name: "trip_count" for name in QUERIES if name.startswith(("pickup_zones", "dropoff_zones"))},
+    **{name: "trip_count" for name in QUERIES if re.match("(pickup|dropoff)_zones", name)},
     "pickups_by_borough_hour": "trip_count",
     "dropoffs_by_borough_hour": "trip_count",
     "payments_by_borough": "trip_count",
@@ -63,7 +65,7 @@ SORTED_DESCENDING_BY = {
 
 @pytest.fixture(scope="module")
 def edge_cases(spark):
-    trips = [trip(start, length, **dict(zip(_FIELDS, rest))) for start, length, *rest in _EDGE_CASES]
+    trips = [trip(*case[:2], **dict(zip(_FIELDS, case[2:]))) for case in _EDGE_CASES]
     return year_of(spark, trips)
 
 

@@ -20,7 +20,8 @@ TRAINING = [metered("2017-05-10 12:00:00", miles) for miles in range(1, 21)]
 
 
 def predicted_totals(spark, trips):
-    return [row.predicted_total for row in predict_trip_total(spark, year_of(spark, trips)).collect()]
+    scored = predict_trip_total(spark, year_of(spark, trips))
+    return [row.predicted_total for row in scored.collect()]
 
 
 @pytest.mark.parametrize("target", TARGETS)

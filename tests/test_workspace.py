@@ -9,10 +9,10 @@ from tripmill.workspace import CHECKPOINT_SETTING, cached, materialize, shared_f
 def session_without_a_folder(master):
     session = Mock()
     session.conf.get.return_value = None
-    context = session.sparkContext
-    context.master = master
-    context.getCheckpointDir.return_value = None
-    context.setCheckpointDir = lambda path: context.getCheckpointDir.configure_mock(return_value=path)
+    folders = [None]
+    session.sparkContext = Mock(
+        master=master, setCheckpointDir=folders.append, getCheckpointDir=lambda: folders[-1]
+    )
     return session
 
 

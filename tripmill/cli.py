@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -15,7 +16,7 @@ from tripmill.operators.trip_sets import TripYear
 from tripmill.schema import DEFAULT_YEAR
 from tripmill.session import build_session
 from tripmill.sources.csv_audit import audit_trip_folder
-from tripmill.sources.csv_files import read_csv_year, read_zones
+from tripmill.sources.csv_files import read_csv_year, read_zones, trip_file_names
 from tripmill.sources.report_folders import write_report
 from tripmill.sources.tables import read_year
 from tripmill.sources.views import register_views
@@ -38,9 +39,11 @@ LIVE_TABLES = {
 
 
 def _trips(spark: SparkSession, args: Arguments) -> TripYear:
-    if args.lookup:
-        return read_csv_year(spark, args.input, args.lookup, args.year)
-    return read_year(spark, args.input, args.year)
+    if not args.lookup:
+        return read_year(spark, args.input, args.year)
+    if not trip_file_names(spark, args.input):
+        raise FileNotFoundError(f"There are no trip files in {args.input}.")
+    return read_csv_year(spark, args.input, args.lookup, args.year)
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -171,7 +174,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tripmill").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (AnalysisException, FileExistsError, FileNotFoundError) as refusal:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as refusal:
         parser.exit(1, f"tripmill: {refusal}\n")

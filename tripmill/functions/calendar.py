@@ -1,11 +1,14 @@
 """Calendar parts and periods of wall-clock times.
 
-``date_format`` and ``date_trunc`` are avoided on purpose: both convert their argument to the
-session time zone, which shifts the times that daylight saving skips.
+The parts are computed by arithmetic on whole seconds. ``date_format`` and ``date_trunc`` would
+convert to the session time zone, which shifts the times that daylight saving skips. ``hour`` and
+``to_date`` are right, but build a date-time object per row, which doubles the cost of a report.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from tripmill.schema import Side
 
 HOURS_PER_DAY = 24
+SECONDS_PER_DAY = 86_400
 TIME_SLOTS = 2 * HOURS_PER_DAY
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -43,48 +47,84 @@ def in_months(time: str, year: int, first: int = 1, last: int = 12) -> Column:
     return F.expr(f"{time} >= TIMESTAMP_NTZ '{start}' AND {time} < TIMESTAMP_NTZ '{end}'")
 
 
+def _seconds_sql(time: str) -> str:
+    return f"unix_timestamp(CAST({time} AS TIMESTAMP_NTZ))"
+
+
+def _date_sql(time: str) -> str:
+    return f"date_from_unix_date(int(floor({_seconds_sql(time)} / {SECONDS_PER_DAY})))"
+
+
+def clock_seconds(time: str) -> Column:
+    """The seconds since 1970 on a clock that is never put forward or back."""
+    return F.expr(_seconds_sql(time))
+
+
+def clock_time(seconds: Column) -> Column:
+    """The inverse of :func:`clock_seconds`."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + seconds.cast("interval second")
+
+
+def date_of(time: str) -> Column:
+    return F.expr(_date_sql(time))
+
+
+def month_of(time: str) -> Column:
+    return F.month(date_of(time))
+
+
+def hour_of(time: str) -> Column:
+    return F.expr(f"int(pmod({_seconds_sql(time)}, {SECONDS_PER_DAY}) div 3600)")
+
+
+def minute_of(time: str) -> Column:
+    return F.expr(f"int(pmod({_seconds_sql(time)}, 3600) div 60)")
+
+
 def weekday_name(time: str) -> Column:
     """The full English name of the weekday."""
     names = ", ".join(f"'{name}'" for name in WEEKDAYS)
-    return F.expr(f"array({names})[weekday({time})]")
+    return F.expr(f"array({names})[weekday({_date_sql(time)})]")
 
 
 def calendar_parts(side: Side) -> dict[str, Column]:
     """Month, day of the month, weekday name, hour and minute of one end, by column name."""
     return {
-        side.month: F.month(side.time),
-        side.day: F.dayofmonth(side.time),
+        side.month: month_of(side.time),
+        side.day: F.dayofmonth(date_of(side.time)),
         side.weekday: weekday_name(side.time),
-        side.hour: F.hour(side.time),
-        side.minute: F.minute(side.time),
+        side.hour: hour_of(side.time),
+        side.minute: minute_of(side.time),
     }
 
 
-def at_hour(day: Column, hour: Column) -> Column:
+def at_hour(day: str, hour: str) -> Column:
     """The wall-clock time at which an hour of a date begins."""
-    return day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
-
-
-def hour_start(time: str) -> Column:
-    """The time cut to the full hour."""
-    return at_hour(F.to_date(time), F.hour(time))
+    return F.col(day).cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
 
 
 def time_slot(time: str) -> Column:
     """The hour of the day as 0-23 on working days and as 24-47 on Saturdays and Sundays."""
-    is_weekend = F.weekday(time) >= WEEKDAYS.index("Saturday")
-    return F.hour(time) + F.when(is_weekend, HOURS_PER_DAY).otherwise(0)
+    is_weekend = F.weekday(date_of(time)) >= WEEKDAYS.index("Saturday")
+    return hour_of(time) + F.when(is_weekend, HOURS_PER_DAY).otherwise(0)
 
 
 def season_name(time: str) -> Column:
     """The season in which the time falls."""
     season_of = {number: name for name, months in SEASON_MONTHS.items() for number in months}
-    return F.element_at(F.lit([season_of[number] for number in range(1, 13)]), F.month(time))
+    return F.element_at(F.lit([season_of[number] for number in range(1, 13)]), month_of(time))
 
 
-def in_season(side: Side, season: str) -> Column:
-    """Whether this end of a prepared trip falls in the season, wherever the other end falls."""
-    return F.col(side.month).isin(*SEASON_MONTHS[season])
+def in_season(side: Side, season: str, year: int | None = None) -> Column:
+    """Whether this end of a trip falls in the season, wherever the other end falls.
+
+    Given the year, this tests the raw time, which reaches the file scan. Otherwise it tests the
+    month column of prepared trips, which selects partitions of the stored table.
+    """
+    months = SEASON_MONTHS[season]
+    if year is None:
+        return F.col(side.month).isin(*months)
+    return reduce(or_, (in_months(side.time, year, month, month) for month in months))
 
 
 def is_nightlife(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripmill.functions.calendar import clock_seconds
 from tripmill.schema import CHARGES, DROPOFF, PICKUP
 
 EFFICIENCY = "efficiency"
@@ -10,7 +11,7 @@ EFFICIENCY = "efficiency"
 
 def duration_seconds() -> Column:
     """Drop-off minus pickup in wall-clock seconds; zero and negative values occur."""
-    return F.expr(f"CAST({DROPOFF.time} - {PICKUP.time} AS BIGINT)")
+    return clock_seconds(DROPOFF.time) - clock_seconds(PICKUP.time)
 
 
 def efficiency() -> Column:

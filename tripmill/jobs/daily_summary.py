@@ -11,12 +11,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.calendar import date_of
 from tripmill.functions.literals import name_table
 from tripmill.functions.measures import nearest_cent
 from tripmill.operators.prepare import within_year
 from tripmill.schema import DEFAULT_YEAR, PICKUP
-from tripmill.sources.csv_files import is_trip_file, read_trips
-from tripmill.sources.storage import list_names
+from tripmill.sources.csv_files import is_trip_file, read_trips, trip_file_names
 from tripmill.sources.versioned_table import VersionedTable
 from tripmill.workspace import cached
 
@@ -24,7 +24,7 @@ _SCHEMA = "pickup_date date, pu_location_id bigint, trip_count bigint, revenue d
 
 
 def _daily_totals(trips: DataFrame) -> DataFrame:
-    return trips.groupBy(F.to_date(PICKUP.time).alias("pickup_date"), PICKUP.location).agg(
+    return trips.groupBy(date_of(PICKUP.time).alias("pickup_date"), PICKUP.location).agg(
         F.count("*").alias("trip_count"), F.sum("total_amount").alias("revenue")
     )
 
@@ -69,4 +69,5 @@ class DailySummary:
 
     def merge_folder(self, trip_folder: str) -> list[str]:
         """Add the files in ``trip_folder`` that have arrived since the last merge."""
-        return self.merge(f"{trip_folder}/{name}" for name in list_names(self.spark, trip_folder))
+        names = trip_file_names(self.spark, trip_folder)
+        return self.merge(f"{trip_folder}/{name}" for name in names)

@@ -11,7 +11,7 @@ from tripmill.functions.calendar import in_months
 from tripmill.functions.measures import nearest_cent
 from tripmill.operators.trip_sets import TripYear
 from tripmill.schema import DROPOFF, PICKUP, PREPARED_COLUMNS, PREPARED_SCHEMA
-from tripmill.sources.storage import list_names
+from tripmill.sources.storage import exists, list_names
 from tripmill.sources.tables import YearSource, open_year
 from tripmill.workspace import scratch_path
 
@@ -30,10 +30,12 @@ def reload_month(trips: TripYear, folder: str, month: int) -> None:
 
     The old files are swapped out only after all the new ones have been written.
     """
+    spark, partition = trips.records.sparkSession, f"{folder}/{PICKUP.month}={month}"
     if not 1 <= month <= 12:
         raise ValueError(f"There is no month {month}.")
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no table in {folder}.")
     rows = trips.prepared().where(in_months(PICKUP.time, trips.year, month, month))
-    spark, partition = rows.sparkSession, f"{folder}/{PICKUP.month}={month}"
     old_files = list_names(spark, partition)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(PICKUP.month).parquet(folder)

@@ -5,6 +5,8 @@ the distinct distances and totals, but not on the number of trips. The reports a
 from these and written side by side.
 """
 
+import logging
+import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from enum import Enum
@@ -24,6 +26,8 @@ from tripmill.sources.storage import is_finished, list_names
 from tripmill.sources.tables import ReportSource
 from tripmill.workspace import scratch_path
 
+logger = logging.getLogger(__name__)
+
 CONCURRENT_REPORTS = 8
 
 KEPT = "kept"
@@ -123,7 +127,9 @@ def _reports_to_write(
         raise ValueError(f"Unknown reports: {', '.join(unknown)}")
     present = sorted(set(names).intersection(list_names(spark, output_folder)))
     if present and if_exists is IfExists.ERROR:
-        raise FileExistsError(f"{output_folder} already holds: {', '.join(present)}")
+        raise FileExistsError(
+            f"Ask to resume or to overwrite, as {output_folder} already holds: {', '.join(present)}"
+        )
     resumable = present if if_exists is IfExists.RESUME else []
     finished = {name for name in resumable if is_finished(spark, f"{output_folder}/{name}")}
     return [name for name in dict.fromkeys(names) if name not in finished]
@@ -138,8 +144,9 @@ def write_reports(
     """Write each named report on the prepared trips to ``<output_folder>/<name>``.
 
     By default an existing report folder is an error, raised before any work is done. ``resume``
-    keeps the finished folders without computing them again, and replaces incomplete ones.
-    ``overwrite`` replaces all. Returns whether each report was ``written`` or ``kept``.
+    continues a run on the same trips: it keeps the finished folders without computing them again,
+    and replaces incomplete ones. ``overwrite`` replaces all. Returns whether each report was
+    ``written`` or ``kept``.
     """
     spark, if_exists = prepared.sparkSession, IfExists(if_exists)
     pending = _reports_to_write(spark, output_folder, names, if_exists)
@@ -148,9 +155,11 @@ def write_reports(
 
         @inheritable_thread_target(spark)
         def write(name: str) -> None:
+            started = time.monotonic()
             build, grain = ANNUAL_REPORTS[name]
             report = build(spark, summaries[grain])
             write_report(report, f"{output_folder}/{name}", if_exists is not IfExists.ERROR)
+            logger.info("Wrote %s in %.1f s", name, time.monotonic() - started)
 
         with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
             list(pool.map(write, pending))

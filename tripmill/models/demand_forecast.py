@@ -61,7 +61,7 @@ def forecast_month(hourly: DataFrame, year: int, month: int) -> DataFrame:
         .join(hourly, ["pu_borough", "day", "pu_hour"], "left")
         .select(
             "pu_borough",
-            at_hour(F.col("day"), F.col("pu_hour")).alias("hour_start"),
+            at_hour("day", "pu_hour").alias("hour_start"),
             F.zeroifnull("trips").alias("actual_trips"),
             predicted.alias("predicted_trips"),
         )

@@ -86,6 +86,6 @@ def cluster_zones(zones: DataFrame, k: int) -> DataFrame:
 
 
 def zone_demand_clusters(spark: SparkSession, source: ReportSource, *, k: int = 5) -> DataFrame:
-    """Each pickup location's cluster of daily rhythm, and its distance from that cluster's centre."""
+    """Each pickup location's cluster of daily rhythm, and its distance from the centre."""
     zones = materialize(_hourly_counts(open_trips(spark, source)), "zone_profiles")
     return cluster_zones(zones, k)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.workspace import materialize
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 32
 
@@ -31,7 +33,12 @@ def join_lookup(
     is the row's input partition: unlike a hash of its values it separates exact copies, and unlike
     a random number it is the same when a lost task runs again.
     """
-    if estimated_bytes(lookup) <= broadcast_limit:
+    size = estimated_bytes(lookup)
+    if size > broadcast_limit:
+        # Only the estimate of a file scan is close, and a needless shuffle of the rows is costly.
+        lookup = materialize(lookup, "lookup")
+        size = estimated_bytes(lookup)
+    if size <= broadcast_limit:
         return rows.join(F.broadcast(lookup), list(keys), "left")
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

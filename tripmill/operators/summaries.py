@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.measures import EFFICIENCY, measure
-from tripmill.operators.trip_sets import TripSet
+from tripmill.operators.trip_sets import PreparedTrips
 from tripmill.workspace import materialize
 
 Grain = tuple[str, ...]
@@ -21,7 +21,7 @@ RANGED_VALUES = ("trip_distance", "trip_duration", "total_amount")
 SUMMED_VALUES = (*RANGED_VALUES, "tip_amount", "passenger_count", EFFICIENCY)
 
 
-class TripSummary(TripSet):
+class TripSummary(PreparedTrips):
     """Trips held as one row of totals per combination of a grain's columns."""
 
     def count(self, column: str | None = None) -> Column:

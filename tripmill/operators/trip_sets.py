@@ -1,10 +1,11 @@
 """The trips that a report is computed over.
 
 A report states its grouping keys and figures once, against a :class:`TripSet`. The same report
-then runs on prepared trips, on raw records (:class:`TripYear`) and on totals computed in advance
-(:class:`tripmill.operators.summaries.TripSummary`).
+then runs on raw records (:class:`TripYear`), on prepared ones (:class:`PreparedTrips`) and on
+totals computed in advance (:class:`tripmill.operators.summaries.TripSummary`).
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -22,21 +23,21 @@ from tripmill.operators.prepare import (
 from tripmill.schema import DEFAULT_YEAR, SIDES
 
 
-class TripSet:
-    """Prepared trips, one per row. Like their SQL namesakes, the aggregates skip nulls."""
+class TripSet(ABC):
+    """Trips that can be grouped. Like their SQL namesakes, the aggregates skip nulls."""
 
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
+    # Set only where the trips are raw records of a known year.
+    year: int | None = None
 
+    @abstractmethod
     def group(
         self, keys: Sequence[str], where: Column | None = None, **figures: Column
     ) -> DataFrame:
         """Return ``keys`` and the named ``figures`` for each combination of keys that occurs.
 
-        Build the figures with this set's own aggregate methods.
+        ``keys`` and ``where`` refer to the columns of the prepared trips. Build the figures with
+        this set's own aggregate methods.
         """
-        rows = self.rows if where is None else self.rows.where(where)
-        return rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
 
     def count(self, column: str | None = None) -> Column:
         """The number of trips, or of those in which ``column`` is not null."""
@@ -58,12 +59,26 @@ class TripSet:
         return F.min(measure(value))
 
 
+class PreparedTrips(TripSet):
+    """Trips that already have the columns to group by, such as those of a stored table."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    def group(
+        self, keys: Sequence[str], where: Column | None = None, **figures: Column
+    ) -> DataFrame:
+        rows = self.rows if where is None else self.rows.where(where)
+        return rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
 class TripYear(TripSet):
     """One year of raw trip records and their zone lookup, prepared only as far as a query needs.
 
-    ``rows`` are the year's trips with calendar columns and duration, which Spark prunes when they
-    go unused. It cannot prune an unused join, so zone labels are attached on demand. That gives
-    the results of fully prepared trips provided that the lookup lists no id twice.
+    Spark prunes unused calendar columns, but not an unused join. So the lookup is joined only at
+    the ends whose borough or zone is a key, and where the location id is a key too, it is joined to
+    the groups instead of the trips. That gives the results of fully prepared trips provided that
+    the lookup lists no id twice. To filter by a label that is not joined, use :meth:`prepared`.
 
     ``zones`` may be a function, which is called only if a query needs the lookup.
     """
@@ -82,10 +97,6 @@ class TripYear(TripSet):
     def zones(self) -> DataFrame:
         return self._zones() if callable(self._zones) else self._zones
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        return with_duration(with_calendar(self.kept(), *SIDES))
-
     def kept(self) -> DataFrame:
         """The records that start and end in the year, unchanged."""
         return within_year(self.records, self.year)
@@ -97,12 +108,12 @@ class TripYear(TripSet):
     def group(
         self, keys: Sequence[str], where: Column | None = None, **figures: Column
     ) -> DataFrame:
-        # Where the location id is itself a key, the groups are labelled instead of the trips.
         labelled = [side for side in SIDES if side.borough in keys or side.zone in keys]
         before = [side for side in labelled if side.location not in keys]
         after = [side for side in labelled if side.location in keys]
         deferred = {label for side in after for label in (side.borough, side.zone)}
 
-        trips = TripSet(with_zones(self.rows, self.zones, *before) if before else self.rows)
+        rows = with_duration(with_calendar(self.kept(), *SIDES))
+        trips = PreparedTrips(with_zones(rows, self.zones, *before) if before else rows)
         groups = trips.group([key for key in keys if key not in deferred], where, **figures)
         return with_zones(groups, self.zones, *after).select(*keys, *figures) if after else groups

@@ -1,8 +1,9 @@
 """How many cabs the demand ties up."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmill.functions.calendar import SECONDS_PER_DAY, clock_seconds, clock_time, date_of
 from tripmill.functions.measures import duration_seconds
 from tripmill.schema import DROPOFF, PICKUP
 from tripmill.sources.tables import YearSource, open_year
@@ -11,6 +12,10 @@ from tripmill.sources.tables import YearSource, open_year
 LONGEST_RIDE_SECONDS = 6 * 3600
 
 
+def _midnight_before(second: Column) -> Column:
+    return second - F.pmod(second, SECONDS_PER_DAY)
+
+
 def peak_occupied_cabs_by_day(spark: SparkSession, source: YearSource) -> DataFrame:
     """Per date, the most trips under way at once and when that first happened.
 
@@ -23,23 +28,23 @@ def peak_occupied_cabs_by_day(spark: SparkSession, source: YearSource) -> DataFr
     """
     rides = open_year(spark, source).kept()
     rides = rides.where(duration_seconds().between(1, LONGEST_RIDE_SECONDS))
-    midnight = F.to_date(DROPOFF.time).cast("timestamp_ntz")
-    restart = F.when(F.col(PICKUP.time) < midnight, midnight)
-    steps = F.stack(F.lit(3), PICKUP.time, F.lit(1), restart, F.lit(1), DROPOFF.time, F.lit(-1))
-    seconds = (
-        rides.select(steps.alias("time", "step"))
-        .where(F.isnotnull("time"))
-        .groupBy("time")
+    start, end = clock_seconds(PICKUP.time), clock_seconds(DROPOFF.time)
+    restart = F.when(start < _midnight_before(end), _midnight_before(end))
+    steps = F.stack(F.lit(3), start, F.lit(1), restart, F.lit(1), end, F.lit(-1))
+    net_steps = (
+        rides.select(steps.alias("second", "step"))
+        .where(F.isnotnull("second"))
+        .groupBy("second")
         .agg(F.sum("step").alias("step"))
-        .withColumn("service_date", F.to_date("time"))
+        .withColumn("midnight", _midnight_before(F.col("second")))
     )
-    occupied = F.sum("step").over(Window.partitionBy("service_date").orderBy("time"))
+    day_so_far = Window.partitionBy("midnight").orderBy("second")
+    day_so_far = day_so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_peak = F.min_by("second", F.struct(-F.col("occupied"), "second"))
     return (
-        seconds.withColumn("occupied", occupied)
+        net_steps.withColumn("occupied", F.sum("step").over(day_so_far))
         .where(F.col("occupied") > 0)
-        .groupBy("service_date")
-        .agg(
-            F.max("occupied").alias("peak_cabs"),
-            F.min_by("time", F.struct(-F.col("occupied"), "time")).alias("peak_time"),
-        )
+        .groupBy("midnight")
+        .agg(F.max("occupied").alias("peak_cabs"), clock_time(first_peak).alias("peak_time"))
+        .select(date_of("peak_time").alias("service_date"), "peak_cabs", "peak_time")
     )

@@ -5,6 +5,7 @@ from os import PathLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.calendar import month_of
 from tripmill.operators.lookup import join_lookup
 from tripmill.schema import DEFAULT_YEAR, DROPOFF, PICKUP, SIDES, TRIP_COLUMNS
 from tripmill.sources.csv_audit import audit_line_archive
@@ -36,7 +37,7 @@ def trip_quality_by_month(spark: SparkSession, source: YearSource) -> DataFrame:
             records, listed.toDF(side.location, f"{side.name}_listed"), [side.location]
         )
     start, end = F.col(PICKUP.time), F.col(DROPOFF.time)
-    return records.groupBy(F.month(start).alias("pu_month")).agg(
+    return records.groupBy(month_of(PICKUP.time).alias("pu_month")).agg(
         F.sum("copies").alias("trip_count"),
         _copies_where(end == start).alias("zero_duration"),
         _copies_where(end < start).alias("negative_duration"),

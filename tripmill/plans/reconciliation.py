@@ -1,8 +1,9 @@
-"""Whether the money adds up: within each record, and between trips and the records that void them."""
+"""Whether the money adds up: within each record, and between trips and their voids."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.calendar import month_of
 from tripmill.functions.measures import is_mismatched, nearest_cent, unexplained_amount
 from tripmill.schema import CHARGES, DROPOFF, PICKUP, ROUTE
 from tripmill.sources.tables import YearSource, open_year
@@ -19,7 +20,7 @@ def revenue_breakdown_by_month(spark: SparkSession, source: YearSource) -> DataF
     return (
         open_year(spark, source)
         .kept()
-        .groupBy(F.month(PICKUP.time).alias("pu_month"))
+        .groupBy(month_of(PICKUP.time).alias("pu_month"))
         .agg(
             F.count("*").alias("trip_count"),
             *(nearest_cent(F.sum(charge)).alias(charge) for charge in CHARGES),
@@ -48,7 +49,7 @@ def voided_trips_by_month(spark: SparkSession, source: YearSource) -> DataFrame:
     voids = F.col("voids")
     trips = F.col("records") - voids
     pairs = F.least(trips, voids)
-    return identities.groupBy(F.month(PICKUP.time).alias("pu_month")).agg(
+    return identities.groupBy(month_of(PICKUP.time).alias("pu_month")).agg(
         F.sum("records").alias("trip_count"),
         F.sum(pairs).alias("voided_trips"),
         nearest_cent(F.zeroifnull(F.sum(pairs * F.col("amount")))).alias("voided_revenue"),

@@ -7,7 +7,7 @@ trip with a null id has no route.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.calendar import at_hour
+from tripmill.functions.calendar import at_hour, date_of, hour_of
 from tripmill.functions.measures import has_route, nearest_cent, percentage
 from tripmill.operators.aggregates import grand_total
 from tripmill.operators.pagerank import weighted_pagerank
@@ -50,14 +50,14 @@ def zone_hourly_balance(spark: SparkSession, source: YearSource) -> DataFrame:
     """Pickups against drop-offs per zone and clock hour: where cabs gather or run short."""
     ends = trip_ends(open_year(spark, source).kept())
     counts = ends.groupBy(
-        "location_id", F.to_date("time").alias("day"), F.hour("time").alias("hour")
+        "location_id", date_of("time").alias("day"), hour_of("time").alias("hour")
     ).agg(
         F.count_if(F.col("side") == PICKUP.name).alias("pickups"),
         F.count_if(F.col("side") == DROPOFF.name).alias("dropoffs"),
     )
     return counts.select(
         "location_id",
-        at_hour(F.col("day"), F.col("hour")).alias("hour_start"),
+        at_hour("day", "hour").alias("hour_start"),
         "pickups",
         "dropoffs",
         (F.col("dropoffs") - F.col("pickups")).alias("net_inflow"),
@@ -70,12 +70,12 @@ def approx_daily_routes(spark: SparkSession, source: YearSource) -> DataFrame:
     A task sends one sketch of a few kilobytes per date, however many routes it has seen.
     """
     sketch = F.hll_sketch_agg(F.when(has_route(), F.xxhash64(*ROUTE)), ROUTE_SKETCH_BITS)
-    # A merged sketch is estimated from its registers alone, so the order of the trips cannot matter.
+    # A merged sketch is estimated from its registers alone, so the order of trips cannot matter.
     estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     return (
         open_year(spark, source)
         .kept()
-        .groupBy(F.to_date(PICKUP.time).alias("pickup_date"))
+        .groupBy(date_of(PICKUP.time).alias("pickup_date"))
         .agg(F.count("*").alias("trip_count"), estimate.alias("route_estimate"))
     )
 

@@ -1,10 +1,14 @@
 WITH leaving AS (
-    SELECT pu_location_id AS location_id, date_trunc('hour', pickup_ts) AS hour_start, count(*) AS n
+    SELECT pu_location_id AS location_id,
+           date_trunc('hour', pickup_ts) AS hour_start,
+           count(*) AS n
     FROM clean_trips
     GROUP BY ALL
 ),
 arriving AS (
-    SELECT do_location_id AS location_id, date_trunc('hour', dropoff_ts) AS hour_start, count(*) AS n
+    SELECT do_location_id AS location_id,
+           date_trunc('hour', dropoff_ts) AS hour_start,
+           count(*) AS n
     FROM clean_trips
     GROUP BY ALL
 )

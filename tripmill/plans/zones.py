@@ -12,7 +12,8 @@ from tripmill.functions.calendar import in_season, is_nightlife, season_name
 from tripmill.operators.lookup import join_lookup
 from tripmill.operators.prepare import trip_ends
 from tripmill.operators.ranking import most_common, top_per_group, zone_ranking
-from tripmill.schema import DROPOFF, PICKUP
+from tripmill.operators.trip_sets import TripSet
+from tripmill.schema import DROPOFF, PICKUP, Side
 from tripmill.sources.tables import ReportSource, YearSource, open_trips, open_year
 
 # The length of the two top lists of zones by weekday.
@@ -29,44 +30,48 @@ def dropoff_zones(spark: SparkSession, source: ReportSource) -> DataFrame:
     return zone_ranking(open_trips(spark, source), DROPOFF)
 
 
+def _season_ranking(trips: TripSet, side: Side, season: str) -> DataFrame:
+    return zone_ranking(trips, side, in_season(side, season, trips.year))
+
+
 def pickup_zones_spring(spark: SparkSession, source: ReportSource) -> DataFrame:
     """Pickup zones by their number of trips from March to May."""
-    return zone_ranking(open_trips(spark, source), PICKUP, in_season(PICKUP, "spring"))
+    return _season_ranking(open_trips(spark, source), PICKUP, "spring")
 
 
 def pickup_zones_summer(spark: SparkSession, source: ReportSource) -> DataFrame:
     """Pickup zones by their number of trips from June to August."""
-    return zone_ranking(open_trips(spark, source), PICKUP, in_season(PICKUP, "summer"))
+    return _season_ranking(open_trips(spark, source), PICKUP, "summer")
 
 
 def pickup_zones_fall(spark: SparkSession, source: ReportSource) -> DataFrame:
     """Pickup zones by their number of trips from September to November."""
-    return zone_ranking(open_trips(spark, source), PICKUP, in_season(PICKUP, "fall"))
+    return _season_ranking(open_trips(spark, source), PICKUP, "fall")
 
 
 def pickup_zones_winter(spark: SparkSession, source: ReportSource) -> DataFrame:
     """Pickup zones by their number of trips in January, February and December."""
-    return zone_ranking(open_trips(spark, source), PICKUP, in_season(PICKUP, "winter"))
+    return _season_ranking(open_trips(spark, source), PICKUP, "winter")
 
 
 def dropoff_zones_spring(spark: SparkSession, source: ReportSource) -> DataFrame:
     """Drop-off zones by their number of trips from March to May."""
-    return zone_ranking(open_trips(spark, source), DROPOFF, in_season(DROPOFF, "spring"))
+    return _season_ranking(open_trips(spark, source), DROPOFF, "spring")
 
 
 def dropoff_zones_summer(spark: SparkSession, source: ReportSource) -> DataFrame:
     """Drop-off zones by their number of trips from June to August."""
-    return zone_ranking(open_trips(spark, source), DROPOFF, in_season(DROPOFF, "summer"))
+    return _season_ranking(open_trips(spark, source), DROPOFF, "summer")
 
 
 def dropoff_zones_fall(spark: SparkSession, source: ReportSource) -> DataFrame:
     """Drop-off zones by their number of trips from September to November."""
-    return zone_ranking(open_trips(spark, source), DROPOFF, in_season(DROPOFF, "fall"))
+    return _season_ranking(open_trips(spark, source), DROPOFF, "fall")
 
 
 def dropoff_zones_winter(spark: SparkSession, source: ReportSource) -> DataFrame:
     """Drop-off zones by their number of trips in January, February and December."""
-    return zone_ranking(open_trips(spark, source), DROPOFF, in_season(DROPOFF, "winter"))
+    return _season_ranking(open_trips(spark, source), DROPOFF, "winter")
 
 
 def pickup_zones_nightlife(spark: SparkSession, source: ReportSource) -> DataFrame:

@@ -15,9 +15,8 @@ from tripmill.sources.csv_files import (
     LINE_OPTIONS,
     TRIP_FILE_SUFFIX,
     TRIP_FOLDER_OPTIONS,
-    is_trip_file,
+    trip_file_names,
 )
-from tripmill.sources.storage import list_names
 
 _KEPT = "kept"
 
@@ -66,6 +65,6 @@ def audit_trip_folder(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
     file_name = F.url_decode(escaped).alias("file_name")
     # No line holds a line break, so with that as the separator a whole line is one field.
     lines = spark.read.options(**TRIP_FOLDER_OPTIONS).csv(folder, "line string", sep="\n", quote="")
-    files = name_table(spark, "file_name", filter(is_trip_file, list_names(spark, folder)))
+    files = name_table(spark, "file_name", trip_file_names(spark, folder))
     named = lines.select(file_name, "line").unionByName(files, allowMissingColumns=True)
     return _audit(named, year)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.trip_sets import TripYear
 from tripmill.schema import DEFAULT_YEAR, TRIP_SCHEMA, ZONE_SCHEMA
+from tripmill.sources.storage import exists, list_names
 
 TRIP_FILE_SUFFIX = ".csv"
 
@@ -22,7 +23,7 @@ LINE_OPTIONS = {
     # An explicit pattern rejects cut-off times, which the default parser would complete.
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     # A junk line with more fields than this fails the job even in permissive mode.
-    "maxColumns": "1000000",
+    "maxColumns": "100000",
 }
 FILE_OPTIONS = {**LINE_OPTIONS, "header": "true"}
 TRIP_FOLDER_OPTIONS = {**FILE_OPTIONS, "pathGlobFilter": f"*{TRIP_FILE_SUFFIX}"}
@@ -33,6 +34,13 @@ def is_trip_file(name: str) -> bool:
     return name.endswith(TRIP_FILE_SUFFIX) and not name.startswith((".", "_"))
 
 
+def trip_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the trip files directly in ``folder``, which must exist."""
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    return [name for name in list_names(spark, folder) if is_trip_file(name)]
+
+
 def _without_wildcards(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 

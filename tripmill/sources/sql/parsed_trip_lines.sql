@@ -1,7 +1,7 @@
 WITH split AS (
     SELECT file_name,
            [
-               nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+               nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
                FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)
            ] AS f
     FROM trip_csv_lines
@@ -12,7 +12,9 @@ readings AS (
            [try_cast(regexp_extract(v, '^[+-]?\d+$') AS BIGINT) FOR v IN f] AS whole,
            [try_cast(regexp_extract(v, '^[+-]?(\d+\.?\d*|\.\d+)$') AS DOUBLE) FOR v IN f] AS amount,
            [
-               try_strptime(regexp_extract(v, '^\d{4}(-\d\d){2} \d\d(:\d\d){2}$'), '%Y-%m-%d %H:%M:%S')
+               try_strptime(
+                   regexp_extract(v, '^\d{4}(-\d\d){2} \d\d(:\d\d){2}$'), '%Y-%m-%d %H:%M:%S'
+               )
                FOR v IN f
            ] AS moment
     FROM split

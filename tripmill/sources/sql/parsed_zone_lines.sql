@@ -1,7 +1,7 @@
 WITH split AS (
     SELECT file_name,
            [
-               nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+               nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
                FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)
            ] AS f
     FROM zone_csv_lines

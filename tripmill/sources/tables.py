@@ -4,7 +4,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.operators.trip_sets import TripSet, TripYear
+from tripmill.operators.trip_sets import PreparedTrips, TripSet, TripYear
 from tripmill.schema import DEFAULT_YEAR, LINE_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
 
 TABLE_SCHEMAS = {
@@ -46,5 +46,5 @@ def open_trips(spark: SparkSession, source: ReportSource) -> TripSet:
     if isinstance(source, TripSet):
         return source
     if isinstance(source, DataFrame):
-        return TripSet(source)
+        return PreparedTrips(source)
     return open_year(spark, source)

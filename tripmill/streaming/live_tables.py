@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripmill.functions.calendar import hour_start
+from tripmill.functions.calendar import at_hour, date_of, hour_of
 from tripmill.functions.measures import nearest_cent
 from tripmill.jobs.monthly_table import read_monthly_table
 from tripmill.operators.aggregates import count_by
@@ -23,7 +23,7 @@ from tripmill.operators.prepare import with_zones
 from tripmill.operators.ranking import busiest_zones_first, zone_counts
 from tripmill.operators.trip_sets import TripYear
 from tripmill.schema import PICKUP, PREPARED_SCHEMA
-from tripmill.sources.storage import list_names
+from tripmill.sources.storage import exists
 from tripmill.sources.versioned_table import VersionedTable
 from tripmill.workspace import cached
 
@@ -77,7 +77,7 @@ class LivePreparedTrips(LiveTable):
     """The prepared trips, appended to a Parquet table that is partitioned by pickup month."""
 
     def read(self) -> DataFrame:
-        if not list_names(self.spark, self.table_folder):
+        if not exists(self.spark, self.table_folder):
             return self.spark.createDataFrame([], PREPARED_SCHEMA)
         return read_monthly_table(self.spark, self.table_folder)
 
@@ -148,10 +148,13 @@ class LiveHourlyRevenue(LiveAggregate):
         return self.table.read().withColumn("revenue", nearest_cent("revenue"))
 
     def _writer(self, trips: TripYear) -> DataStreamWriter:
+        day, hour = date_of(PICKUP.time).alias("day"), hour_of(PICKUP.time).alias("hour")
+        hour_start = at_hour("day", "hour").alias("hour_start")
         totals = (
             with_zones(trips.kept(), trips.zones, PICKUP)
-            .groupBy(hour_start(PICKUP.time).alias("hour_start"), PICKUP.borough)
+            .groupBy(day, hour, PICKUP.borough)
             .agg(F.count("*").alias("trip_count"), F.sum("total_amount").alias("revenue"))
+            .select(hour_start, PICKUP.borough, "trip_count", "revenue")
         )
         return totals.writeStream.outputMode("update").foreachBatch(self._upsert)
 
