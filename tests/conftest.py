@@ -13,6 +13,9 @@ from tests.support import (
 )
 from tripmill.session import build_session
 
+# Test queries end before the JVM's optimising compiler would pay off.
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,6 +25,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILATION,
             # A zone with daylight saving exposes any expression that converts wall-clock times.
             "spark.sql.session.timeZone": "America/Chicago",
         }

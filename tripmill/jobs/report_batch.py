@@ -10,6 +10,7 @@ import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from enum import Enum
+from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -135,6 +136,13 @@ def _reports_to_write(
     return [name for name in dict.fromkeys(names) if name not in finished]
 
 
+def _run_side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], None]]) -> None:
+    """Run tasks in threads, each with its own copy of the caller's job group and tags."""
+    inheriting = [inheritable_thread_target(spark)(task) for task in tasks]
+    with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
+        list(pool.map(lambda task: task(), inheriting))
+
+
 def write_reports(
     prepared: DataFrame,
     output_folder: str,
@@ -153,7 +161,6 @@ def write_reports(
     if pending:
         summaries = summarize(prepared, [ANNUAL_REPORTS[name].grain for name in pending])
 
-        @inheritable_thread_target(spark)
         def write(name: str) -> None:
             started = time.monotonic()
             build, grain = ANNUAL_REPORTS[name]
@@ -161,8 +168,7 @@ def write_reports(
             write_report(report, f"{output_folder}/{name}", if_exists is not IfExists.ERROR)
             logger.info("Wrote %s in %.1f s", name, time.monotonic() - started)
 
-        with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-            list(pool.map(write, pending))
+        _run_side_by_side(spark, [partial(write, name) for name in pending])
     return {name: WRITTEN if name in pending else KEPT for name in names}
 
 

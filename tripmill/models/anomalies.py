@@ -130,12 +130,11 @@ def _lean_on_parent(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sums.selectExpr(*keys, *columns)
 
 
-def _refine_norm(rows: DataFrame, norms: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the means and variances in ``rows`` wherever ``norms`` has some for their keys."""
-    finer = {name: f"finer_{name}" for name in norms.columns if name not in keys}
-    joined = join_lookup(rows, norms.withColumnsRenamed(finer), keys)
-    chosen = {name: F.coalesce(finer_name, name) for name, finer_name in finer.items()}
-    return joined.withColumns(chosen).drop(*finer.values())
+def _feature_score(name: str, city: dict[str, Column]) -> Column:
+    """Judge a feature by the norm of the trip's route, or by the city's if the route has none."""
+    mean, variance = (F.coalesce(norm, city[norm]) for norm in (f"{name}_mean", f"{name}_variance"))
+    spread = F.sqrt(F.greatest(variance, F.lit(MIN_SPREAD**2)))
+    return ((F.col(name) - mean) / spread).alias(f"{name}_score")
 
 
 def _fault(year: int) -> Column:
@@ -173,7 +172,6 @@ class NormalTrips:
     tariff: Column
     usual_pace: Column
     city: dict[str, Column]
-    boroughs: DataFrame
     routes: DataFrame
 
     @classmethod
@@ -189,28 +187,23 @@ class NormalTrips:
 
         city = _city_norm(sums)
         boroughs = _lean_on_parent(_roll_up(sums, _BOROUGHS).withColumns(city), _BOROUGHS)
-        boroughs = materialize(boroughs, "borough_norms")
         routes = _lean_on_parent(join_lookup(sums, boroughs, _BOROUGHS), ROUTE)
-        return cls(tariff, usual_pace, city, boroughs, materialize(routes, "route_norms"))
+        return cls(tariff, usual_pace, city, materialize(routes, "route_norms"))
 
     def score(self, trips: TripYear, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
         """Score every record, also those that preparation would drop.
 
-        Adds the boroughs, the duration and a score per feature. ``anomaly_score`` is the largest
-        absolute score, at least ``FAULT_SCORE`` if a rule is broken, and 0 if nothing can be
-        judged. From ``threshold`` up, ``is_anomaly`` is set and ``reason`` names the cause.
+        Adds the duration and a score per feature. ``anomaly_score`` is the largest absolute score,
+        at least ``FAULT_SCORE`` if a rule is broken, and 0 if nothing can be judged. From
+        ``threshold`` up, ``is_anomaly`` is set and ``reason`` names the cause.
         """
-        rows = with_zones(with_duration(trips.records), trips.zones, *SIDES)
-        rows = _with_features(rows, self.tariff, self.usual_pace)
-        rows = rows.withColumns({**self.city, "fault": _fault(trips.year)})
-        rows = _refine_norm(rows, self.boroughs, _BOROUGHS)
-        rows = _refine_norm(rows, self.routes, ROUTE)
-        scores = [
-            f"({name} - {name}_mean) / sqrt(greatest({name}_variance, pow({MIN_SPREAD}, 2)))"
-            f" AS {name}_score"
-            for name in FEATURES
-        ]
-        scored = rows.selectExpr(*TRIP_COLUMNS, *_BOROUGHS, "trip_duration", *scores, "fault")
+        rows = join_lookup(with_duration(trips.records), self.routes, ROUTE)
+        scored = _with_features(rows, self.tariff, self.usual_pace).select(
+            *TRIP_COLUMNS,
+            "trip_duration",
+            *(_feature_score(name, self.city) for name in FEATURES),
+            _fault(trips.year).alias("fault"),
+        )
         return _with_verdict(scored, threshold)
 
 
