@@ -60,12 +60,15 @@ def test_reports_refuse_to_replace_and_can_resume(run, files, output, capsys):
     assert resumed == "avg_tip: kept\navg_total: written\n"
 
 
-def test_store_and_reload(spark, run, files, output, tmp_path):
+def test_store_reload_and_report(spark, run, files, output, tmp_path):
     run("store", *files, "--output", output)
     write_trip_file(tmp_path / "in", "b.csv", [trip(), trip("2017-06-01 10:00:00")])
     run("store", *files, "--output", output, "--month", 5)
     assert read_monthly_table(spark, output).count() == 3
 
+    run("reports", "--stored", "--input", output, "--output", tmp_path, "--only", "trips_by_month")
+    assert rows_of(read_report(spark, f"{tmp_path}/trips_by_month", "m int, n int")) == [(5, 3)]
+
 
 def test_quarantine(run, files, output):
     assert "outside_year" in run("quarantine", *files, "--output", output)

@@ -2,13 +2,13 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, frame, prepared_in_pandas
-from tripmill.operators.pagerank import IN_MEMORY_EDGES, weighted_pagerank
+from tripmill.operators.pagerank import weighted_pagerank
 from tripmill.plans.routes import zone_flow_rank
 from tripmill.schema import ROUTE
 
 EDGE_SCHEMA = "source bigint, target bigint, weight bigint"
 
-# Node 1 is a hub with a loop, nothing leaves node 4 and nothing reaches node -1.
+# Node 1 has a heavy loop, nothing leaves node 4 and nothing reaches node -1.
 EDGES = [(1, 1, 30), (1, 2, 10), (1, 4, 10), (2, 1, 3), (2, 2, 1), (2, 4, 1), (-1, 1, 1)]
 
 
@@ -30,10 +30,8 @@ def test_flow_ranks_solve_the_linear_system(spark, any_tables):
     assert_same_rows(zone_flow_rank(spark, any_tables), solve_exactly(edges))
 
 
-@pytest.mark.parametrize("in_memory_edges", [IN_MEMORY_EDGES, 0], ids=["in memory", "by joins"])
-def test_both_methods_handle_loops_and_dead_ends(spark, in_memory_edges):
-    ranks = weighted_pagerank(frame(spark, EDGES, EDGE_SCHEMA), in_memory_edges=in_memory_edges)
-    assert_same_rows(ranks, solve_exactly(EDGES))
+def test_loops_and_dead_ends(spark):
+    assert_same_rows(weighted_pagerank(frame(spark, EDGES, EDGE_SCHEMA)), solve_exactly(EDGES))
 
 
 def test_a_graph_that_oscillates_still_converges(spark):

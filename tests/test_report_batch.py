@@ -4,6 +4,7 @@ from tests.support import assert_same_rows, rows_of, snapshot, trip, year_of
 from tripmill.jobs import report_batch
 from tripmill.jobs.report_batch import (
     ANNUAL_REPORTS,
+    BATCH_REPORTS,
     control_totals,
     run_annual_reports,
     write_reports,
@@ -43,6 +44,14 @@ def test_a_folder_holds_the_report_as_run_alone(spark, annual_output, prepared_f
     assert_same_rows(read_report(spark, str(annual_output / name), alone.schema), alone)
 
 
+def test_further_reports_are_written_when_named(spark, prepared_files, tmp_path):
+    names = [name for name in BATCH_REPORTS if name not in ANNUAL_REPORTS]
+    write_reports(prepared_files, str(tmp_path), names)
+    for name in names:
+        alone = BATCH_REPORTS[name].build(spark, prepared_files)
+        assert_same_rows(read_report(spark, str(tmp_path / name), alone.schema), alone)
+
+
 def test_an_existing_folder_stops_the_batch_before_it_writes(spark, tmp_path):
     write_reports(prepared(spark, 1), str(tmp_path), SOME_REPORTS[-1:])
     before = snapshot(tmp_path)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.catalog import QUERIES, describe
 from tripmill.jobs.daily_summary import DailySummary
-from tripmill.jobs.monthly_table import reload_month, write_monthly_table
+from tripmill.jobs.monthly_table import read_monthly_table, reload_month, write_monthly_table
 from tripmill.jobs.quarantine import quarantine
-from tripmill.jobs.report_batch import ANNUAL_REPORTS, IfExists, write_reports
+from tripmill.jobs.report_batch import ANNUAL_REPORTS, BATCH_REPORTS, IfExists, write_reports
 from tripmill.operators.trip_sets import TripYear
 from tripmill.schema import DEFAULT_YEAR
 from tripmill.session import build_session
@@ -74,7 +74,11 @@ def _sql(args: Arguments) -> None:
 
 def _reports(args: Arguments) -> None:
     """Write the annual reports, one CSV folder each."""
-    prepared = _trips(build_session(), args).prepared()
+    spark = build_session()
+    if args.stored:
+        prepared = read_monthly_table(spark, args.input)
+    else:
+        prepared = _trips(spark, args).prepared()
     for name, action in write_reports(prepared, args.output, args.only, args.if_exists).items():
         print(f"{name}: {action}")
 
@@ -152,8 +156,14 @@ def _parser() -> argparse.ArgumentParser:
 
     reports = command("reports", _reports, "csv_or_parquet", "folder")
     reports.add_argument("--if-exists", choices=[mode.value for mode in IfExists], default="error")
+    reports.add_argument("--stored", action="store_true", help="the input is a table from 'store'")
     reports.add_argument(
-        "--only", nargs="+", choices=ANNUAL_REPORTS, default=list(ANNUAL_REPORTS), metavar="NAME"
+        "--only",
+        nargs="+",
+        choices=BATCH_REPORTS,
+        default=list(ANNUAL_REPORTS),
+        metavar="NAME",
+        help="reports to write instead of the annual set",
     )
 
     store = command("store", _store, "csv_or_parquet", "folder")

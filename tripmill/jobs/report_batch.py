@@ -43,7 +43,7 @@ class IfExists(str, Enum):
     OVERWRITE = "overwrite"
 
 
-class AnnualReport(NamedTuple):
+class BatchReport(NamedTuple):
     """A report and the grain of the summary that it is computed from."""
 
     build: Callable[[SparkSession, ReportSource], DataFrame]
@@ -56,10 +56,11 @@ def _zone_grain(side: Side) -> Grain:
 
 
 _DATES = ("pu_borough", "pu_month", "pu_day", "pu_weekday", "vendor_id")
+_CLOCK_HOURS = ("pu_borough", "pu_month", "pu_day", "pu_hour")
 _DISTANCES = ("pu_borough", "pu_hour", "trip_distance")
 _TOTALS = ("pu_day", "pu_hour", "total_amount")
 
-_REPORTS_BY_GRAIN = {
+_ANNUAL_REPORTS_BY_GRAIN = {
     _DATES: (
         overall.avg_distance,
         overall.avg_total,
@@ -114,17 +115,43 @@ _REPORTS_BY_GRAIN = {
     _TOTALS: (payments.avg_distinct_total_by_hour,),
 }
 
-ANNUAL_REPORTS = {
-    build.__name__: AnnualReport(build, grain)
-    for grain, builders in _REPORTS_BY_GRAIN.items()
-    for build in builders
+# These are written only when named, but can share the same scan.
+_FURTHER_REPORTS_BY_GRAIN = {
+    _DATES: (
+        overall.trip_overview,
+        demand.avg_daily_trips_by_weekday,
+        demand.avg_daily_trips_by_month,
+    ),
+    _CLOCK_HOURS: (demand.avg_daily_pickups_by_borough_hour, payments.avg_revenue_by_hour),
+    _zone_grain(PICKUP): (
+        distances.avg_distance_by_hour,
+        distances.avg_distance_by_borough_hour,
+        payments.avg_tip_by_borough_hour,
+        payments.top_payment_by_borough,
+        payments.top_payment_by_hour,
+        payments.trip_summary_cube,
+        zones.top_zone_by_borough_payment,
+    ),
+    _zone_grain(DROPOFF): (zones.dropoff_nightlife_vs_overall,),
 }
 
 
+def _by_name(by_grain: dict[Grain, Sequence[Callable]]) -> dict[str, BatchReport]:
+    return {
+        build.__name__: BatchReport(build, grain)
+        for grain, builders in by_grain.items()
+        for build in builders
+    }
+
+
+ANNUAL_REPORTS = _by_name(_ANNUAL_REPORTS_BY_GRAIN)
+BATCH_REPORTS = ANNUAL_REPORTS | _by_name(_FURTHER_REPORTS_BY_GRAIN)
+
+
 def _reports_to_write(
     spark: SparkSession, output_folder: str, names: Sequence[str], if_exists: IfExists
 ) -> list[str]:
-    if unknown := [name for name in names if name not in ANNUAL_REPORTS]:
+    if unknown := [name for name in names if name not in BATCH_REPORTS]:
         raise ValueError(f"Unknown reports: {', '.join(unknown)}")
     present = sorted(set(names).intersection(list_names(spark, output_folder)))
     if present and if_exists is IfExists.ERROR:
@@ -159,11 +186,11 @@ def write_reports(
     spark, if_exists = prepared.sparkSession, IfExists(if_exists)
     pending = _reports_to_write(spark, output_folder, names, if_exists)
     if pending:
-        summaries = summarize(prepared, [ANNUAL_REPORTS[name].grain for name in pending])
+        summaries = summarize(prepared, [BATCH_REPORTS[name].grain for name in pending])
 
         def write(name: str) -> None:
             started = time.monotonic()
-            build, grain = ANNUAL_REPORTS[name]
+            build, grain = BATCH_REPORTS[name]
             report = build(spark, summaries[grain])
             write_report(report, f"{output_folder}/{name}", if_exists is not IfExists.ERROR)
             logger.info("Wrote %s in %.1f s", name, time.monotonic() - started)

@@ -131,7 +131,7 @@ def _lean_on_parent(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _feature_score(name: str, city: dict[str, Column]) -> Column:
-    """Judge a feature by the norm of the trip's route, or by the city's if the route has none."""
+    """Score a feature against the norm of its route, or that of the city if the route has none."""
     mean, variance = (F.coalesce(norm, city[norm]) for norm in (f"{name}_mean", f"{name}_variance"))
     spread = F.sqrt(F.greatest(variance, F.lit(MIN_SPREAD**2)))
     return ((F.col(name) - mean) / spread).alias(f"{name}_score")
@@ -194,7 +194,7 @@ class NormalTrips:
         """Score every record, also those that preparation would drop.
 
         Adds the duration and a score per feature. ``anomaly_score`` is the largest absolute score,
-        at least ``FAULT_SCORE`` if a rule is broken, and 0 if nothing can be judged. From
+        at least ``FAULT_SCORE`` if a rule is broken, and 0 if nothing can be scored. From
         ``threshold`` up, ``is_anomaly`` is set and ``reason`` names the cause.
         """
         rows = join_lookup(with_duration(trips.records), self.routes, ROUTE)

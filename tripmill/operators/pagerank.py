@@ -1,96 +1,83 @@
-"""PageRank over weighted edges."""
+"""PageRank over weighted edges, by power iteration.
+
+The random jump is routed through one extra node, the hub: every node leads to it, and it leads
+evenly to every node. That leaves the other nodes' ranks in the same proportion, and makes a step
+one join and one sum. With no global total to wait for, many steps can run as a single query.
+"""
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.lookup import join_lookup
+from tripmill.operators.aggregates import grand_total
 from tripmill.workspace import materialize
 
-# Up to this many edges, 24 MB of numbers, iterating in memory beats a Spark job per iteration.
-IN_MEMORY_EDGES = 1_000_000
+# After this many steps the ranks are stored, which cuts the lineage, and tested for convergence.
+STEPS_PER_QUERY = 12
 
+# Nodes are keyed by their id as text, which leaves this key free for the hub.
+_HUB = "hub"
 
-def weighted_pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    in_memory_edges: int = IN_MEMORY_EDGES,
-) -> DataFrame:
-    """Return ``node``, ``out_weight``, ``in_weight`` and ``rank`` for each node of a graph.
 
-    ``edges`` holds ``source``, ``target`` and a positive ``weight``. A node passes its rank along
-    its edges in proportion to their weights, and a node without edges passes it evenly to all.
-    Ranks add up to 1. Iteration ends once they move by less than ``tolerance`` in total.
-
-    The edges are stored once and counted. A small graph is then iterated in memory, and any
-    larger one by joins.
-    """
-    if not 0 < damping < 1:
-        raise ValueError("The damping factor must lie between 0 and 1.")
-    edges = materialize(edges, "edges")
+def _degrees(edges: DataFrame) -> DataFrame:
     ends = "stack(2, source, weight, 0L, target, 0L, weight) AS (node, leaving, arriving)"
-    nodes = (
+    return (
         edges.selectExpr(ends)
         .groupBy("node")
         .agg(F.sum("leaving").alias("out_weight"), F.sum("arriving").alias("in_weight"))
+        .withColumn("key", F.col("node").cast("string"))
     )
-    edge_count = edges.count()
-    if edge_count == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
-    if edge_count <= in_memory_edges:
-        return join_lookup(nodes, _iterate_in_memory(edges, damping, tolerance), ["node"])
-    return _iterate_by_joins(edges, nodes, damping, tolerance)
-
-
-def _iterations(damping: float, tolerance: float) -> range:
-    """Enough iterations for any graph, since each one shrinks the error by the damping factor."""
-    return range(math.ceil(math.log(tolerance / 2, damping)) + 1)
-
-
-def _iterate_in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    table = edges.toArrow()
-    ends = np.stack([table["source"].to_numpy(), table["target"].to_numpy()])
-    nodes, positions = np.unique(ends, return_inverse=True)
-    source, target = positions.reshape(ends.shape)
-    weight = table["weight"].to_numpy()
-    share = weight / np.bincount(source, weight)[source]
-
-    rank = np.full(len(nodes), 1 / len(nodes))
-    for _ in _iterations(damping, tolerance):
-        passed = damping * np.bincount(target, rank[source] * share, len(nodes))
-        previous, rank = rank, passed + (1 - passed.sum()) / len(nodes)
-        if np.abs(rank - previous).sum() < tolerance:
-            break
-    return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "rank": rank}))
 
 
-def _iterate_by_joins(
-    edges: DataFrame, nodes: DataFrame, damping: float, tolerance: float
+def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The ``chance`` of going from ``key`` to ``next_key`` in one step."""
+    along_edges = edges.join(nodes, F.col("source") == F.col("node")).select(
+        "key", F.col("target").cast("string"), damping * F.col("weight") / F.col("out_weight")
+    )
+    jump = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)
+    to_hub = nodes.select("key", F.lit(_HUB), jump)
+    from_hub = nodes.select(F.lit(_HUB), "key", F.lit(damping / node_count))
+    stay = edges.sparkSession.range(1).select(F.lit(_HUB), F.lit(_HUB), F.lit(1 - damping))
+    return along_edges.union(to_hub).union(from_hub).union(stay).toDF("key", "next_key", "chance")
+
+
+def _step(ranks: DataFrame, moves: DataFrame) -> DataFrame:
+    """Move the ranks on. A step is linear, so their ``change`` moves in the same way."""
+    moved = moves.join(ranks, "key").groupBy(F.col("next_key").alias("key"))
+    return moved.agg(F.expr("sum(rank * chance) AS rank"), F.expr("sum(change * chance) AS change"))
+
+
+def weighted_pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
-    nodes = materialize(nodes, "nodes")
+    """Return ``node``, ``out_weight``, ``in_weight`` and ``rank`` for each node of a graph.
+
+    ``edges`` holds the integers ``source``, ``target`` and ``weight``, which is positive. A node
+    passes its rank along its edges in proportion to their weights, and a node without edges passes
+    it evenly to all. Ranks add up to 1. Iteration ends once a step moves them by less than
+    ``tolerance`` in total.
+    """
+    if not 0 < damping < 1:
+        raise ValueError("The damping factor must lie between 0 and 1.")
+    edges = materialize(edges, "edges")
+    nodes = materialize(_degrees(edges), "nodes")
     node_count = nodes.count()
-    has_edges = F.col("out_weight") > 0
-    ranks = nodes.withColumns({"rank": F.lit(1 / node_count), "previous": F.lit(0.0)})
-    for _ in _iterations(damping, tolerance):
-        moved, passing = ranks.agg(
-            F.sum(F.abs(F.col("rank") - F.col("previous"))), F.sum(F.when(has_edges, F.col("rank")))
-        ).first()
-        if moved < tolerance:
+    if node_count == 0:
+        return nodes.drop("key").withColumn("rank", F.lit(0.0))
+    moves = materialize(_moves(edges, nodes, node_count, damping).hint("rebalance"), "moves")
+
+    # The ranks after the first step of a walk that starts at the hub.
+    ranks = moves.where(F.col("key") == _HUB).selectExpr(
+        "next_key AS key", "chance AS rank", f"chance - int(next_key = '{_HUB}') AS change"
+    )
+    # Each step shrinks the change by the damping factor at least, so this is enough for any graph.
+    for _ in range(math.ceil(math.log(tolerance / 2, damping) / STEPS_PER_QUERY)):
+        for _ in range(STEPS_PER_QUERY):
+            ranks = _step(ranks, moves)
+        ranks = materialize(ranks, "ranks")
+        if ranks.agg(F.sum(F.abs("change"))).first()[0] < tolerance:
             break
-        senders = ranks.where(has_edges).selectExpr("node AS source", "rank / out_weight AS rate")
-        received = (
-            join_lookup(edges, senders, ["source"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("rate") * F.col("weight")).alias("received"))
-        )
-        spread_evenly = (1 - damping * passing) / node_count
-        rank = damping * F.coalesce("received", F.lit(0.0)) + spread_evenly
-        stepped = ranks.join(received, "node", "left").select(
-            *nodes.columns, rank.alias("rank"), F.col("rank").alias("previous")
-        )
-        ranks = materialize(stepped, "ranks")
-    return ranks.drop("previous")
+
+    rank = F.col("rank") / grand_total(ranks.where(F.col("key") != _HUB), "rank")
+    return nodes.join(ranks, "key").select("node", "out_weight", "in_weight", rank.alias("rank"))
