@@ -56,7 +56,14 @@ def test_a_report_reads_only_its_columns_and_skips_unused_joins(executed_plan):
     plan = executed_plan("avg_tip_by_weekday_hour")
     assert "struct<pickup_ts:timestamp_ntz,dropoff_ts:timestamp_ntz,tip_amount:double>" in plan
     assert "Join" not in plan
-    assert executed_plan("payments_by_borough").count("BroadcastHashJoin") == 1
+
+
+def test_a_borough_report_joins_the_trips_once_and_groups_them_by_a_code(executed_plan):
+    plan = executed_plan("payments_by_borough")
+    per_trip = plan[plan.index("partial_count") : plan.index("trips.parquet")]
+    assert per_trip.count("BroadcastHashJoin") == 1
+    assert "HashAggregate(keys=[pu_borough_code" in plan
+    assert "do_location_id" not in plan
 
 
 def test_a_season_reaches_the_scan(executed_plan):

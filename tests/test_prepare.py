@@ -58,6 +58,19 @@ def test_reports_take_a_path_a_year_or_prepared_trips(spark, odd_tables):
     assert rows_of(zones.pickup_zones_summer(spark, trips.prepared())) == expected
 
 
+@pytest.mark.parametrize(
+    "keys",
+    [
+        ["pu_zone"],
+        ["do_zone", "do_borough", "do_weekday"],
+        ["pu_borough", "pu_location_id", "do_borough", "pu_weekday"],
+    ],
+)
+def test_grouping_by_codes_equals_grouping_by_text(spark, odd_tables, keys):
+    trips = read_year(spark, odd_tables)
+    assert_same_rows(trips.group(keys, n=trips.count()), trips.prepared().groupBy(keys).count())
+
+
 def test_a_query_on_raw_records_refuses_prepared_trips(spark, odd_tables):
     with pytest.raises(TypeError, match="TripYear"):
         preparation.clean_trips(spark, read_year(spark, odd_tables).prepared())

@@ -51,8 +51,8 @@ def _seconds_sql(time: str) -> str:
     return f"unix_timestamp(CAST({time} AS TIMESTAMP_NTZ))"
 
 
-def _date_sql(time: str) -> str:
-    return f"date_from_unix_date(int(floor({_seconds_sql(time)} / {SECONDS_PER_DAY})))"
+def _days_sql(time: str) -> str:
+    return f"int(floor({_seconds_sql(time)} / {SECONDS_PER_DAY}))"
 
 
 def clock_seconds(time: str) -> Column:
@@ -66,7 +66,7 @@ def clock_time(seconds: Column) -> Column:
 
 
 def date_of(time: str) -> Column:
-    return F.expr(_date_sql(time))
+    return F.expr(f"date_from_unix_date({_days_sql(time)})")
 
 
 def month_of(time: str) -> Column:
@@ -81,10 +81,15 @@ def minute_of(time: str) -> Column:
     return F.expr(f"int(pmod({_seconds_sql(time)}, 3600) div 60)")
 
 
-def weekday_name(time: str) -> Column:
-    """The full English name of the weekday."""
+def weekday_of(time: str) -> Column:
+    """The weekday from 0 for Monday to 6 for Sunday. Day 0 of the clock was a Thursday."""
+    return F.expr(f"pmod({_days_sql(time)} + {WEEKDAYS.index('Thursday')}, 7)")
+
+
+def weekday_name(weekday: Column | str) -> Column:
+    """The full English name of a result of :func:`weekday_of`."""
     names = ", ".join(f"'{name}'" for name in WEEKDAYS)
-    return F.expr(f"array({names})[weekday({_date_sql(time)})]")
+    return F.get(F.expr(f"array({names})"), weekday)
 
 
 def calendar_parts(side: Side) -> dict[str, Column]:
@@ -92,7 +97,7 @@ def calendar_parts(side: Side) -> dict[str, Column]:
     return {
         side.month: month_of(side.time),
         side.day: F.dayofmonth(date_of(side.time)),
-        side.weekday: weekday_name(side.time),
+        side.weekday: weekday_name(weekday_of(side.time)),
         side.hour: hour_of(side.time),
         side.minute: minute_of(side.time),
     }
@@ -105,7 +110,7 @@ def at_hour(day: str, hour: str) -> Column:
 
 def time_slot(time: str) -> Column:
     """The hour of the day as 0-23 on working days and as 24-47 on Saturdays and Sundays."""
-    is_weekend = F.weekday(date_of(time)) >= WEEKDAYS.index("Saturday")
+    is_weekend = weekday_of(time) >= WEEKDAYS.index("Saturday")
     return hour_of(time) + F.when(is_weekend, HOURS_PER_DAY).otherwise(0)
 
 

@@ -73,11 +73,8 @@ def forecast_hourly_pickups(
 ) -> DataFrame:
     """Forecast a month's pickups per borough and clock hour, and set the actual ones beside."""
     trips = open_year(spark, source)
-    counts = trips.group(
-        ["pu_borough", "pu_month", "pu_day", "pu_hour"],
-        F.isnotnull("pu_borough"),
-        trips=trips.count(),
-    )
+    counts = trips.group(["pu_borough", "pu_month", "pu_day", "pu_hour"], trips=trips.count())
+    counts = counts.where(F.isnotnull("pu_borough"))
     day = F.make_date(F.lit(trips.year), "pu_month", "pu_day").alias("day")
     hourly = materialize(counts.select("pu_borough", day, "pu_hour", "trips"), "hourly_pickups")
     return forecast_month(hourly, trips.year, month)

@@ -16,7 +16,11 @@ from tripmill.operators.trip_sets import TripSet
 
 def count_by(trips: TripSet, keys: Sequence[str], counted: str | None = None) -> DataFrame:
     """``trip_count`` per group: all its trips, or those in which ``counted`` is not null."""
-    return trips.group(keys, trip_count=trips.count(counted))
+    if counted not in keys:
+        return trips.group(keys, trip_count=trips.count(counted))
+    # A key is null in all of a group's trips or in none, so the trips need not be looked at.
+    unless_null = F.when(F.isnotnull(counted), F.col("trip_count")).otherwise(0)
+    return trips.group(keys, trip_count=trips.count()).withColumn("trip_count", unless_null)
 
 
 def mean_by(trips: TripSet, keys: Sequence[str], value: str, name: str) -> DataFrame:

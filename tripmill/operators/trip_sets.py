@@ -6,20 +6,15 @@ totals computed in advance (:class:`tripmill.operators.summaries.TripSummary`).
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.measures import measure
-from tripmill.operators.prepare import (
-    prepare,
-    with_calendar,
-    with_duration,
-    with_zones,
-    within_year,
-)
+from tripmill.operators.key_codes import KeyCode, label_code, location_code, weekday_code
+from tripmill.operators.prepare import prepare, with_calendar, with_duration, within_year
 from tripmill.schema import DEFAULT_YEAR, SIDES
 
 
@@ -76,9 +71,8 @@ class TripYear(TripSet):
     """One year of raw trip records and their zone lookup, prepared only as far as a query needs.
 
     Spark prunes unused calendar columns, but not an unused join. So the lookup is joined only at
-    the ends whose borough or zone is a key, and where the location id is a key too, it is joined to
-    the groups instead of the trips. That gives the results of fully prepared trips provided that
-    the lookup lists no id twice. To filter by a label that is not joined, use :meth:`prepared`.
+    the ends whose borough or zone is a key. That gives the results of fully prepared trips provided
+    that the lookup lists no id twice. To filter the trips by a label, use :meth:`prepared`.
 
     ``zones`` may be a function, which is called only if a query needs the lookup.
     """
@@ -108,12 +102,23 @@ class TripYear(TripSet):
     def group(
         self, keys: Sequence[str], where: Column | None = None, **figures: Column
     ) -> DataFrame:
-        labelled = [side for side in SIDES if side.borough in keys or side.zone in keys]
-        before = [side for side in labelled if side.location not in keys]
-        after = [side for side in labelled if side.location in keys]
-        deferred = {label for side in after for label in (side.borough, side.zone)}
-
+        codes = list(self._codes_for(keys))
         rows = with_duration(with_calendar(self.kept(), *SIDES))
-        trips = PreparedTrips(with_zones(rows, self.zones, *before) if before else rows)
-        groups = trips.group([key for key in keys if key not in deferred], where, **figures)
-        return with_zones(groups, self.zones, *after).select(*keys, *figures) if after else groups
+        for code in codes:
+            rows = code.encode(rows)
+        stand_ins = {key: code.column for code in codes for key in code.stands_for}
+        coded_keys = list(dict.fromkeys(stand_ins.get(key, key) for key in keys))
+        groups = PreparedTrips(rows).group(coded_keys, where, **figures)
+        for code in codes:
+            groups = code.decode(groups)
+        return groups.select(*keys, *figures) if codes else groups
+
+    def _codes_for(self, keys: Sequence[str]) -> Iterator[KeyCode]:
+        for side in SIDES:
+            labels = [label for label in (side.borough, side.zone) if label in keys]
+            if labels and side.location in keys:
+                yield location_code(side, self.zones)
+            else:
+                yield from (label_code(side, label, self.zones) for label in labels)
+            if side.weekday in keys:
+                yield weekday_code(side)
