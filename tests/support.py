@@ -2,7 +2,8 @@
 
 import math
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -230,6 +231,12 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def side_by_side(run: Callable, cases: Iterable) -> dict[object, Future]:
+    """Run all cases in threads, since a small query leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, case) for case in cases}
+
+
 def snapshot(folder: Path) -> dict[Path, int]:
     """Every file below ``folder`` with the time at which it was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support import side_by_side
 from tripmill.catalog import QUERIES
 from tripmill.sql_definitions import SQL_FILES
 
@@ -14,9 +15,8 @@ SINGLE_SCAN_QUERIES = [
 ]
 
 
-@pytest.fixture
-def executed_plan(spark, small_tables, capsys):
-    """Run a query and return its plan as adaptive execution left it."""
+@pytest.fixture(scope="module")
+def finished_queries(spark, small_tables):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", 2000)
     # Nothing may depend on Spark finding the tiny test tables small enough to broadcast.
@@ -25,10 +25,20 @@ def executed_plan(spark, small_tables, capsys):
     def run(name):
         result = QUERIES[name](session, small_tables)
         result.collect()
-        result.explain()
+        return result
+
+    return side_by_side(run, SINGLE_SCAN_QUERIES)
+
+
+@pytest.fixture
+def executed_plan(finished_queries, capsys):
+    """The plan of a query as adaptive execution left it."""
+
+    def explain(name):
+        finished_queries[name].result().explain()
         return capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
 
-    return run
+    return explain
 
 
 def trip_scans(plan):

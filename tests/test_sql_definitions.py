@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 from tripmill.catalog import QUERIES
 from tripmill.jobs.monthly_table import enriched_table_by_month
 from tripmill.jobs.quarantine import rejected_trips
@@ -14,9 +14,17 @@ JOBS = (csv_load_audit, csv_report_roundtrip, enriched_table_by_month, rejected_
 DEFINED = [query for query in (*QUERIES.values(), *JOBS) if query.__name__ in SQL_FILES]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, any_tables):
+    def compare(query):
+        assert_matches_sql(query(spark, any_tables), any_tables, sql_definition(query.__name__))
+
+    return side_by_side(compare, DEFINED)
+
+
 @pytest.mark.parametrize("query", DEFINED, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(spark, any_tables, query):
-    assert_matches_sql(query(spark, any_tables), any_tables, sql_definition(query.__name__))
+def test_query_matches_its_definition(comparisons, query):
+    comparisons[query].result()
 
 
 def test_only_the_file_readers_have_definitions_without_a_query():
