@@ -15,9 +15,11 @@ from tests.support import (
     write_files,
     write_trip_file,
 )
+from tripmill.plans.demand import pickup_borough_share, trips_by_month
+from tripmill.plans.zones import pickup_zones_summer
 from tripmill.schema import TRIP_SCHEMA
 from tripmill.sources.csv_audit import audit_trip_folder
-from tripmill.sources.csv_files import read_trips, read_zones
+from tripmill.sources.csv_files import read_csv_year, read_trips, read_zones
 from tripmill.sql_definitions import sql_definition
 
 FIELD_READINGS = [
@@ -95,6 +97,16 @@ def test_windows_line_ends_are_understood(spark, tmp_path):
     assert read_trips(spark, str(tmp_path)).toArrow().to_pylist() == [trip()]
 
 
+@pytest.mark.parametrize("report", [trips_by_month, pickup_borough_share, pickup_zones_summer])
+@pytest.mark.parametrize("lookup", [["3,A,a"], ["3,A,a", "3,B,b"]], ids=["unique", "repeated id"])
+def test_a_report_on_files_counts_the_prepared_trips(
+    spark, odd_trip_folder, tmp_path, lookup, report
+):
+    write_files(tmp_path, {"zones.csv": ["id,borough,zone", *lookup]})
+    trips = read_csv_year(spark, odd_trip_folder, str(tmp_path / "zones.csv"))
+    assert_same_rows(report(spark, trips), report(spark, trips.prepared()))
+
+
 def test_subfolders_are_not_read(spark, tmp_path):
     write_trip_file(tmp_path, "a.csv", [trip()])
     write_trip_file(tmp_path / "lookup", "zones.csv", [trip()])

@@ -122,3 +122,22 @@ class TripYear(TripSet):
                 yield from (label_code(side, label, self.zones) for label in labels)
             if side.weekday in keys:
                 yield weekday_code(side)
+
+
+class UncheckedTripYear(TripYear):
+    """A year whose lookup may list an id twice, as a file kept by hand can.
+
+    Such a trip counts once per match in every report, so then neither join can be left out.
+    """
+
+    @cached_property
+    def _has_unique_ids(self) -> bool:
+        listings = self.zones.groupBy("location_id").agg(F.count("location_id").alias("listings"))
+        return listings.where(F.col("listings") > 1).isEmpty()
+
+    def group(
+        self, keys: Sequence[str], where: Column | None = None, **figures: Column
+    ) -> DataFrame:
+        if self._has_unique_ids:
+            return super().group(keys, where, **figures)
+        return PreparedTrips(self.prepared()).group(keys, where, **figures)

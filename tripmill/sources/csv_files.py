@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.operators.trip_sets import TripYear
+from tripmill.operators.trip_sets import TripYear, UncheckedTripYear
 from tripmill.schema import DEFAULT_YEAR, TRIP_SCHEMA, ZONE_SCHEMA
 from tripmill.sources.storage import exists, list_names
 
@@ -69,4 +69,4 @@ def read_csv_year(
     spark: SparkSession, trip_folder: str, lookup_file: str, year: int = DEFAULT_YEAR
 ) -> TripYear:
     """One year of the trip files in a folder, with the lookup file that names their zones."""
-    return TripYear(read_trips(spark, trip_folder), read_zones(spark, lookup_file), year)
+    return UncheckedTripYear(read_trips(spark, trip_folder), read_zones(spark, lookup_file), year)
