@@ -2,7 +2,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
-from tripmill.operators.lookup import BROADCAST_LIMIT_BYTES, estimated_bytes, join_lookup
+from tripmill.operators.lookup import (
+    BROADCAST_LIMIT_BYTES,
+    decoded_bytes,
+    estimated_bytes,
+    join_lookup,
+)
+from tripmill.workspace import materialize
 
 
 @pytest.fixture
@@ -45,3 +51,19 @@ def test_a_large_lookup_spreads_a_hot_key(without_automatic_tuning):
     joined = join_lookup(hot_rows(spark), labels(spark), ["key"], broadcast_limit=0)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 3
+
+
+def test_a_lookup_that_is_small_only_on_disk_is_shuffled(spark, capsys):
+    label = "a" * 10_000
+    lookup = materialize(spark.range(10_000).toDF("key").withColumn("label", F.lit(label)), "labels")
+    assert estimated_bytes(lookup) < BROADCAST_LIMIT_BYTES / 100
+    joined = join_lookup(hot_rows(spark), lookup, ["key"])
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_same_rows(joined.groupBy("label").count(), [(label, 3199), (None, 1)])
+
+
+def test_nested_values_count_towards_the_decoded_size(spark):
+    text = F.lit("a" * 1000)
+    nested = spark.range(10).select(F.array(F.struct(text), F.struct(text)), F.create_map("id", text))
+    assert 30_000 < decoded_bytes(nested) < 33_000

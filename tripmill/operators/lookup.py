@@ -1,24 +1,78 @@
-"""Left joins of many skewed rows to a lookup table."""
+"""Left joins of many skewed rows to a lookup table, and the size check behind every broadcast."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tripmill.workspace import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 32
 
+# What a broadcast hash table spends on each row, and on each value apart from its content.
+ROW_BYTES = 48
+VALUE_BYTES = 8
+
+# Sizes are remembered by plan and files, so many reports on one lookup measure it once.
+REMEMBERED_SIZES = 256
+_sizes: dict[tuple, int] = {}
+
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, taken from file sizes without running a job.
+    """Spark's estimate of the compressed size, taken from file sizes without running a job.
 
     A plan of unknown size is estimated as huge, so it never passes for small.
     """
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[f.name], f.dataType) for f in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda item: _value_bytes(item, kind.elementType))
+        content = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    elif isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        return F.lit(VALUE_BYTES)
+    return F.coalesce(content, F.lit(0)).cast("long") + VALUE_BYTES
+
+
+def decoded_bytes(rows: DataFrame) -> int:
+    """The memory that ``rows`` take as a broadcast table, measured by one aggregation."""
+    identity = (rows.semanticHash(), estimated_bytes(rows), hash(tuple(rows.inputFiles())))
+    size = _sizes.get(identity)
+    if size is None:
+        row = _value_bytes(F.struct("*"), rows.schema) + ROW_BYTES
+        size = rows.agg(F.sum(row)).first()[0] or 0
+        if len(_sizes) >= REMEMBERED_SIZES:
+            _sizes.clear()
+        _sizes[identity] = size
+    return size
+
+
+def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether ``rows`` take at most ``limit`` bytes, both as files and in memory.
+
+    File sizes alone prove nothing, because repetitive text shrinks a hundredfold in Parquet.
+    """
+    return estimated_bytes(rows) <= limit and decoded_bytes(rows) <= limit
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name`` with enough underscores in front that it clashes with no column of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -33,13 +87,13 @@ def join_lookup(
     is the row's input partition: unlike a hash of its values it separates exact copies, and unlike
     a random number it is the same when a lost task runs again.
     """
-    size = estimated_bytes(lookup)
-    if size > broadcast_limit:
+    if estimated_bytes(lookup) > broadcast_limit:
         # Only the estimate of a file scan is close, and a needless shuffle of the rows is costly.
         lookup = materialize(lookup, "lookup")
-        size = estimated_bytes(lookup)
-    if size <= broadcast_limit:
+    if fits_broadcast(lookup, broadcast_limit):
         return rows.join(F.broadcast(lookup), list(keys), "left")
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    salt = unused_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.spark_partition_id() % SALTS)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # Without the hint Spark would broadcast small files by itself, however large their content.
+    return salted.join(copies.hint("merge"), [*keys, salt], "left").drop(salt)
