@@ -5,7 +5,12 @@ that compare documents name them by an integer id. A row without an id cannot be
 absent from their reports and passes their filters. Rows that share an id are one document.
 """
 
-from pyspark.sql import DataFrame
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.operators.lookup import fits_broadcast, unused_name
@@ -18,18 +23,38 @@ STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+_settings_lock = threading.Lock()
+_running_steps: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply ``STEP_SETTINGS`` until the last step that any thread runs in the session has ended."""
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    with _settings_lock:
+        if not _running_steps[spark]:
+            _own_settings[spark] = {name: spark.conf.get(name) for name in STEP_SETTINGS}
+            apply(STEP_SETTINGS)
+        _running_steps[spark] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _running_steps[spark] -= 1
+            if not _running_steps[spark]:
+                del _running_steps[spark]
+                apply(_own_settings.pop(spark))
+
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute a step into the shared folder, where it outlives any executor, and scan it."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in STEP_SETTINGS}
-    try:
-        for name, value in STEP_SETTINGS.items():
-            settings.set(name, value)
+    with _step_settings(rows.sparkSession):
         return materialize(rows, purpose)
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
