@@ -27,9 +27,9 @@ BYTE_CLASSES = {
 WORD_FEATURES = ("repeats_last_word", "repeats_word_before_last", "repeats_any_word")
 FEATURES = (*BYTE_CLASSES, "symbol", *WORD_FEATURES, "log_word_length", "log_words")
 
-# Shares are taken of a slightly longer text, so that a few characters cannot look extreme.
-PADDING_BYTES = 40
+# Every text is measured as if some plain words followed, so that a few characters cannot look extreme.
 PADDING_WORDS = 8
+PADDING = b"word " * PADDING_WORDS
 
 
 def _class_of(byte: int) -> int:
@@ -47,6 +47,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     cell = np.repeat(np.arange(len(texts)) * classes, size)
     cell += np.frombuffer(data.tobytes().translate(CLASS_OF_BYTE), np.uint8)
     by_class = np.bincount(cell, minlength=len(texts) * classes).reshape(-1, classes)
+    by_class += np.bincount(list(PADDING.translate(CLASS_OF_BYTE)), minlength=classes)
 
     words = split_words(texts, SPLIT_AT_WHITESPACE)
     text = np.repeat(np.arange(len(texts)), words.counts)
@@ -57,9 +58,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
     ]
     return np.column_stack(
         (
-            by_class / (size + PADDING_BYTES)[:, None],
+            by_class / (size + len(PADDING))[:, None],
             *(count / (words.counts + PADDING_WORDS) for count in repeats),
-            np.log((size + PADDING_BYTES) / (words.counts + PADDING_WORDS)),
+            np.log((size + len(PADDING)) / (words.counts + PADDING_WORDS)),
             np.log1p(words.counts),
         )
     )
