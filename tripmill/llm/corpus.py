@@ -21,6 +21,8 @@ STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A limit on rows alone lets a batch of long texts fill a Python worker's memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Split the hot keys of a join even where that costs the next operation another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 _settings_lock = threading.Lock()
@@ -52,7 +54,11 @@ def _step_settings(spark: SparkSession) -> Iterator[None]:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute a step into the shared folder, where it outlives any executor, and scan it."""
+    """Compute a step into the shared folder, where it outlives any executor, and scan it.
+
+    Store an aggregate before joining it back to its rows. Spark cannot split a hot key of a join
+    whose other side is aggregated in the same stage.
+    """
     with _step_settings(rows.sparkSession):
         return materialize(rows, purpose)
 

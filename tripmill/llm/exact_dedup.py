@@ -75,7 +75,8 @@ def find_exact_copies(
     digests = _digests(docs, id_col, text_col)
     winners = F.broadcast(heavy_winners(digests, heavy_share))
     light = digests.join(winners, "digest", "left_anti")
-    rows = digests.join(winners, "digest").unionByName(light.join(_groups(light), "digest", "left"))
+    light = light.join(store(_groups(light), "groups"), "digest", "left")
+    rows = digests.join(winners, "digest").unionByName(light)
     keep_id = F.coalesce("keep_id", "doc_id")
     return rows.select(
         "doc_id",
