@@ -110,6 +110,7 @@ def odd_trip_files() -> dict[str, list[str]]:
     corrupted = [
         "",
         "   ",
+        "\t",
         HEADER,
         "# export interrupted",
         good.rsplit(",", 5)[0],
@@ -119,11 +120,12 @@ def odd_trip_files() -> dict[str, list[str]]:
         good.replace("3.0", '"12,50"'),
         good.replace(",N,", ', N ,'),
         f"1.5{good[1:]}",
+        good.replace("10.0", "12d"),
         "2,2017-01-01 08:14:49",
     ]
     return {
         "a.csv": [HEADER, *lines[:200], *corrupted],
-        "b two+.csv": [HEADER.upper(), *lines[200:400]],
+        "b two+.csv": [" \t", HEADER.upper(), *lines[200:400]],
         "c.csv": [good, *lines[400:]],
         "c.csv.tmp": [HEADER, *lines[400:420]],
         "d.CSV": [HEADER, good],

@@ -31,6 +31,8 @@ FIELD_READINGS = [
     ("pu_location_id", "9" * 20, None),
     ("trip_distance", ".80", 0.8),
     ("trip_distance", '"-3"', -3.0),
+    ("total_amount", "5f", 5.0),
+    ("total_amount", "12dd", None),
     ("total_amount", "$12.50", None),
     ("total_amount", '"12,50"', None),
     ("total_amount", "NaN", None),
@@ -42,6 +44,7 @@ FIELD_READINGS = [
     ("store_and_fwd_flag", " N", " N"),
     ("store_and_fwd_flag", "NA", "NA"),
     ("store_and_fwd_flag", '"a,\\"', "a,\\"),
+    ("store_and_fwd_flag", '"a ""b"", c"', 'a "b", c'),
     ("store_and_fwd_flag", '""', None),
 ]
 
@@ -81,12 +84,28 @@ def test_a_field_is_read_without_harm_to_its_neighbours(spark, tmp_path, column,
 
 
 def test_no_junk_line_fails_the_job_or_swallows_the_next(spark, tmp_path):
-    junk = ["," * 50_000, '1,"unclosed', "#" * 9000, "\x00\x01?"]
+    junk = ["," * 1_000_000, '1,"unclosed', "#" * 9000, "\x00\x01?"]
     folder = write_files(tmp_path, {"a.csv": [HEADER, *junk, csv_line(trip())]})
     assert_same_rows(read_trips(spark, folder).select("total_amount"), [(None,)] * 4 + [(10.0,)])
     assert rows_of(audit_trip_folder(spark, folder)) == [("a.csv", 5, 4, 4, 0, 1)]
 
 
+def test_a_million_surplus_fields_are_ignored(spark, tmp_path):
+    lines = [csv_line(trip()) + surplus * 1_000_000 for surplus in (",", ',"a,"')]
+    folder = write_files(tmp_path, {"a.csv": ["," * 1_000_000, *lines]})
+    assert read_trips(spark, folder).toArrow().to_pylist() == [trip()] * 2
+    assert rows_of(audit_trip_folder(spark, folder)) == [("a.csv", 2, 2, 0, 0, 2)]
+    assert read_zones(spark, f"{folder}/a.csv").count() == 2
+
+
+def test_files_that_spark_would_hide_are_read_and_audited(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c [1]+.csv"]
+    for name in names:
+        write_trip_file(tmp_path, name, [trip()])
+    assert read_trips(spark, str(tmp_path)).toArrow().to_pylist() == [trip()] * 3
+    assert_same_rows(audit_trip_folder(spark, str(tmp_path)), [(n, 1, 0, 0, 0, 1) for n in names])
+
+
 def test_a_line_of_spaces_and_control_characters_is_blank(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": [HEADER, " \t", "\x00\x01", csv_line(trip())]})
     assert read_trips(spark, folder).toArrow().to_pylist() == [trip()]
@@ -111,4 +130,6 @@ def test_subfolders_are_not_read(spark, tmp_path):
     write_trip_file(tmp_path, "a.csv", [trip()])
     write_trip_file(tmp_path / "lookup", "zones.csv", [trip()])
     write_trip_file(tmp_path / "reports" / "avg_tip", "part-0.csv", [trip()])
-    assert read_trips(spark, str(tmp_path)).count() == 1
+    write_trip_file(tmp_path / "year=2016", "old.csv", [trip(vendor_id=2)])
+    assert read_trips(spark, str(tmp_path)).toArrow().to_pylist() == [trip()]
+    assert rows_of(audit_trip_folder(spark, str(tmp_path))) == [("a.csv", 1, 0, 0, 0, 1)]

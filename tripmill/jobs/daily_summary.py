@@ -16,7 +16,7 @@ from tripmill.functions.literals import name_table
 from tripmill.functions.measures import nearest_cent
 from tripmill.operators.prepare import within_year
 from tripmill.schema import DEFAULT_YEAR, PICKUP
-from tripmill.sources.csv_files import is_trip_file, read_trips, trip_file_names
+from tripmill.sources.csv_files import is_trip_file, read_trips, trip_files
 from tripmill.sources.versioned_table import VersionedTable
 from tripmill.workspace import cached
 
@@ -69,5 +69,4 @@ class DailySummary:
 
     def merge_folder(self, trip_folder: str) -> list[str]:
         """Add the files in ``trip_folder`` that have arrived since the last merge."""
-        names = trip_file_names(self.spark, trip_folder)
-        return self.merge(f"{trip_folder}/{name}" for name in names)
+        return self.merge(trip_files(self.spark, trip_folder))

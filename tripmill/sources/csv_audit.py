@@ -1,70 +1,57 @@
-"""Accounting for every line of the trip files, by the rules with which they are loaded.
+"""Accounting for every line of the trip files, with the same parser that loads them.
 
 The audit has one row per ``*.csv`` file. ``data_lines`` counts the lines that give a row, and
 splits into ``missing_time``, ``outside_year`` and ``kept``. ``wrong_width`` counts the data lines
 with too few or too many fields, which are loaded all the same.
 """
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.literals import name_table
 from tripmill.operators.prepare import MISSING_TIME, OUTSIDE_YEAR, rejection_reason
-from tripmill.schema import DEFAULT_YEAR, DROPOFF, PICKUP, TRIP_COLUMNS
-from tripmill.sources.csv_files import (
-    LINE_OPTIONS,
-    TRIP_FILE_SUFFIX,
-    TRIP_FOLDER_OPTIONS,
-    trip_file_names,
-)
-
-_KEPT = "kept"
-
-
-def _times(line: Column) -> Column:
-    """Parse only as far as the two times, since nothing else decides a line's fate."""
-    start = F.when(line.contains('"'), line).otherwise(F.substring_index(line, ",", 3))
-    fields = f"vendor string, {PICKUP.time} timestamp_ntz, {DROPOFF.time} timestamp_ntz"
-    return F.from_csv(start, fields, LINE_OPTIONS)
+from tripmill.schema import DEFAULT_YEAR, TRIP_SCHEMA
+from tripmill.sources.csv_files import TRIP_FILE_SUFFIX, read_data_lines, trip_files
+from tripmill.sources.csv_lines import is_blank, with_fields
 
 
-def _field_count(line: Column) -> Column:
-    bare = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*"', "")).otherwise(line)
-    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
-
-
-def _audit(lines: DataFrame, year: int) -> DataFrame:
-    """Audit ``file_name`` and ``line`` pairs; a null line only shows that its file exists."""
-    line = F.col("line")
-    parsed = lines.select(
-        "file_name",
-        _field_count(line).alias("width"),
-        _times(line).alias("record"),
-    ).select("file_name", "width", f"record.{PICKUP.time}", f"record.{DROPOFF.time}")
-    fate = F.when(F.isnotnull("width"), F.coalesce(rejection_reason(year), F.lit(_KEPT)))
-    return parsed.groupBy("file_name").agg(
-        F.count("width").alias("data_lines"),
-        F.count_if(F.col("width") != len(TRIP_COLUMNS)).alias("wrong_width"),
-        *(F.count_if(fate == name).alias(name) for name in (MISSING_TIME, OUTSIDE_YEAR, _KEPT)),
-    )
+def _counted_lines(year: int) -> dict[str, Column]:
+    """Per column of the audit, whether a parsed line counts. A null line never does."""
+    fate = rejection_reason(year)
+    conditions = {
+        "data_lines": F.lit(True),
+        "wrong_width": ~F.col("right_width"),
+        MISSING_TIME: fate.eqNullSafe(MISSING_TIME),
+        OUTSIDE_YEAR: fate.eqNullSafe(OUTSIDE_YEAR),
+        "kept": fate.isNull(),
+    }
+    return {name: F.isnotnull("line") & condition for name, condition in conditions.items()}
 
 
 def audit_line_archive(archive: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Audit trip files that are stored as a table of ``LINE_SCHEMA``."""
-    is_data = (F.col("line_no") != 1) & (F.trim("line_text") != "")
-    lines = archive.where(F.col("file_name").endswith(TRIP_FILE_SUFFIX)).select(
-        "file_name", F.when(is_data, F.col("line_text")).alias("line")
+    """Audit trip files that are stored as a table of ``LINE_SCHEMA``.
+
+    Which line is a file's header is known only once all its lines are seen. So every line that is
+    not blank is counted, and the first is taken off again in the same aggregation.
+    """
+    text = F.col("line_text")
+    lines = archive.where(F.col("file_name").endswith(TRIP_FILE_SUFFIX))
+    lines = with_fields(lines.withColumn("line", F.when(~is_blank(text), text)), TRIP_SCHEMA)
+    place = F.when(F.isnotnull("line"), F.col("line_no"))
+    return lines.groupBy("file_name").agg(
+        *(
+            (F.count_if(counts) - F.zeroifnull(F.min_by(counts.cast("int"), place))).alias(name)
+            for name, counts in _counted_lines(year).items()
+        )
     )
-    return _audit(lines, year)
 
 
 def audit_trip_folder(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Audit the trip files directly in ``folder``."""
-    # Spark reports file names as they stand in a URI, where a plus sign is not a space.
-    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    file_name = F.url_decode(escaped).alias("file_name")
-    # No line holds a line break, so with that as the separator a whole line is one field.
-    lines = spark.read.options(**TRIP_FOLDER_OPTIONS).csv(folder, "line string", sep="\n", quote="")
-    files = name_table(spark, "file_name", trip_file_names(spark, folder))
-    named = lines.select(file_name, "line").unionByName(files, allowMissingColumns=True)
-    return _audit(named, year)
+    files = trip_files(spark, folder)
+    names = name_table(spark, "file_name", map(posixpath.basename, files))
+    lines = read_data_lines(spark, files).unionByName(names, allowMissingColumns=True)
+    totals = (F.count_if(counts).alias(name) for name, counts in _counted_lines(year).items())
+    return with_fields(lines, TRIP_SCHEMA).groupBy("file_name").agg(*totals)

@@ -1,11 +1,12 @@
 """The raw CSV inputs: a folder of trip files and the zone lookup file.
 
-Each file starts with a header whose names are ignored, because fields bind by position. Blank
-lines, which hold nothing but spaces and control characters, are skipped. Every other line gives one
-row: missing, empty and unreadable fields are null, surplus ones are ignored, and the rest is kept.
+Blank lines, which hold nothing but spaces and control characters, are skipped. So is the first other
+line of each file, its header. Every further line gives one row; see :mod:`.csv_lines`.
 """
 
+import posixpath
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,56 +14,69 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.trip_sets import TripYear, UncheckedTripYear
 from tripmill.schema import DEFAULT_YEAR, TRIP_SCHEMA, ZONE_SCHEMA
-from tripmill.sources.storage import exists, list_names
+from tripmill.sources.csv_lines import parse_lines
+from tripmill.sources.storage import exists, full_uri, list_files
 
 TRIP_FILE_SUFFIX = ".csv"
 
-LINE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "escape": '"',
-    # An explicit pattern rejects cut-off times, which the default parser would complete.
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    # A junk line with more fields than this fails the job even in permissive mode.
-    "maxColumns": "100000",
-}
-FILE_OPTIONS = {**LINE_OPTIONS, "header": "true"}
-TRIP_FOLDER_OPTIONS = {**FILE_OPTIONS, "pathGlobFilter": f"*{TRIP_FILE_SUFFIX}"}
+# No line holds a line break, so with that as the separator a whole line is one field.
+DATA_LINE_OPTIONS = {"header": "true", "sep": "\n", "quote": ""}
+DATA_LINE_SCHEMA = "line string"
+
+_ALIAS_PREFIX = "shown-"
 
 
 def is_trip_file(name: str) -> bool:
-    """Whether a file of this name is loaded. Spark takes a leading dot or underscore as hidden."""
-    return name.endswith(TRIP_FILE_SUFFIX) and not name.startswith((".", "_"))
+    return name.endswith(TRIP_FILE_SUFFIX)
+
 
+def is_hidden(path: str) -> bool:
+    """Whether Spark passes over a file of this name, even when asked for it."""
+    return posixpath.basename(path).startswith((".", "_"))
 
-def trip_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the trip files directly in ``folder``, which must exist."""
+
+def trip_files(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted paths of the trip files directly in ``folder``, which must exist."""
     if not exists(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}.")
-    return [name for name in list_names(spark, folder) if is_trip_file(name)]
+    return [path for path in list_files(spark, folder) if is_trip_file(path)]
 
 
-def _without_wildcards(path: str) -> str:
+def without_wildcards(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
-def null_non_finite(trips: DataFrame) -> DataFrame:
-    """Treat NaN and infinity as unreadable, since one of them would spoil every sum it enters."""
-    doubles = [name for name, kind in trips.dtypes if kind == "double"]
-    return trips.withColumns(
-        {name: F.expr(f"IF(abs({name}) < double('Infinity'), {name}, NULL)") for name in doubles}
-    )
+def read_data_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """``file_name`` and ``line`` for each line of the files that gives a row.
+
+    A hidden file is read in place under another name, through a Hadoop view of its own.
+    """
+    view, options, paths = uuid.uuid4().hex, dict(DATA_LINE_OPTIONS), []
+    for number, file in enumerate(files):
+        if is_hidden(file):
+            alias = f"/{number}/{_ALIAS_PREFIX}{posixpath.basename(file)}"
+            options[f"fs.viewfs.mounttable.{view}.link.{alias}"] = full_uri(spark, file)
+            file = f"viewfs://{view}{alias}"
+        paths.append(without_wildcards(file))
+    # Spark reports file names as they stand in a URI, where a plus sign is not a space.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    is_alias = F.col("_metadata.file_path").startswith(f"viewfs://{view}/")
+    name = F.when(is_alias, F.substr(name, F.lit(len(_ALIAS_PREFIX) + 1))).otherwise(name)
+    lines = spark.read.schema(DATA_LINE_SCHEMA).options(**options).csv(paths)
+    return lines.select(name.alias("file_name"), "line")
 
 
 def read_trips(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Read the ``*.csv`` files directly in a folder, or among a list of files, as one table."""
-    reader = spark.read.schema(TRIP_SCHEMA).options(**TRIP_FOLDER_OPTIONS)
-    paths = [path] if isinstance(path, str) else [_without_wildcards(file) for file in path]
-    return null_non_finite(reader.csv(paths))
+    files = trip_files(spark, path) if isinstance(path, str) else [*filter(is_trip_file, path)]
+    return parse_lines(read_data_lines(spark, files), TRIP_SCHEMA)
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
     """Read the zone lookup file. Labels keep their spaces, and ``NA`` is ordinary text."""
-    return spark.read.schema(ZONE_SCHEMA).options(**FILE_OPTIONS).csv(path)
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is no lookup file {path}.")
+    return parse_lines(read_data_lines(spark, list_files(spark, path)), ZONE_SCHEMA)
 
 
 def read_csv_year(

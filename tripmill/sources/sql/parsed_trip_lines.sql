@@ -5,12 +5,14 @@ WITH split AS (
                FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)
            ] AS f
     FROM trip_csv_lines
-    WHERE ends_with(file_name, '.csv') AND line_no <> 1 AND trim(line_text, ' ') <> ''
+    WHERE ends_with(file_name, '.csv') AND regexp_matches(line_text, '[^\x00-\x20]')
+    QUALIFY line_no > min(line_no) OVER (PARTITION BY file_name)
 ),
 readings AS (
     SELECT *,
            [try_cast(regexp_extract(v, '^[+-]?\d+$') AS BIGINT) FOR v IN f] AS whole,
-           [try_cast(regexp_extract(v, '^[+-]?(\d+\.?\d*|\.\d+)$') AS DOUBLE) FOR v IN f] AS amount,
+           [try_cast(regexp_extract(v, '^([+-]?(\d+\.?\d*|\.\d+))[dDfF]?$', 1) AS DOUBLE)
+            FOR v IN f] AS amount,
            [
                try_strptime(
                    regexp_extract(v, '^\d{4}(-\d\d){2} \d\d(:\d\d){2}$'), '%Y-%m-%d %H:%M:%S'

@@ -34,6 +34,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The sorted paths of the files directly in the folder ``path``, or of the file that it names."""
+    filesystem, location = hadoop_path(spark, path)
+    entries = filesystem.listStatus(location)
+    return sorted(entry.getPath().toString() for entry in entries if not entry.isDirectory())
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.makeQualified(location).toUri().toString()
+
+
 def read_line(spark: SparkSession, file: str) -> str:
     """The first line of an ASCII text file."""
     filesystem, location = hadoop_path(spark, file)

@@ -7,27 +7,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tripmill.schema import TRIP_SCHEMA
-from tripmill.sources.csv_files import TRIP_FOLDER_OPTIONS, null_non_finite
+from tripmill.sources.csv_files import (
+    DATA_LINE_OPTIONS,
+    DATA_LINE_SCHEMA,
+    TRIP_FILE_SUFFIX,
+    is_hidden,
+    trip_files,
+    without_wildcards,
+)
+from tripmill.sources.csv_lines import parse_lines
 
 # By default Spark ignores a file that is a week older than the newest one, such as a late copy.
 _ANY_FILE_AGE = "36500d"
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(TRIP_SCHEMA).option("maxFileAge", _ANY_FILE_AGE)
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def watch_csv_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The records of the ``*.csv`` files in ``folder``, read as the batch jobs read them."""
-    reader = _reader(spark, files_per_batch).options(**TRIP_FOLDER_OPTIONS)
-    return null_non_finite(reader.csv(folder))
+    """The records of the ``*.csv`` files directly in ``folder``, read as the batch jobs read them.
+
+    A stream cannot see a name that begins with a dot or an underscore. Rather than pass over such a
+    file, this refuses to start until it has been renamed.
+    """
+    if hidden := [path for path in trip_files(spark, folder) if is_hidden(path)]:
+        raise ValueError(f"A stream cannot read these files; rename them: {', '.join(hidden)}")
+    reader = _reader(spark, files_per_batch).schema(DATA_LINE_SCHEMA).options(**DATA_LINE_OPTIONS)
+    # Given the folder itself, Spark would read only its subfolders if one were named key=value.
+    return parse_lines(reader.csv(f"{without_wildcards(folder)}/*{TRIP_FILE_SUFFIX}"), TRIP_SCHEMA)
 
 
 def watch_parquet_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The records of the Parquet files in ``folder``."""
-    return _reader(spark, files_per_batch).parquet(folder)
+    return _reader(spark, files_per_batch).schema(TRIP_SCHEMA).parquet(folder)
