@@ -184,12 +184,27 @@ def test_a_cab_is_free_at_its_dropoff_and_stays_occupied_over_midnight(spark):
     assert_same_rows(
         fleet.peak_occupied_cabs_by_day(spark, year_of(spark, trips)),
         [
-            (date(2017, 5, 10), 2, datetime(2017, 5, 10, 23, 50)),
-            (date(2017, 5, 11), 1, datetime(2017, 5, 11)),
+            (date(2017, 5, 10), 3, datetime(2017, 5, 10, 23, 50)),
+            (date(2017, 5, 11), 2, datetime(2017, 5, 11)),
         ],
     )
 
 
+def test_a_trip_of_days_occupies_a_cab_on_each_of_its_dates(spark):
+    trips = year_of(spark, [trip("2017-05-10 12:00:00", 60 * 3600)])
+    starts = [datetime(2017, 5, 10, 12), datetime(2017, 5, 11), datetime(2017, 5, 12)]
+    expected = [(start.date(), 1, start) for start in starts]
+    assert_same_rows(fleet.peak_occupied_cabs_by_day(spark, trips), expected)
+
+
+def test_rides_pool_within_five_minutes_even_across_months(spark):
+    chain = ["2017-05-31 23:55:00", "2017-06-01 00:00:00", "2017-06-01 00:05:00"]
+    together = [trip(seconds=600), trip(seconds=601)]
+    alone = [trip("2017-06-01 00:10:01"), trip("2017-06-01 00:10:01"), trip(do_location_id=3)]
+    trips = year_of(spark, [*map(trip, chain), *together, *alone, trip(do_location_id=None)])
+    assert rows_of(fleet.ride_pooling_by_zone(spark, trips)) == [(1, "Harbour", "Quay", 7, 5, 2)]
+
+
 @pytest.mark.parametrize("name", SORTED_DESCENDING_BY)
 def test_rankings_come_highest_first_with_nulls_last(spark, odd_tables, name):
     values = [row[SORTED_DESCENDING_BY[name]] for row in QUERIES[name](spark, odd_tables).collect()]

@@ -1,50 +1,88 @@
-"""How many cabs the demand ties up."""
+"""How many cabs the demand ties up, and how many rides sharing could save."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.calendar import SECONDS_PER_DAY, clock_seconds, clock_time, date_of
-from tripmill.functions.measures import duration_seconds
-from tripmill.schema import DROPOFF, PICKUP
+from tripmill.functions.measures import has_route
+from tripmill.operators.prepare import with_zones
+from tripmill.schema import DROPOFF, PICKUP, ROUTE
 from tripmill.sources.tables import YearSource, open_year
 
-# A longer trip is a meter left running, not an occupied cab.
-LONGEST_RIDE_SECONDS = 6 * 3600
 
-
-def _midnight_before(second: Column) -> Column:
-    return second - F.pmod(second, SECONDS_PER_DAY)
+def _day(second: Column) -> Column:
+    return F.floor(second / SECONDS_PER_DAY)
 
 
 def peak_occupied_cabs_by_day(spark: SparkSession, source: YearSource) -> DataFrame:
     """Per date, the most trips under way at once and when that first happened.
 
     The peak is the smallest fleet that could have served the day. A trip is under way from its
-    pickup until just before its drop-off.
+    pickup until just before its drop-off, however long that is.
 
-    Starts and ends are netted per second, so the running sum of a date has at most 86,400 steps
-    however many trips it had. A trip across midnight starts again at midnight, which keeps the
-    dates independent of one another.
+    Starts and ends are netted per second, so the running sum of a date follows the clock and not the
+    number of trips. A trip starts again at every midnight that it crosses, which keeps the dates
+    independent of one another.
     """
-    rides = open_year(spark, source).kept()
-    rides = rides.where(duration_seconds().between(1, LONGEST_RIDE_SECONDS))
     start, end = clock_seconds(PICKUP.time), clock_seconds(DROPOFF.time)
-    restart = F.when(start < _midnight_before(end), _midnight_before(end))
-    steps = F.stack(F.lit(3), start, F.lit(1), restart, F.lit(1), end, F.lit(-1))
+    none = F.lit(0).cast("long")
+    steps = F.stack(F.lit(2), start, F.lit(1), _day(end) - _day(start), end, F.lit(-1), none)
     net_steps = (
-        rides.select(steps.alias("second", "step"))
-        .where(F.isnotnull("second"))
-        .groupBy("second")
+        open_year(spark, source)
+        .kept()
+        .where(start < end)
+        .select(steps.alias("second", "step", "midnights"))
+        .groupBy("second", "midnights")
         .agg(F.sum("step").alias("step"))
-        .withColumn("midnight", _midnight_before(F.col("second")))
     )
-    day_so_far = Window.partitionBy("midnight").orderBy("second")
-    day_so_far = day_so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_day = _day(F.col("second"))
     first_peak = F.min_by("second", F.struct(-F.col("occupied"), "second"))
     return (
-        net_steps.withColumn("occupied", F.sum("step").over(day_so_far))
+        net_steps.withColumn("day", F.explode(F.sequence(first_day, first_day + F.col("midnights"))))
+        .withColumn("second", F.greatest("second", F.col("day") * SECONDS_PER_DAY))
+        .withColumn("occupied", F.sum("step").over(Window.partitionBy("day").orderBy("second")))
         .where(F.col("occupied") > 0)
-        .groupBy("midnight")
+        .groupBy("day")
         .agg(F.max("occupied").alias("peak_cabs"), clock_time(first_peak).alias("peak_time"))
         .select(date_of("peak_time").alias("service_date"), "peak_cabs", "peak_time")
     )
+
+
+def ride_pooling_by_zone(
+    spark: SparkSession, source: YearSource, *, wait_seconds: int = 300
+) -> DataFrame:
+    """Per pickup zone, the rides saved if parties leaving together for one zone shared a cab.
+
+    Records with the same two times and two zones are one ride. Two rides on a route can share if
+    their pickups are at most ``wait_seconds`` apart. ``poolable_rides`` have such a partner, and
+    ``saved_rides`` is the most pairs that can be formed.
+
+    Longer gaps cut a route's rides into chains, and a chain of n rides gives n / 2 pairs. No gap fits
+    inside a slot as long as the wait, so chains are traced over slots, of which even the busiest
+    route has no more than the year does.
+    """
+    trips = open_year(spark, source)
+    second = clock_seconds(PICKUP.time)
+    slots = (
+        trips.kept()
+        .where(has_route())
+        .select(*ROUTE, PICKUP.time, DROPOFF.time)
+        .distinct()
+        .groupBy(*ROUTE, F.floor(second / (wait_seconds + 1)).alias("slot"))
+        .agg(F.count("*").alias("rides"), F.min(second).alias("first"), F.max(second).alias("last"))
+    )
+    along_route = Window.partitionBy(*ROUTE).orderBy("slot")
+    chains = (
+        slots.withColumn("gap", F.col("first") - F.lag("last").over(along_route))
+        .withColumn("chain", F.count_if(F.col("gap") > wait_seconds).over(along_route))
+        .groupBy(*ROUTE, "chain")
+        .agg(F.sum("rides").alias("rides"))
+    )
+    figures = {
+        "ride_count": F.sum("rides"),
+        "poolable_rides": F.sum("rides") - F.count_if(F.col("rides") == 1),
+        "saved_rides": F.sum(F.expr("rides div 2")),
+    }
+    by_zone = chains.groupBy(PICKUP.location).agg(*(f.alias(name) for name, f in figures.items()))
+    labelled = with_zones(by_zone, trips.zones, PICKUP)
+    return labelled.select(PICKUP.location, PICKUP.borough, PICKUP.zone, *figures)

@@ -1,14 +1,14 @@
 WITH rides AS (
     SELECT pickup_ts, dropoff_ts
     FROM clean_trips
-    WHERE date_diff('second', pickup_ts, dropoff_ts) BETWEEN 1 AND 6 * 3600
+    WHERE pickup_ts < dropoff_ts
 ),
 steps AS (
     SELECT pickup_ts AS moment, 1 AS step FROM rides
     UNION ALL
     SELECT dropoff_ts, -1 FROM rides
     UNION ALL
-    SELECT dropoff_ts::DATE::TIMESTAMP, 0 FROM rides
+    SELECT unnest(range(TIMESTAMP '2017-01-01', TIMESTAMP '2018-01-01', INTERVAL 1 DAY)), 0
 ),
 levels AS (
     SELECT moment, sum(sum(step)) OVER (ORDER BY moment)::BIGINT AS occupied
