@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.calendar import month_of
 from tripmill.functions.measures import is_mismatched, nearest_cent, unexplained_amount
-from tripmill.schema import CHARGES, DROPOFF, PICKUP, ROUTE
+from tripmill.operators.voids import identity, is_void, with_pairing_candidates
+from tripmill.schema import CHARGES, PICKUP
 from tripmill.sources.tables import YearSource, open_year
 
-# A voiding record repeats these fields of its trip, and the total with the opposite sign.
-TRIP_IDENTITY = ("vendor_id", PICKUP.time, DROPOFF.time, *ROUTE, "trip_distance")
-
 
 def revenue_breakdown_by_month(spark: SparkSession, source: YearSource) -> DataFrame:
     """Each month's revenue beside its itemised charges, and the part that these do not explain.
@@ -37,19 +35,20 @@ def voided_trips_by_month(spark: SparkSession, source: YearSource) -> DataFrame:
     A record with a negative total cancels at most one matching trip. ``voided_trips`` and
     ``voided_revenue`` describe those pairs, ``unmatched_voids`` counts the voids left over and
     ``net_trips`` the trips left standing. Pairs are counted per identity rather than joined, so
-    many copies of one trip cost no more than a single one.
+    many copies of one trip cost no more than a single one. Trips that no void can match have no
+    identity here, so each task shuffles them as one count per month.
     """
-    total = F.col("total_amount")
+    kept = open_year(spark, source).kept()
+    *fields, amount = (F.when(F.col("may_pair"), value) for value in identity())
     identities = (
-        open_year(spark, source)
-        .kept()
-        .groupBy(*TRIP_IDENTITY, F.abs(total).alias("amount"))
-        .agg(F.count("*").alias("records"), F.count_if(total < 0).alias("voids"))
+        with_pairing_candidates(kept, kept)
+        .groupBy(month_of(PICKUP.time).alias("pu_month"), *fields, amount.alias("amount"))
+        .agg(F.count("*").alias("records"), F.count_if(is_void()).alias("voids"))
     )
     voids = F.col("voids")
     trips = F.col("records") - voids
     pairs = F.least(trips, voids)
-    return identities.groupBy(month_of(PICKUP.time).alias("pu_month")).agg(
+    return identities.groupBy("pu_month").agg(
         F.sum("records").alias("trip_count"),
         F.sum(pairs).alias("voided_trips"),
         nearest_cent(F.zeroifnull(F.sum(pairs * F.col("amount")))).alias("voided_revenue"),
