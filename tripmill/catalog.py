@@ -17,6 +17,7 @@ from tripmill.plans import (
     quality,
     reconciliation,
     routes,
+    unusual_days,
     zones,
 )
 from tripmill.sources.tables import YearSource
@@ -27,6 +28,7 @@ _MODULES = (
     preparation,
     overall,
     demand,
+    unusual_days,
     distances,
     zones,
     payments,
