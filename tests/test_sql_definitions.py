@@ -4,13 +4,20 @@ import pytest
 
 from tests.support import assert_matches_sql, side_by_side
 from tripmill.catalog import QUERIES
+from tripmill.jobs.curation import curated_trip_table
 from tripmill.jobs.monthly_table import enriched_table_by_month
 from tripmill.jobs.quarantine import rejected_trips
 from tripmill.jobs.report_batch import csv_report_roundtrip
 from tripmill.plans.quality import csv_load_audit
 from tripmill.sql_definitions import SQL_FILES, sql_definition
 
-JOBS = (csv_load_audit, csv_report_roundtrip, enriched_table_by_month, rejected_trips)
+JOBS = (
+    csv_load_audit,
+    csv_report_roundtrip,
+    curated_trip_table,
+    enriched_table_by_month,
+    rejected_trips,
+)
 DEFINED = [query for query in (*QUERIES.values(), *JOBS) if query.__name__ in SQL_FILES]
 
 
