@@ -80,6 +80,32 @@ def test_held_out_ordinary_trips_are_normal(spark, model):
     assert {row.reason for row in model.score(held_out).collect()} == {"normal"}
 
 
+GROSS_FAULTS = {
+    "fare": {"fare_amount": 9000.0, "total_amount": 9000.0},
+    "total": {"total_amount": 9000.0},
+    "duration": {"dropoff_ts": NIGHT + timedelta(hours=23)},
+}
+
+
+@pytest.mark.parametrize("fault", GROSS_FAULTS.values(), ids=GROSS_FAULTS)
+def test_a_gross_fault_is_found_whichever_other_field_is_missing(spark, model, fault):
+    others = [name for name in TRIP_COLUMNS if [name] != list(fault)]
+    scored = model.score(year_of(spark, [ride(**fault) | {name: None} for name in others]))
+    assert [row.is_anomaly for row in scored.collect()] == [True] * len(others)
+
+
+def test_a_record_that_cannot_be_judged_is_not_called_normal(spark, model):
+    records = [ride(trip_distance=None), ride(fare_amount=None, total_amount=None)]
+    scored = model.score(year_of(spark, records)).select("trip_distance", "reason")
+    assert_same_rows(scored, [(None, "normal"), (1.5, "unscored")])
+
+
+def test_no_absurd_fare_or_duration_in_the_given_trips_goes_unflagged(spark, large_tables):
+    scored = trip_anomaly_scores(spark, large_tables)
+    absurd = scored.where("fare_amount > 5000 OR trip_duration > 80000").collect()
+    assert any(row.trip_distance is None for row in absurd) and all(row.is_anomaly for row in absurd)
+
+
 def test_every_record_is_scored_once(spark, any_tables):
     scored = trip_anomaly_scores(spark, any_tables).toArrow()
     assert_same_rows(scored.select(TRIP_COLUMNS), read_table(spark, any_tables, "trips"))

@@ -6,6 +6,9 @@ Three features describe a trip, all as logarithms:
 * its pace: its seconds per mile, over those usual at that hour of a working day or weekend;
 * its markup: its fare, over what the learnt tariff asks for its distance and duration.
 
+Where a missing field leaves these blind, the plain logarithms of its duration, fare and total stand
+in for them.
+
 The model knows the mean and spread of each feature per route. A route with few trips leans on its
 pair of boroughs, and that pair on the whole city.
 
@@ -51,6 +54,9 @@ FEATURES = {
     "distance": ("too_far", "too_near"),
     "pace": ("too_slow", "too_fast"),
     "markup": ("overcharge", "undercharge"),
+    "duration": ("too_slow", "too_fast"),
+    "fare": ("overcharge", "undercharge"),
+    "total": ("overcharge", "undercharge"),
 }
 
 # The offset steadies the logarithms of very short trips, which a meter measures coarsely.
@@ -92,10 +98,21 @@ def _with_features(trips: DataFrame, tariff: Column, usual_pace: Column) -> Data
             "distance": F.when(measured, F.expr(_LOG_MILES)),
             "pace": F.when(timed, F.expr(_LOG_PACE) - usual_pace),
             "markup": F.when(timed, F.ln(F.try_divide("fare_amount", tariff))),
+            "duration": F.ln("trip_duration"),
+            "fare": F.ln("fare_amount"),
+            "total": F.ln("total_amount"),
         }
     )
 
 
+def _without_needless_stand_ins(features: DataFrame) -> DataFrame:
+    """Keep each coarse feature only where the sharper test of the same reading is impossible."""
+    sharper = {"duration": F.col("pace"), "fare": F.col("markup"), "total": is_mismatched()}
+    return features.withColumns(
+        {name: F.when(test.isNull(), F.col(name)) for name, test in sharper.items()}
+    )
+
+
 def _route_sums(features: DataFrame) -> DataFrame:
     return features.groupBy(*ROUTE).agg(
         F.count("*").alias("n"),
@@ -154,7 +171,10 @@ def _with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
     scores = {name: F.col(f"{name}_score") for name in FEATURES}
     rule_score = F.when(F.isnotnull("fault"), FAULT_SCORE).otherwise(0.0)
     is_anomaly = F.col("anomaly_score") >= threshold
-    reason = F.when(~is_anomaly, "normal").when(F.isnotnull("fault"), F.col("fault"))
+    time_judged = F.coalesce(scores["pace"], scores["duration"]).isNotNull()
+    money_judged = F.coalesce(scores["markup"], scores["fare"], scores["total"]).isNotNull()
+    reason = F.when(~is_anomaly, F.when(time_judged & money_judged, "normal").otherwise("unscored"))
+    reason = reason.when(F.isnotnull("fault"), F.col("fault"))
     for name, (too_high, too_low) in FEATURES.items():
         reason = reason.when(scores[name] >= threshold, too_high)
         reason = reason.when(scores[name] <= -threshold, too_low)
@@ -182,7 +202,8 @@ class NormalTrips:
         )
         tariff, usual_pace = _fit_tariff_and_traffic(believable)
         features = _with_features(believable, tariff, usual_pace)
-        learnable = features.where(F.abs("markup") <= MAX_LEARNT_MARKUP)
+        fairly_priced = F.abs("markup") <= MAX_LEARNT_MARKUP
+        learnable = features.where(fairly_priced & believable_amount("total_amount"))
         sums = materialize(with_zones(_route_sums(learnable), trips.zones, *SIDES), "route_sums")
 
         city = _city_norm(sums)
@@ -195,7 +216,8 @@ class NormalTrips:
 
         Adds the duration and a score per feature. ``anomaly_score`` is the largest absolute score,
         at least ``FAULT_SCORE`` if a rule is broken, and 0 if nothing can be scored. From
-        ``threshold`` up, ``is_anomaly`` is set and ``reason`` names the cause.
+        ``threshold`` up, ``is_anomaly`` is set and ``reason`` names the cause. Below it the reason
+        is ``normal``, or ``unscored`` if the record's time or money could not be judged.
         """
         rows = join_lookup(with_duration(trips.records), self.routes, ROUTE)
         scored = _with_features(rows, self.tariff, self.usual_pace).select(
