@@ -2,8 +2,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import prepared_in_pandas, rows_of, trip, year_of
-from tripmill.models.demand_forecast import MAX_DRIFT, forecast_hourly_pickups
+from tests.support import frame, prepared_in_pandas, rows_of, trip, year_of
+from tripmill.models.demand_forecast import forecast_hourly_pickups, forecast_month
 
 HOURS_OF_THE_YEAR = pd.date_range("2017-01-01", periods=365 * 24, freq="h")
 MORNINGS = pd.date_range("2017-01-01 08:30", "2017-11-30 08:30").to_pydatetime()
@@ -45,11 +45,27 @@ def test_steady_demand_is_forecast_exactly_whatever_december_brings(spark):
     assert morning_forecasts(spark, [*map(trip, MORNINGS), *surprise]) == pytest.approx([1.0] * 31)
 
 
-def test_a_recent_rise_is_carried_forward_up_to_the_limit(spark):
-    trips = [*map(trip, MORNINGS), *map(trip, MORNINGS[-28:])]
-    usual = (len(MORNINGS) + 28) / len(MORNINGS)
-    expected = [usual * (1 + MAX_DRIFT)] * 31
-    assert morning_forecasts(spark, trips) == pytest.approx(expected, rel=0.002)
+def error_against_the_weekly_mean(spark, rates):
+    """For simulated demand at the given hourly rates: December's error over that of the plain mean."""
+    counts = pd.Series(np.random.default_rng(1).poisson(rates), HOURS_OF_THE_YEAR)
+    rows = [("Harbour", at.date(), at.hour, trips) for at, trips in counts.items()]
+    hourly = frame(spark, rows, "pu_borough string, day date, pu_hour int, trips long")
+    forecast = forecast_month(hourly, 2017, 12).toArrow().to_pandas()
+    history = counts[:"2017-11"]
+    means = history.groupby([history.index.weekday, history.index.hour]).mean()
+    usual = [means[at.weekday(), at.hour] for at in forecast.hour_start]
+    actual = forecast.actual_trips
+    return np.linalg.norm(forecast.predicted_trips - actual) / np.linalg.norm(usual - actual)
+
+
+@pytest.mark.parametrize("hourly_rate", [50, 5000, 500_000])
+def test_a_rise_in_november_alone_is_not_carried_forward(spark, hourly_rate):
+    rates = hourly_rate * np.where(HOURS_OF_THE_YEAR.month == 11, 1.08, 1)
+    assert error_against_the_weekly_mean(spark, rates) == pytest.approx(1)
+
+
+def test_growth_that_has_lasted_all_year_is_carried_forward(spark):
+    assert error_against_the_weekly_mean(spark, np.linspace(5000, 6000, 365 * 24)) < 0.7
 
 
 def test_without_history_there_is_no_forecast(spark, empty_tables, odd_tables):

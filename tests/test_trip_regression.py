@@ -58,6 +58,47 @@ def test_a_routes_toll_is_learnt(spark):
     assert predictions == pytest.approx([13.0, 19.0], abs=0.2)
 
 
+def ride(start, miles, detour=0, **fields):
+    """A trip whose duration and total both grow with its miles and an unmetered detour."""
+    length = miles + detour
+    usual = {"trip_distance": float(miles), "total_amount": 3 + 2.5 * length}
+    return trip(start, 120 + 180 * length, **usual | fields)
+
+
+def errors_of_model_and_line(spark, target, training, held_out):
+    def values(trips):
+        if target == "total_amount":
+            return np.array([record[target] for record in trips])
+        return np.array([(record["dropoff_ts"] - record["pickup_ts"]).seconds for record in trips])
+
+    line = np.poly1d(np.polyfit([t["trip_distance"] for t in training], values(training), 1))
+    scored = TARGETS[target][0](spark, year_of(spark, training + held_out)).toArrow().to_pandas()
+    guesses = (scored.iloc[:, -1], line(scored.trip_distance))
+    return [(guess - scored[target]).abs().mean() for guess in guesses]
+
+
+def two_routes(month, detour):
+    start = f"2017-{month:02}-10 12:00:00"
+    plain = [ride(start, miles) for miles in range(1, 21)]
+    return (plain + [ride(start, miles, detour, do_location_id=3) for miles in range(1, 21)]) * 5
+
+
+@pytest.mark.parametrize("target", TARGETS)
+def test_corrections_that_fail_validation_give_way_to_the_line(spark, target):
+    training = two_routes(5, 3) + two_routes(9, -1) + two_routes(5, 0) + two_routes(10, -1)
+    model, line = errors_of_model_and_line(spark, target, training, two_routes(11, -1))
+    assert model == pytest.approx(line)
+
+
+@pytest.mark.parametrize("target", TARGETS)
+@pytest.mark.parametrize("month", [5, 10])
+def test_a_much_copied_training_trip_does_not_make_the_model_worse_than_the_line(spark, target, month):
+    copies = [ride(f"2017-{month:02}-10 12:00:00", 2, detour=30)] * 300
+    training = two_routes(5, 2) + two_routes(9, 2) + two_routes(10, 2) + copies
+    model, line = errors_of_model_and_line(spark, target, training, two_routes(11, 2))
+    assert model <= 1.05 * line
+
+
 def test_held_out_totals_do_not_reach_the_model(spark):
     new = [metered(NOVEMBER, 4, total_amount=400.0)] * 50
     assert predicted_totals(spark, TRAINING + new) == pytest.approx([13.0] * 50)

@@ -1,12 +1,14 @@
 """A month's hourly pickups per borough, forecast from the earlier months of the year.
 
-The forecast is the borough's mean for that hour of the week, scaled by the drift of the whole
-city's demand over the last four weeks.
+The forecast is the borough's mean for that hour of the week. It is scaled by the drift of the whole
+city's demand over the last four weeks, but only if doing so would clearly have helped in the
+earlier months.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.calendar import HOURS_PER_DAY, at_hour, month_start
@@ -19,19 +21,49 @@ RECENT_DAYS = 28
 DRIFT_CARRIED = 0.5
 MAX_DRIFT = 0.04
 
+# Drift is tried out on every month from this one on. It is used if there are enough such trials,
+# it wins most of them, and it cuts their total squared error to this share or less.
+FIRST_TRIAL_MONTH = 4
+MIN_TRIALS = 4
+MIN_WIN_SHARE = 0.75
+MAX_ERROR_SHARE = 0.9
 
-def _drift(history: DataFrame, start: date) -> Column:
-    """By what fraction demand is expected to lie above its usual level from ``start`` on.
+
+def _weekday_means(days: np.ndarray) -> np.ndarray:
+    return np.array([days[weekday::7].mean() for weekday in range(7)])
+
+
+def _drift(days: np.ndarray) -> float:
+    """By what fraction demand is expected to lie above its usual level after these daily totals.
 
     Days are compared with others of their weekday, and by their median, so that neither a storm
     nor a file loaded twice passes for a trend.
     """
-    days = history.groupBy("day").agg(F.sum("trips").alias("trips"))
-    usual = F.avg("trips").over(Window.partitionBy(F.weekday("day")))
-    levels = days.select("day", (F.col("trips") / usual).alias("level"))
-    recent = F.when(F.datediff(F.lit(start), "day") <= RECENT_DAYS, F.col("level"))
-    drift = F.zeroifnull(F.median(recent) / F.median("level") - 1) * DRIFT_CARRIED
-    return levels.agg(F.greatest(F.least(drift, F.lit(MAX_DRIFT)), F.lit(-MAX_DRIFT))).scalar()
+    levels = days / np.resize(_weekday_means(days).clip(min=1e-9), len(days))
+    usual = np.median(levels)
+    rise = np.median(levels[-RECENT_DAYS:]) / usual - 1 if usual else 0.0
+    return float(np.clip(rise * DRIFT_CARRIED, -MAX_DRIFT, MAX_DRIFT))
+
+
+def _proven_drift(history: DataFrame, start: date) -> float:
+    """The drift at ``start``, no larger than any that was tried; 0 unless the trials favour it."""
+    firsts = [month_start(start.year, month) for month in range(FIRST_TRIAL_MONTH, start.month + 1)]
+    bounds = [first.timetuple().tm_yday - 1 for first in firsts]
+    if len(bounds) <= MIN_TRIALS:
+        return 0.0
+    days = np.zeros(bounds[-1])
+    for day, trips in history.groupBy(F.dayofyear("day")).agg(F.sum("trips")).collect():
+        days[day - 1] = trips
+
+    trials = []
+    for begin, end in zip(bounds, bounds[1:]):
+        usual, drift = np.resize(_weekday_means(days[:begin]), end)[begin:], _drift(days[:begin])
+        errors = (np.sum((usual * scale - days[begin:end]) ** 2) for scale in (1, 1 + drift))
+        trials.append((abs(drift), *errors))
+    sizes, plain, drifted = np.transpose(trials)
+    if np.mean(drifted < plain) < MIN_WIN_SHARE or drifted.sum() > MAX_ERROR_SHARE * plain.sum():
+        return 0.0
+    return float(np.clip(_drift(days), -sizes.max(), sizes.max()))
 
 
 def forecast_month(hourly: DataFrame, year: int, month: int) -> DataFrame:
@@ -55,7 +87,7 @@ def forecast_month(hourly: DataFrame, year: int, month: int) -> DataFrame:
     # How often a day's weekday occurred between New Year and the start of the month.
     history_days = (start - month_start(year, 1)).days
     occurrences = F.floor((history_days + F.datediff("day", F.lit(start)) % 7) / 7)
-    predicted = F.zeroifnull("earlier_trips") / occurrences * (1 + _drift(history, start))
+    predicted = F.zeroifnull("earlier_trips") / occurrences * (1 + _proven_drift(history, start))
     return (
         hours.join(weekly, ["pu_borough", "weekday", "pu_hour"], "left")
         .join(hourly, ["pu_borough", "day", "pu_hour"], "left")

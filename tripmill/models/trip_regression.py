@@ -4,6 +4,9 @@ The model is a sum of straight lines in the distance. One least-squares line fit
 per distance band and time slot fits what that leaves over, which captures traffic and surcharges.
 A line per route fits the rest, which captures bridges, tolls and flat fares. The lines of small
 groups are shrunk towards zero, and an unseen group adds nothing.
+
+The corrections have to earn their place. They are first learnt without the last two training months
+and tried on those, which decides the share of them that is applied. At worst that is none.
 """
 
 from collections.abc import Sequence
@@ -12,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.calendar import in_months, time_slot
+from tripmill.functions.calendar import in_months, month_of, time_slot
 from tripmill.models.limits import believable_amount, believable_distance, believable_duration
 from tripmill.operators.lookup import join_lookup
 from tripmill.operators.prepare import with_duration
@@ -22,6 +25,8 @@ from tripmill.sources.tables import YearSource, open_year
 from tripmill.workspace import materialize
 
 LAST_TRAINING_MONTH = 10
+VALIDATION_MONTHS = 2
+CORRECTION_SHARES = (1.0, 0.75, 0.5, 0.25, 0.0)
 
 # A group's line is fitted as if it also had this many trips that need no correction, at distances
 # with this variance.
@@ -57,11 +62,12 @@ def _shrunk_lines(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TripModel:
-    """The line over all trips, and per level its keys and its table of correcting lines."""
+    """The line over all trips, per level its keys and correcting lines, and how far those count."""
 
     intercept: float
     slope: float
     levels: tuple[tuple[Sequence[str], DataFrame], ...] = ()
+    correction_share: float = 1.0
 
     @classmethod
     def fit(cls, trips: DataFrame, target: str) -> "TripModel | None":
@@ -86,7 +92,7 @@ class TripModel:
     def predict(self, trips: DataFrame, output: str) -> DataFrame:
         """Add the prediction as the column ``output``; it is null only without a distance."""
         x = F.col("trip_distance")
-        correction = F.zeroifnull(F.col("_intercept") + F.col("_slope") * x)
+        correction = self.correction_share * F.zeroifnull(F.col("_intercept") + F.col("_slope") * x)
         rows = _with_traffic_keys(trips).withColumn(output, self.intercept + self.slope * x)
         for keys, lines in self.levels:
             rows = join_lookup(rows, lines, keys).withColumn(output, F.col(output) + correction)
@@ -97,6 +103,29 @@ class TripModel:
         return replace(self, levels=(*self.levels, (keys, _shrunk_lines(sums, keys))))
 
 
+def validated_share(training: DataFrame, target: str, year: int) -> float:
+    """The share of the corrections whose worst validation month compares best with the line alone.
+
+    Without trips both before and in those months nothing speaks against the corrections.
+    """
+    is_early = in_months(PICKUP.time, year, last=LAST_TRAINING_MONTH - VALIDATION_MONTHS)
+    model = TripModel.fit(training.where(is_early), target)
+    if model is None:
+        return 1.0
+    line = model.intercept + model.slope * F.col("trip_distance")
+    errors = (
+        F.avg(F.abs(line + share * (F.col("_corrected") - line) - F.col(target)))
+        for share in CORRECTION_SHARES
+    )
+    tried = model.predict(training.where(~is_early), "_corrected")
+    months = tried.groupBy(month_of(PICKUP.time)).agg(*errors).collect()
+    by_share = [dict(zip(CORRECTION_SHARES, month[1:])) for month in months]
+    return min(
+        CORRECTION_SHARES,
+        key=lambda share: max((error[share] - error[0.0] for error in by_share), default=0),
+    )
+
+
 def _score_last_months(trips: TripYear, target: str, believable: Column, output: str) -> DataFrame:
     usable = (
         with_duration(trips.kept())
@@ -108,7 +137,8 @@ def _score_last_months(trips: TripYear, target: str, believable: Column, output:
     model = TripModel.fit(training, target)
     if model is None:
         return held_out.withColumn(output, F.lit(0.0)).limit(0)
-    return model.predict(held_out, output)
+    share = validated_share(training, target, trips.year)
+    return replace(model, correction_share=share).predict(held_out, output)
 
 
 def predict_trip_duration(spark: SparkSession, source: YearSource) -> DataFrame:
