@@ -41,11 +41,22 @@ def test_reloading_replaces_one_month_and_touches_no_other(spark, table):
     assert snapshot(table / "pu_month=5") == may
 
 
-def test_reloading_a_month_without_trips_empties_it(spark, table):
-    reload_month(year_of(spark, [MAY]), str(table), 6)
+def test_a_month_is_emptied_only_when_that_is_asked_for(spark, table):
+    with pytest.raises(ValueError, match="no trips in month 6"):
+        reload_month(year_of(spark, [MAY]), str(table), 6)
+    assert counts(spark, table) == {5: 1, 6: 1, 7: 1}
+    reload_month(year_of(spark, [MAY]), str(table), 6, allow_empty=True)
     assert counts(spark, table) == {5: 1, 7: 1}
 
 
+def test_reloading_with_another_year_is_refused(spark, table):
+    before = snapshot(table)
+    other_year = year_of(spark, [JUNE, trip("2018-06-01 12:00:00")], year=2018)
+    with pytest.raises(ValueError, match="holds 2017, not 2018"):
+        reload_month(other_year, str(table), 6, allow_empty=True)
+    assert snapshot(table) == before
+
+
 def test_a_failed_reload_leaves_the_month_as_it_was(spark, table, tmp_path):
     trips = read_year(spark, write_tables(tmp_path / "input", trips=[JUNE, JUNE]))
     failing = trips.records.withColumn("extra", F.raise_error("lost input").cast("double"))

@@ -11,7 +11,7 @@ from tripmill.functions.calendar import in_months
 from tripmill.functions.measures import nearest_cent
 from tripmill.operators.trip_sets import TripYear
 from tripmill.schema import DROPOFF, PICKUP, PREPARED_COLUMNS, PREPARED_SCHEMA
-from tripmill.sources.storage import exists, list_names
+from tripmill.sources.storage import exists
 from tripmill.sources.tables import YearSource, open_year
 from tripmill.workspace import scratch_path
 
@@ -25,23 +25,30 @@ def write_monthly_table(trips: TripYear, folder: str) -> None:
     trips.prepared().write.partitionBy(PICKUP.month).parquet(folder)
 
 
-def reload_month(trips: TripYear, folder: str, month: int) -> None:
+def reload_month(trips: TripYear, folder: str, month: int, allow_empty: bool = False) -> None:
     """Replace one month of the stored table by that month of ``trips``; the others stay untouched.
 
-    The old files are swapped out only after all the new ones have been written.
+    The old files are swapped out only after all the new ones have been written. A year other than
+    the table's is refused, and so is a month without trips unless ``allow_empty`` is set.
     """
-    spark, partition = trips.records.sparkSession, f"{folder}/{PICKUP.month}={month}"
+    spark = trips.records.sparkSession
     if not 1 <= month <= 12:
         raise ValueError(f"There is no month {month}.")
     if not exists(spark, folder):
         raise FileNotFoundError(f"There is no table in {folder}.")
+    stored = read_monthly_table(spark, folder).select(F.year(PICKUP.time)).first()
+    if stored and stored[0] != trips.year:
+        raise ValueError(f"The table in {folder} holds {stored[0]}, not {trips.year}.")
     rows = trips.prepared().where(in_months(PICKUP.time, trips.year, month, month))
-    old_files = list_names(spark, partition)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(PICKUP.month).parquet(folder)
-    # A dynamic overwrite passes over a month that has no trips any more.
-    if old_files and list_names(spark, partition) == old_files:
+    if not rows.isEmpty():
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(PICKUP.month).parquet(folder)
+    elif allow_empty:
+        # A dynamic overwrite would pass over a month that has no trips any more.
+        partition = f"{folder}/{PICKUP.month}={month}"
         rows.drop(PICKUP.month).limit(0).write.mode("overwrite").parquet(partition)
+    else:
+        raise ValueError(f"The input has no trips in month {month}; ask explicitly to empty it.")
 
 
 def read_monthly_table(spark: SparkSession, folder: str) -> DataFrame:
