@@ -1,16 +1,19 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, snapshot, trip, year_of
+from tripmill import TripYear
 from tripmill.jobs import report_batch
 from tripmill.jobs.report_batch import (
     ANNUAL_REPORTS,
     BATCH_REPORTS,
+    SUMMARY_FOLDER,
     control_totals,
     run_annual_reports,
     write_reports,
 )
 from tripmill.sources.csv_files import read_csv_year
-from tripmill.sources.report_folders import read_header, read_report
+from tripmill.sources.report_folders import read_header, read_report, write_report
 from tripmill.workspace import materialize
 
 SOME_REPORTS = ["avg_total", "pickup_zones", "trips_by_hour"]
@@ -34,7 +37,7 @@ def prepared(spark, copies):
 
 def test_the_annual_run_writes_44_folders(annual_output):
     assert len(ANNUAL_REPORTS) == 44
-    assert {folder.name for folder in annual_output.iterdir()} == ANNUAL_REPORTS.keys()
+    assert {folder.name for folder in annual_output.iterdir()} == {*ANNUAL_REPORTS, SUMMARY_FOLDER}
 
 
 @pytest.mark.parametrize("name", ANNUAL_REPORTS)
@@ -98,6 +101,26 @@ def test_a_report_that_fails_fails_the_batch(spark, tmp_path, monkeypatch):
         write_reports(prepared(spark, 1), str(tmp_path), SOME_REPORTS)
 
 
+def test_a_run_that_fails_midway_is_resumed_without_reading_the_trips(spark, tmp_path, monkeypatch):
+    def fail_on_zones(report, folder, overwrite):
+        if folder.endswith("pickup_zones"):
+            report = report.withColumn("trip_count", F.raise_error("lost disk").cast("long"))
+        write_report(report, folder, overwrite)
+
+    trips = year_of(spark, [trip()] * 3)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost disk"):
+        patch.setattr(report_batch, "write_report", fail_on_zones)
+        write_reports(trips, str(tmp_path), SOME_REPORTS)
+
+    unreadable = trips.records.where(F.raise_error("scanned again").cast("boolean"))
+    actions = write_reports(TripYear(unreadable, trips.zones), str(tmp_path), SOME_REPORTS, "resume")
+    assert actions == {"avg_total": "kept", "pickup_zones": "written", "trips_by_hour": "kept"}
+    assert_same_rows(
+        control_totals(spark, str(tmp_path), SOME_REPORTS),
+        [("avg_total", 1, 10.0), ("pickup_zones", 1, 3.0), ("trips_by_hour", 1, 3.0)],
+    )
+
+
 def test_an_unknown_report_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="avg_speed"):
         write_reports(prepared(spark, 1), str(tmp_path), ["avg_speed"])

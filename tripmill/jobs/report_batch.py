@@ -2,7 +2,8 @@
 
 The scan condenses the trips into five summaries, whose size depends on the calendar, the zones and
 the distinct distances and totals, but not on the number of trips. The reports are then computed
-from these and written side by side.
+from these and written side by side. The summaries stay in the output folder, so that a run which
+stops after the scan can be resumed without another.
 """
 
 import logging
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.literals import name_table, nested_literal
-from tripmill.operators.summaries import Grain, summarize
+from tripmill.operators.summaries import Grain, TripSummary, read_summaries, summarize
+from tripmill.operators.trip_sets import TripYear
 from tripmill.plans import demand, distances, overall, payments, zones
 from tripmill.schema import DEFAULT_YEAR, DROPOFF, PICKUP, Side
 from tripmill.sources.csv_files import read_csv_year
@@ -30,6 +32,7 @@ from tripmill.workspace import scratch_path
 logger = logging.getLogger(__name__)
 
 CONCURRENT_REPORTS = 8
+SUMMARY_FOLDER = "_summaries"
 
 KEPT = "kept"
 WRITTEN = "written"
@@ -163,6 +166,15 @@ def _reports_to_write(
     return [name for name in dict.fromkeys(names) if name not in finished]
 
 
+def _summaries(
+    spark: SparkSession, trips: TripYear | DataFrame, folder: str, grains: list[Grain], resume: bool
+) -> dict[Grain, TripSummary]:
+    """Those of the last run if it is being resumed and they suffice; otherwise new ones."""
+    last = max((int(name) for name in list_names(spark, folder) if name.isdigit()), default=0)
+    stored = read_summaries(spark, f"{folder}/{last}") if resume else {}
+    return stored if stored.keys() >= set(grains) else summarize(trips, grains, f"{folder}/{last + 1}")
+
+
 def _run_side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], None]]) -> None:
     """Run tasks in threads, each with its own copy of the caller's job group and tags."""
     inheriting = [inheritable_thread_target(spark)(task) for task in tasks]
@@ -171,22 +183,24 @@ def _run_side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], None]])
 
 
 def write_reports(
-    prepared: DataFrame,
+    trips: TripYear | DataFrame,
     output_folder: str,
     names: Sequence[str] = tuple(ANNUAL_REPORTS),
     if_exists: IfExists | str = IfExists.ERROR,
 ) -> dict[str, str]:
-    """Write each named report on the prepared trips to ``<output_folder>/<name>``.
+    """Write each named report on a year of trips, or on prepared ones, to ``<output_folder>/<name>``.
 
     By default an existing report folder is an error, raised before any work is done. ``resume``
     continues a run on the same trips: it keeps the finished folders without computing them again,
     and replaces incomplete ones. ``overwrite`` replaces all. Returns whether each report was
     ``written`` or ``kept``.
     """
-    spark, if_exists = prepared.sparkSession, IfExists(if_exists)
+    spark = (trips.records if isinstance(trips, TripYear) else trips).sparkSession
+    if_exists = IfExists(if_exists)
     pending = _reports_to_write(spark, output_folder, names, if_exists)
     if pending:
-        summaries = summarize(prepared, [BATCH_REPORTS[name].grain for name in pending])
+        grains, resume = [BATCH_REPORTS[name].grain for name in pending], if_exists is IfExists.RESUME
+        summaries = _summaries(spark, trips, f"{output_folder}/{SUMMARY_FOLDER}", grains, resume)
 
         def write(name: str) -> None:
             started = time.monotonic()
@@ -208,8 +222,8 @@ def run_annual_reports(
     if_exists: IfExists | str = IfExists.ERROR,
 ) -> dict[str, str]:
     """Read the year's CSV files, prepare the trips and write all the annual reports."""
-    prepared = read_csv_year(spark, trip_folder, lookup_file, year).prepared()
-    return write_reports(prepared, output_folder, if_exists=if_exists)
+    trips = read_csv_year(spark, trip_folder, lookup_file, year)
+    return write_reports(trips, output_folder, if_exists=if_exists)
 
 
 def _control_column(header: Sequence[str]) -> int:

@@ -4,14 +4,14 @@ Grouping by text takes about twice as long per trip as grouping by an integer. S
 grouped by a code, and only the groups are given their text.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.calendar import weekday_name, weekday_of
-from tripmill.operators.lookup import join_lookup
+from tripmill.operators.lookup import fits_broadcast, join_lookup
 from tripmill.operators.prepare import with_zones, zones_as
 from tripmill.schema import Side
 
@@ -47,12 +47,21 @@ def location_code(side: Side, zones: DataFrame) -> KeyCode:
 
 
 def label_code(side: Side, label: str, zones: DataFrame) -> KeyCode:
-    """A 64-bit hash, taken once per lookup row, stands for a borough or zone. Null stays null."""
+    """The least location id with a borough or zone stands for that name. Null stays null."""
     column = f"{label}_code"
-    coded = zones_as(zones, side).withColumn(column, F.when(F.isnotnull(label), F.xxhash64(label)))
+    # A lookup that is small enough to broadcast is numbered in one task, which saves a shuffle.
+    named = zones_as(zones.coalesce(1) if fits_broadcast(zones) else zones, side).dropna(subset=label)
+    coded = named.withColumn(column, F.min(side.location).over(Window.partitionBy(label)))
+    names = coded.where(F.col(side.location) == F.col(column)).select(column, label)
     return KeyCode(
         column,
         (label,),
         lambda trips: join_lookup(trips, coded.select(side.location, column), [side.location]),
-        lambda groups: join_lookup(groups, coded.select(column, label).distinct(), [column]),
+        lambda groups: join_lookup(groups, names, [column]),
     )
+
+
+def coded_keys(keys: Sequence[str], codes: Iterable[KeyCode]) -> list[str]:
+    """``keys`` with each code in the place of the columns that it stands for."""
+    stand_ins = {key: code.column for code in codes for key in code.stands_for}
+    return list(dict.fromkeys(stand_ins.get(key, key) for key in keys))

@@ -5,14 +5,17 @@ a summary as from the trips, provided that the summary's grain has every column
 groups or filters by.
 """
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.measures import EFFICIENCY, measure
-from tripmill.operators.trip_sets import PreparedTrips
-from tripmill.workspace import materialize
+from tripmill.operators.key_codes import KeyCode, coded_keys
+from tripmill.operators.trip_sets import PreparedTrips, TripSet
+from tripmill.sources.storage import MARK_SUCCESS, is_finished, read_line, write_line
+from tripmill.workspace import scratch_path
 
 Grain = tuple[str, ...]
 
@@ -55,24 +58,59 @@ def _totals() -> dict[str, Column]:
     return totals
 
 
-def _grouping_id(grain: Grain, columns: Sequence[str]) -> int:
+def _grouping_id(grain: Sequence[str], columns: Sequence[str]) -> int:
     """Spark's number for a grouping set: one bit per column, set where the column is left out."""
     return int("".join("0" if column in grain else "1" for column in columns), 2)
 
 
-def summarize(prepared: DataFrame, grains: Sequence[Grain]) -> dict[Grain, TripSummary]:
-    """Scan the prepared trips once, and store their totals at each grain in the shared folder."""
-    columns = list(dict.fromkeys(column for grain in grains for column in grain))
-    ids = {grain: _grouping_id(grain, columns) for grain in grains}
-    distinct_grains = {number: grain for grain, number in ids.items()}.values()
-    totals = _totals()
-    cells = prepared.groupingSets([list(grain) for grain in distinct_grains], *columns).agg(
-        *(total.alias(name) for name, total in totals.items()), F.grouping_id().alias("grain")
+def _decode(cells: DataFrame, code: KeyCode) -> DataFrame:
+    """Label the cells that have this code, and keep the labels that other cells got from theirs."""
+    earlier = {name: f"{name}_earlier" for name in code.stands_for if name in cells.columns}
+    labelled = code.decode(cells.withColumnsRenamed(earlier))
+    merged = {name: F.coalesce(name, other) for name, other in earlier.items()}
+    return labelled.withColumns(merged).drop(*earlier.values())
+
+
+def summarize(
+    trips: TripSet | DataFrame, grains: Sequence[Grain], folder: str | None = None
+) -> dict[Grain, TripSummary]:
+    """Scan the trips once, and store their totals at each grain in a new or a scratch folder.
+
+    Raw trips are grouped by ids and numbers, and only the totals get the names of zones and days.
+    """
+    trips = PreparedTrips(trips) if isinstance(trips, DataFrame) else trips
+    codes_by_grain = {grain: trips.codes_for(grain) for grain in dict.fromkeys(grains)}
+    codes = {code.column: code for found in codes_by_grain.values() for code in found}.values()
+    keys = {grain: coded_keys(grain, found) for grain, found in codes_by_grain.items()}
+    columns = list(dict.fromkeys(column for own in keys.values() for column in own))
+    ids = {grain: _grouping_id(own, columns) for grain, own in keys.items()}
+    distinct_keys = {ids[grain]: own for grain, own in keys.items()}.values()
+
+    rows = trips.groupable()
+    for code in codes:
+        rows = code.encode(rows)
+    cells = rows.groupingSets(list(distinct_keys), *columns).agg(
+        *(total.alias(name) for name, total in _totals().items()), F.grouping_id().alias("grain")
     )
-    stored = materialize(cells, "summary", partition_by=["grain"])
+    for code in codes:
+        cells = _decode(cells, code)
+
+    spark = cells.sparkSession
+    folder = folder or scratch_path(spark, "summary")
+    write_line(spark, f"{folder}/layout.json", json.dumps([cells.schema.toDDL(), [*ids.items()]]))
+    cells.write.options(**MARK_SUCCESS).partitionBy("grain").parquet(f"{folder}/cells")
+    return read_summaries(spark, folder)
+
+
+def read_summaries(spark: SparkSession, folder: str) -> dict[Grain, TripSummary]:
+    """The summaries that :func:`summarize` stored in ``folder``; none if it did not finish."""
+    if not is_finished(spark, f"{folder}/cells"):
+        return {}
+    schema, ids = json.loads(read_line(spark, f"{folder}/layout.json"))
+    stored, totals = spark.read.schema(schema).parquet(f"{folder}/cells"), list(_totals())
     summaries = {}
-    for grain, number in ids.items():
+    for grain, number in ids:
         rows = stored.where(F.col("grain") == number).select(*grain, *totals)
         # Without the alias, a filter could still reach the null columns of the other grains.
-        summaries[grain] = TripSummary(rows.alias("summary"))
+        summaries[tuple(grain)] = TripSummary(rows.alias("summary"))
     return summaries

@@ -6,16 +6,28 @@ totals computed in advance (:class:`tripmill.operators.summaries.TripSummary`).
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.measures import measure
-from tripmill.operators.key_codes import KeyCode, label_code, location_code, weekday_code
-from tripmill.operators.prepare import prepare, with_calendar, with_duration, within_year
-from tripmill.schema import DEFAULT_YEAR, SIDES
+from tripmill.operators.key_codes import (
+    KeyCode,
+    coded_keys,
+    label_code,
+    location_code,
+    weekday_code,
+)
+from tripmill.operators.prepare import (
+    prepare,
+    with_calendar,
+    with_duration,
+    with_zones,
+    within_year,
+)
+from tripmill.schema import DEFAULT_YEAR, SIDES, Side
 
 
 class TripSet(ABC):
@@ -25,6 +37,13 @@ class TripSet(ABC):
     year: int | None = None
 
     @abstractmethod
+    def groupable(self) -> DataFrame:
+        """The rows, with every column of the prepared trips that no code stands for."""
+
+    def codes_for(self, keys: Sequence[str]) -> list[KeyCode]:
+        """The codes by which :meth:`groupable` is grouped in place of some of ``keys``."""
+        return []
+
     def group(
         self, keys: Sequence[str], where: Column | None = None, **figures: Column
     ) -> DataFrame:
@@ -33,6 +52,15 @@ class TripSet(ABC):
         ``keys`` and ``where`` refer to the columns of the prepared trips. Build the figures with
         this set's own aggregate methods.
         """
+        codes, rows = self.codes_for(keys), self.groupable()
+        for code in codes:
+            rows = code.encode(rows)
+        rows = rows if where is None else rows.where(where)
+        named = (figure.alias(name) for name, figure in figures.items())
+        groups = rows.groupBy(*coded_keys(keys, codes)).agg(*named)
+        for code in codes:
+            groups = code.decode(groups)
+        return groups.select(*keys, *figures) if codes else groups
 
     def count(self, column: str | None = None) -> Column:
         """The number of trips, or of those in which ``column`` is not null."""
@@ -60,11 +88,8 @@ class PreparedTrips(TripSet):
     def __init__(self, rows: DataFrame):
         self.rows = rows
 
-    def group(
-        self, keys: Sequence[str], where: Column | None = None, **figures: Column
-    ) -> DataFrame:
-        rows = self.rows if where is None else self.rows.where(where)
-        return rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+    def groupable(self) -> DataFrame:
+        return self.rows
 
 
 class TripYear(TripSet):
@@ -99,29 +124,24 @@ class TripYear(TripSet):
         """The year's trips with all 32 columns."""
         return prepare(self.records, self.zones, self.year)
 
-    def group(
-        self, keys: Sequence[str], where: Column | None = None, **figures: Column
-    ) -> DataFrame:
-        codes = list(self._codes_for(keys))
-        rows = with_duration(with_calendar(self.kept(), *SIDES))
-        for code in codes:
-            rows = code.encode(rows)
-        stand_ins = {key: code.column for code in codes for key in code.stands_for}
-        coded_keys = list(dict.fromkeys(stand_ins.get(key, key) for key in keys))
-        groups = PreparedTrips(rows).group(coded_keys, where, **figures)
-        for code in codes:
-            groups = code.decode(groups)
-        return groups.select(*keys, *figures) if codes else groups
+    def zoned(self, *sides: Side) -> DataFrame:
+        """The rows of :meth:`prepared`, with the raw fields and at least these ends' labels."""
+        return with_zones(self.kept(), self.zones, *sides)
 
-    def _codes_for(self, keys: Sequence[str]) -> Iterator[KeyCode]:
+    def groupable(self) -> DataFrame:
+        return with_duration(with_calendar(self.kept(), *SIDES))
+
+    def codes_for(self, keys: Sequence[str]) -> list[KeyCode]:
+        codes = []
         for side in SIDES:
             labels = [label for label in (side.borough, side.zone) if label in keys]
             if labels and side.location in keys:
-                yield location_code(side, self.zones)
+                codes.append(location_code(side, self.zones))
             else:
-                yield from (label_code(side, label, self.zones) for label in labels)
+                codes += [label_code(side, label, self.zones) for label in labels]
             if side.weekday in keys:
-                yield weekday_code(side)
+                codes.append(weekday_code(side))
+        return codes
 
 
 class UncheckedTripYear(TripYear):
@@ -135,9 +155,11 @@ class UncheckedTripYear(TripYear):
         listings = self.zones.groupBy("location_id").agg(F.count("location_id").alias("listings"))
         return listings.where(F.col("listings") > 1).isEmpty()
 
-    def group(
-        self, keys: Sequence[str], where: Column | None = None, **figures: Column
-    ) -> DataFrame:
-        if self._has_unique_ids:
-            return super().group(keys, where, **figures)
-        return PreparedTrips(self.prepared()).group(keys, where, **figures)
+    def zoned(self, *sides: Side) -> DataFrame:
+        return super().zoned(*sides) if self._has_unique_ids else self.prepared()
+
+    def groupable(self) -> DataFrame:
+        return super().groupable() if self._has_unique_ids else self.prepared()
+
+    def codes_for(self, keys: Sequence[str]) -> list[KeyCode]:
+        return super().codes_for(keys) if self._has_unique_ids else []
