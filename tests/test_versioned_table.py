@@ -5,6 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
+from tripmill.sources import versioned_table
+from tripmill.sources.storage import list_names
 from tripmill.sources.versioned_table import VersionedTable
 
 SCHEMA = "month int, label string, n bigint"
@@ -42,6 +44,20 @@ def test_a_failed_update_has_no_effect_and_does_not_block_the_next(spark, table)
     assert_same_rows(table.read(), [*before, (2, "b", 5)])
 
 
+def test_a_writer_lists_the_versions_only_after_another_has_written(spark, table, monkeypatch):
+    listed = []
+    monkeypatch.setattr(
+        versioned_table, "list_names", lambda *args: listed.append(args[1]) or list_names(*args)
+    )
+    table.upsert(frame(spark, [(2, "a", 4)], SCHEMA), KEYS)
+    assert table.folder not in listed
+
+    other = VersionedTable(spark, table.folder, SCHEMA, partition="month")
+    other.upsert(frame(spark, [(2, "b", 5)], SCHEMA), KEYS)
+    table.upsert(frame(spark, [(2, "c", 6)], SCHEMA), KEYS)
+    assert_same_rows(other.read().where("month = 2"), [(2, "a", 4), (2, "b", 5), (2, "c", 6)])
+
+
 def test_obsolete_folders_can_go_without_loss(spark, table, tmp_path):
     for n in (10, 11):
         table.upsert(frame(spark, [(2, "a", n)], SCHEMA), KEYS)

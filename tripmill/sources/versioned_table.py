@@ -15,15 +15,35 @@ Nothing is overwritten or deleted, and one writer at a time is assumed.
 import json
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.sources.storage import MARK_SUCCESS, is_finished, list_names, read_line, write_line
+from tripmill.sources.storage import (
+    MARK_SUCCESS,
+    exists,
+    is_finished,
+    list_names,
+    read_line,
+    write_line,
+)
 
 
-@dataclass(frozen=True)
+class _State(NamedTuple):
+    """``holders`` gives for each partition the version that holds its current rows."""
+
+    next_version: str
+    newest: str | None
+    holders: dict[str, str]
+
+
+def _after(version: str) -> str:
+    return f"v{int(version[1:]) + 1:09d}"
+
+
+@dataclass
 class VersionedTable:
     """``schema`` is in DDL form; ``partition`` is a SQL expression with a few integer values."""
 
@@ -31,20 +51,22 @@ class VersionedTable:
     folder: str
     schema: str
     partition: str = "0"
+    _as_last_written: _State | None = field(default=None, init=False, repr=False)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._scan(self._holders())
+        return self._scan(self._state().holders)
 
     def read_around(self, changes: DataFrame) -> DataFrame:
         """The current rows of the partitions into which ``changes`` fall."""
         values = changes.selectExpr(self.partition).distinct().collect()
         touched = {f"part={value}" for (value,) in values}
-        return self._scan({part: held for part, held in self._holders().items() if part in touched})
+        holders = self._state().holders
+        return self._scan({part: held for part, held in holders.items() if part in touched})
 
     def read_inputs(self) -> DataFrame:
         """The ``name`` of every input that a finished update has recorded."""
-        newest = self._newest()
+        newest = self._state().newest
         paths = [f"{self.folder}/{newest}/inputs"] if newest else []
         return self.spark.read.schema("name string").parquet(*paths)
 
@@ -54,13 +76,15 @@ class VersionedTable:
         The names in ``inputs`` are recorded if and only if the rows are. A table records inputs
         with all of its updates or with none.
         """
-        number = 1 + max((int(name[1:]) for name in self._versions()), default=0)
-        version = f"{self.folder}/v{number:09d}"
-        write_line(self.spark, f"{version}/inherited.json", json.dumps(self._holders()))
-        if inputs is not None:
-            self.read_inputs().union(inputs).hint("rebalance").write.parquet(f"{version}/inputs")
+        name, _, inherited = self._state()
+        version = f"{self.folder}/{name}"
+        recorded = None if inputs is None else self.read_inputs().union(inputs)
+        write_line(self.spark, f"{version}/inherited.json", json.dumps(inherited))
+        if recorded is not None:
+            recorded.hint("rebalance").write.parquet(f"{version}/inputs")
         partitioned = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
         partitioned.write.options(**MARK_SUCCESS).partitionBy("part").parquet(f"{version}/rows")
+        self._as_last_written = _State(_after(name), name, self._holders(name))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``changes``, replacing the stored rows with the same keys; nulls match."""
@@ -70,23 +94,25 @@ class VersionedTable:
 
     def obsolete_folders(self) -> list[str]:
         """The older versions that hold no current row, which housekeeping may remove."""
-        newest, needed = self._newest() or "", set(self._holders().values())
-        older = (name for name in self._versions() if name < newest)
-        return [f"{self.folder}/{name}" for name in older if name not in needed]
+        _, newest, holders = self._state()
+        older = (name for name in self._versions() if name < (newest or ""))
+        return [f"{self.folder}/{name}" for name in older if name not in holders.values()]
 
     def _versions(self) -> list[str]:
         names = list_names(self.spark, self.folder)
         return [name for name in names if re.fullmatch(r"v\d{9}", name)]
 
-    def _newest(self) -> str | None:
-        for name in reversed(self._versions()):
-            if is_finished(self.spark, f"{self.folder}/{name}/rows"):
-                return name
-        return None
-
-    def _holders(self) -> dict[str, str]:
-        """For each partition, the version that holds its current rows."""
-        newest = self._newest()
+    def _state(self) -> _State:
+        """As this object last wrote it, unless another update has begun. Only then are versions listed."""
+        known = self._as_last_written
+        if known and not exists(self.spark, f"{self.folder}/{known.next_version}"):
+            return known
+        versions = self._versions()
+        finished = (v for v in reversed(versions) if is_finished(self.spark, f"{self.folder}/{v}/rows"))
+        newest = next(finished, None)
+        return _State(_after(max(versions, default="v0")), newest, self._holders(newest))
+
+    def _holders(self, newest: str | None) -> dict[str, str]:
         if newest is None:
             return {}
         inherited = json.loads(read_line(self.spark, f"{self.folder}/{newest}/inherited.json"))

@@ -19,7 +19,7 @@ from tripmill.functions.calendar import at_hour, date_of, hour_of
 from tripmill.functions.measures import nearest_cent
 from tripmill.jobs.monthly_table import read_monthly_table
 from tripmill.operators.aggregates import count_by
-from tripmill.operators.prepare import with_zones
+from tripmill.operators.lookup import fits_broadcast
 from tripmill.operators.ranking import busiest_zones_first, zone_counts
 from tripmill.operators.trip_sets import TripYear
 from tripmill.schema import PICKUP, PREPARED_SCHEMA
@@ -90,7 +90,7 @@ class LiveAggregate(LiveTable):
     """Running totals. A batch stores totals, not increments, so repeating one does no harm.
 
     ``state_partitions`` is fixed by the first start. It does not limit how many tasks scan the
-    files, so it needs raising only if the lookup is too large to broadcast.
+    files, and is ignored where the trips themselves must be shuffled to meet a large lookup.
     """
 
     schema: str
@@ -102,6 +102,8 @@ class LiveAggregate(LiveTable):
         self.table = VersionedTable(spark, self.table_folder, self.schema, self.partition)
 
     def start(self, trips: TripYear, every: str | None = None) -> StreamingQuery:
+        if not fits_broadcast(trips.zones):
+            return super().start(trips, every)
         # A query copies the session's settings when it starts.
         with _shuffle_partitions(self.spark, self.state_partitions):
             return super().start(trips, every)
@@ -151,7 +153,7 @@ class LiveHourlyRevenue(LiveAggregate):
         day, hour = date_of(PICKUP.time).alias("day"), hour_of(PICKUP.time).alias("hour")
         hour_start = at_hour("day", "hour").alias("hour_start")
         totals = (
-            with_zones(trips.kept(), trips.zones, PICKUP)
+            trips.zoned(PICKUP)
             .groupBy(day, hour, PICKUP.borough)
             .agg(F.count("*").alias("trip_count"), F.sum("total_amount").alias("revenue"))
             .select(hour_start, PICKUP.borough, "trip_count", "revenue")
