@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import rows_of, trip, write_tables, write_trip_file
+from tests.support import ZONES, rows_of, trip, write_tables, write_trip_file
 from tripmill.cli import main
 from tripmill.jobs.monthly_table import read_monthly_table
 from tripmill.sources.report_folders import read_report
@@ -95,6 +95,17 @@ def test_a_mistyped_folder_is_an_error_and_writes_nothing(run, files, output, tm
     assert not (tmp_path / "out").exists()
 
 
-def test_watch(spark, run, files, output):
+def test_curate(run, files, output):
+    assert "|copy|1|" in run("curate", *files, "--output", output).replace(" ", "")
+
+
+def test_travel_times(run, tmp_path, output):
+    tables = write_tables(tmp_path / "tables", trips=[trip()] * 5, zones=ZONES)
+    assert run("travel-times", "--input", tables, "--output", output) == "1 pairs stored\n"
+
+
+def test_watch_counts_a_repeated_lookup_id_as_the_batch_does(spark, run, files, output, tmp_path):
+    write_trip_file(tmp_path / "in", "b.csv", [trip(pu_location_id=3)])
     run("watch", "trips-by-month", *files, "--output", output)
-    assert rows_of(LiveTripsByMonth(spark, output).read()) == [(5, 2)]
+    assert rows_of(LiveTripsByMonth(spark, output).read()) == [(5, 4)]
+    assert "|5|4|" in run("query", "trips_by_month", *files).replace(" ", "")

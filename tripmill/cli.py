@@ -8,15 +8,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.catalog import QUERIES, describe
+from tripmill.jobs.curation import CuratedTrips
 from tripmill.jobs.daily_summary import DailySummary
 from tripmill.jobs.monthly_table import read_monthly_table, reload_month, write_monthly_table
 from tripmill.jobs.quarantine import quarantine
 from tripmill.jobs.report_batch import ANNUAL_REPORTS, BATCH_REPORTS, IfExists, write_reports
-from tripmill.operators.trip_sets import TripYear
+from tripmill.jobs.travel_times import write_travel_times
+from tripmill.operators.trip_sets import TripYear, UncheckedTripYear
 from tripmill.schema import DEFAULT_YEAR
 from tripmill.session import build_session
 from tripmill.sources.csv_audit import audit_trip_folder
-from tripmill.sources.csv_files import read_csv_year, read_zones, trip_file_names
+from tripmill.sources.csv_files import read_csv_year, read_zones, trip_files
 from tripmill.sources.report_folders import write_report
 from tripmill.sources.tables import read_year
 from tripmill.sources.views import register_views
@@ -41,7 +43,7 @@ LIVE_TABLES = {
 def _trips(spark: SparkSession, args: Arguments) -> TripYear:
     if not args.lookup:
         return read_year(spark, args.input, args.year)
-    if not trip_file_names(spark, args.input):
+    if not trip_files(spark, args.input):
         raise FileNotFoundError(f"There are no trip files in {args.input}.")
     return read_csv_year(spark, args.input, args.lookup, args.year)
 
@@ -75,11 +77,8 @@ def _sql(args: Arguments) -> None:
 def _reports(args: Arguments) -> None:
     """Write the annual reports, one CSV folder each."""
     spark = build_session()
-    if args.stored:
-        prepared = read_monthly_table(spark, args.input)
-    else:
-        prepared = _trips(spark, args).prepared()
-    for name, action in write_reports(prepared, args.output, args.only, args.if_exists).items():
+    trips = read_monthly_table(spark, args.input) if args.stored else _trips(spark, args)
+    for name, action in write_reports(trips, args.output, args.only, args.if_exists).items():
         print(f"{name}: {action}")
 
 
@@ -87,7 +86,7 @@ def _store(args: Arguments) -> None:
     """Store the prepared trips as a table by month, or load one month again."""
     trips = _trips(build_session(), args)
     if args.month:
-        reload_month(trips, args.output, args.month)
+        reload_month(trips, args.output, args.month, args.allow_empty)
     else:
         write_monthly_table(trips, args.output)
 
@@ -97,6 +96,19 @@ def _quarantine(args: Arguments) -> None:
     quarantine(_trips(build_session(), args), args.output).groupBy("reason").count().show()
 
 
+def _curate(args: Arguments) -> None:
+    """Publish the trusted trips, and quarantine copies, voids and implausible records."""
+    spark = build_session()
+    curated = CuratedTrips(spark, args.output)
+    curated.publish(_trips(spark, args))
+    curated.totals().groupBy("outcome").sum("record_count").toDF("outcome", "records").show()
+
+
+def _travel_times(args: Arguments) -> None:
+    """Store the typical travel time between every two connected zones."""
+    print(f"{write_travel_times(_trips(build_session(), args), args.output).count()} pairs stored")
+
+
 def _audit(args: Arguments) -> None:
     """Account for every line of the trip CSV files."""
     _deliver(audit_trip_folder(build_session(), args.input, args.year).orderBy("file_name"), args)
@@ -112,7 +124,7 @@ def _watch(args: Arguments) -> None:
     """Keep a table current as trip CSV files land."""
     spark = build_session()
     records = watch_csv_folder(spark, args.input, args.files_per_batch)
-    trips = TripYear(records, read_zones(spark, args.lookup), args.year)
+    trips = UncheckedTripYear(records, read_zones(spark, args.lookup), args.year)
     LIVE_TABLES[args.table](spark, args.output).start(trips, args.every).awaitTermination()
 
 
@@ -168,8 +180,11 @@ def _parser() -> argparse.ArgumentParser:
 
     store = command("store", _store, "csv_or_parquet", "folder")
     store.add_argument("--month", type=int, choices=range(1, 13), help="replace only this month")
+    store.add_argument("--allow-empty", action="store_true", help="even if it has no trips now")
 
     command("quarantine", _quarantine, "csv_or_parquet", "folder")
+    command("curate", _curate, "csv_or_parquet", "folder")
+    command("travel-times", _travel_times, "csv_or_parquet", "folder")
     command("audit", _audit, "csv", "result")
     command("merge", _merge, "csv", "folder")
 
