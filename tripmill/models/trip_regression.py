@@ -12,6 +12,7 @@ and tried on those, which decides the share of them that is applied. At worst th
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,10 @@ from tripmill.workspace import materialize
 
 LAST_TRAINING_MONTH = 10
 VALIDATION_MONTHS = 2
-CORRECTION_SHARES = (1.0, 0.75, 0.5, 0.25, 0.0)
+CORRECTION_SHARES = (1.0, 0.75, 0.5, 0.25)
+
+# In every validation month the corrections must cut the line's error by at least this fraction.
+MIN_GAIN = 0.01
 
 # A group's line is fitted as if it also had this many trips that need no correction, at distances
 # with this variance.
@@ -104,7 +108,7 @@ class TripModel:
 
 
 def validated_share(training: DataFrame, target: str, year: int) -> float:
-    """The share of the corrections whose worst validation month compares best with the line alone.
+    """The share of the corrections that does best in its worst validation month; 0 if none gains.
 
     Without trips both before and in those months nothing speaks against the corrections.
     """
@@ -115,15 +119,15 @@ def validated_share(training: DataFrame, target: str, year: int) -> float:
     line = model.intercept + model.slope * F.col("trip_distance")
     errors = (
         F.avg(F.abs(line + share * (F.col("_corrected") - line) - F.col(target)))
-        for share in CORRECTION_SHARES
+        for share in (0.0, *CORRECTION_SHARES)
     )
     tried = model.predict(training.where(~is_early), "_corrected")
     months = tried.groupBy(month_of(PICKUP.time)).agg(*errors).collect()
-    by_share = [dict(zip(CORRECTION_SHARES, month[1:])) for month in months]
-    return min(
-        CORRECTION_SHARES,
-        key=lambda share: max((error[share] - error[0.0] for error in by_share), default=0),
-    )
+    if not months:
+        return 1.0
+    by_month = np.array([month[1:] for month in months])
+    worst_excess = (by_month[:, 1:] - (1 - MIN_GAIN) * by_month[:, :1]).max(axis=0)
+    return CORRECTION_SHARES[worst_excess.argmin()] if worst_excess.min() < 0 else 0.0
 
 
 def _score_last_months(trips: TripYear, target: str, believable: Column, output: str) -> DataFrame:
