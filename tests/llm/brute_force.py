@@ -10,7 +10,11 @@ from tests.llm.support import ascii_lower, words_of
 
 # Per kind of secret: its pattern, the group that is measured, and that group's least length.
 SECRET_PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        2,
+        6,
+    ),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
@@ -28,11 +32,12 @@ def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
 
 def peak_entropy(text: str, window: int) -> float:
     windows = (Counter(text[start : start + window]) for start in range(len(text) - window + 1))
-    return max(sum(n / window * math.log2(window / n) for n in counts.values()) for counts in windows)
+    return max(sum(n * math.log2(window / n) for n in seen.values()) for seen in windows) / window
 
 
 def hit_words(text: str | None, item: str | None, window: int) -> set[int]:
-    words, item_words = (re.findall(r"[0-9a-z\x80-\U0010ffff]+", ascii_lower(t)) for t in (text, item))
+    word = re.compile(r"[0-9a-z\x80-\U0010ffff]+")
+    words, item_words = word.findall(ascii_lower(text)), word.findall(ascii_lower(item))
     width = min(window, len(item_words))
     runs = [item_words[start : start + width] for start in range(len(item_words) - width + 1)]
     starts = (start for start in range(len(words)) if words[start : start + width] in runs)

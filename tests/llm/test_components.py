@@ -11,7 +11,8 @@ from tripmill.llm.components import connected_components
 def test_chains_hubs_and_loops_get_their_least_id(spark, links_per_task):
     rng = random.Random(4)
     chain = rng.sample(range(-30, 30), 60)
-    links = [*zip(chain, chain[1:]), *((200, spoke) for spoke in range(100, 160)), (7, 7), (300, 300)]
+    links = [*zip(chain, chain[1:]), (7, 7), (300, 300)]
+    links += [(200, spoke) for spoke in range(100, 160)]
     links += [(rng.randrange(400, 460), rng.randrange(400, 460)) for _ in range(30)]
     table = frame(spark, [*links, *links[:5], (None, 1)], "a long, b long")
     expected = brute_force.components({node for link in links for node in link}, links)

@@ -13,7 +13,8 @@ def test_storing_leaves_the_settings_of_the_session_as_they_were(spark):
 
 def test_ids_too_many_to_broadcast_select_the_same_rows(spark, monkeypatch):
     monkeypatch.setattr(corpus, "fits_broadcast", lambda rows: False)
-    rows = frame(spark, [("a", 1), ("b", 2), ("c", 2), ("d", None)], "listed_id string, doc_id long")
+    named = [("a", 1), ("b", 2), ("c", 2), ("d", None)]
+    rows = frame(spark, named, "listed_id string, doc_id long")
     ids = frame(spark, [(2,), (2,), (None,), (9,)], "id long")
     assert_same_rows(corpus.only_ids(rows, ids), [("b", 2), ("c", 2)])
     assert_same_rows(corpus.without_ids(rows, ids), [("a", 1), ("d", None)])

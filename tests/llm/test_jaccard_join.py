@@ -21,7 +21,8 @@ def families():
     for family, words in enumerate((20, 45, 63, 130, 260)):
         base = prose(family, words)
         texts += [with_edits(base, rng.randrange(2 + words // 25), seed) for seed in range(14)]
-        texts += [" ".join(base.split()[: words - cut]) for cut in range(0, words // 3, 1 + words // 20)]
+        cuts = range(0, words // 3, 1 + words // 20)
+        texts += [" ".join(base.split()[: words - cut]) for cut in cuts]
     drifting = prose(9, 400).split()
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 150, 4)]
     texts += [" ".join(rng.choices("abcdef", k=rng.randint(1, 7))) for _ in range(60)]
@@ -44,7 +45,8 @@ def comparisons(spark):
 
         classes = brute_force.components(sets, brute_force.jaccard_links(sets, 1))
         assert_same_rows(join.classes().drop("n_shingles"), classes.items())
-        assert_same_rows(join.links(), [link for link in links if {*link[:2]} <= {*classes.values()}])
+        between_classes = [link for link in links if {*link[:2]} <= {*classes.values()}]
+        assert_same_rows(join.links(), between_classes)
 
     return side_by_side(compare, SETTINGS)
 
@@ -62,12 +64,14 @@ def test_bit_counts_are_a_close_lower_bound_at_any_two_widths(spark):
         left, right = codes[:size], codes[size // 10 :]
         rows.append((parity_bitmap(left), parity_bitmap(right), len(np.setxor1d(left, right))))
     pairs = frame(spark, rows, "a array<long>, b array<long>, differing long")
-    for bound, differing in rows_of(pairs.select(differing_bits(F.col("a"), F.col("b")), "differing")):
+    bounds = pairs.select(differing_bits(F.col("a"), F.col("b")), "differing")
+    for bound, differing in rows_of(bounds):
         assert 0.7 * differing <= bound <= differing
 
 
 def test_one_document_of_a_large_group_stays_among_odd_rows(spark):
     base, long = prose(1, 150), prose(2, 60_000)
     stay = [(1, base), (2, long), (3, None), (4, ""), (None, base), (5, prose(3)), (5, prose(3))]
-    copies = [(6, with_edits(long, 100, 0)), *((i, with_edits(base, 1, i)) for i in range(10, 3000))]
+    copies = [(doc_id, with_edits(base, 1, doc_id)) for doc_id in range(10, 3000)]
+    copies.append((6, with_edits(long, 100, 0)))
     assert_same_rows(drop_near_duplicates(documents(spark, stay + copies)), documents(spark, stay))

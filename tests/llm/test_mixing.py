@@ -18,12 +18,14 @@ TOKENS = {
 
 
 def leaves(spark, tokens):
-    return frame(spark, [(list(path), n) for path, n in tokens.items()], "path array<string>, tokens long")
+    rows = [(list(path), count) for path, count in tokens.items()]
+    return frame(spark, rows, "path array<string>, tokens long")
 
 
 def budgets(spark, recipe, tokens=TOKENS):
     depth = len(next(iter(tokens)))
-    planned = {tuple(path): n for path, n in rows_of(plan_budgets(leaves(spark, tokens), depth, recipe))}
+    plan = plan_budgets(leaves(spark, tokens), depth, recipe)
+    planned = {tuple(path): budget for path, budget in rows_of(plan)}
     return [planned.get(path) for path in tokens]
 
 
@@ -63,7 +65,8 @@ def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(spark):
         return rows_of(mix_sources(rows, [F.col("source")], F.col("size"), recipe))
 
     assert_same_rows(mixed(docs.repartition(7), recipe), expected)
-    assert {read[0] for read in mixed(docs, replace(recipe, seed=2))} != {read[0] for read in expected}
+    redrawn = mixed(docs, replace(recipe, seed=2))
+    assert {read[0] for read in redrawn} != {read[0] for read in expected}
 
 
 def test_odd_rows_and_columns_pass_through(spark):

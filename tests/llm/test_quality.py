@@ -75,7 +75,8 @@ def test_the_strength_of_a_beta_prior_is_recovered(spark, strength):
 def test_only_junk_is_dropped_among_odd_rows(spark):
     good = [(doc_id, prose(doc_id, 20 + doc_id * 9)) for doc_id in range(30)]
     bad = [(doc_id, junk(doc_id, doc_id * 9 - 250)) for doc_id in range(30, 60)]
-    known = [(doc_id, int(doc_id < 30)) for doc_id in range(60)] + [(1, 1), (2, None), (None, 0), (99, 0)]
+    known = [(doc_id, int(doc_id < 30)) for doc_id in range(60)]
+    known += [(1, 1), (2, None), (None, 0), (99, 0)]
     stay = [*good, good[0], (70, None), (71, ""), (None, junk(1))]
     docs = documents(spark, [*stay, *bad, (72, f"{prose(1)} {junk(1, 50_000)}")])
     classifier = train_text_classifier(docs, labels(spark, known))

@@ -15,12 +15,13 @@ RANDOM_KEY = "q7Zx2Lk9Vb4Tn8Rw1Ym5Hc3Js6Df0Gp"
 
 def spans_of(spark, texts, **options):
     scanned = scan_secrets(documents(spark, enumerate(texts)), **options).orderBy("doc_id")
-    return [[(span.kind, span.start, span.end) for span in row.secrets] for row in scanned.collect()]
+    return [[(s.kind, s.start, s.end) for s in row.secrets] for row in scanned.collect()]
 
 
 def test_patterns_match_like_plain_regular_expressions(spark):
     rng = random.Random(1)
-    pieces = ["token", "PassWd", "apikey", "=", ": ", '"', " ", "AKIA", "Z9" * 5, "0af3" * 3, "😀", "K"]
+    pieces = ["token", "to\N{KELVIN SIGN}en", "PassWd", "apikey", "=", ": ", '"', " ", "😀"]
+    pieces += ["AKIA", "Z9" * 5, "0af3" * 3]
     texts = ["".join(rng.choices(pieces, k=40)) for _ in range(300)]
     assert spans_of(spark, texts, classes=()) == [*map(brute_force.pattern_secrets, texts)]
 

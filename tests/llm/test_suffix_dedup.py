@@ -33,7 +33,8 @@ def comparisons(spark):
     rng = random.Random(3)
     texts = ["".join(rng.choices("abé\0", [9, 9, 1, 1], k=rng.randrange(150))) for _ in range(60)]
     texts += [f"{prose(seed, 4)}{prose(0, 6)}{prose(-seed, 4)}" for seed in range(1, 40)]
-    texts += [None, "z" * 500, "xyz" * 100, "q" * 12, "r" * 13, "s" * 21, texts[5], prose(50, 12_000)]
+    texts += ["z" * 500, "xyz" * 100, "q" * 12, "r" * 13, "s" * 21]
+    texts += [None, texts[5], prose(50, 12_000)]
     texts = dict(enumerate(texts))
 
     def compare(setting):

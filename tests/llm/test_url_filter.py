@@ -34,8 +34,10 @@ def test_the_index_gives_the_verdict_of_trying_every_rule(spark):
     addresses = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(400)]
     expected = []
     for address in addresses:
-        fitting = [(rank, len(text), action, text) for text, action, rank in rules if fits(text, address)]
-        expected.append((f"http://{address}#ad.x/", *max(fitting, default=(0, 0, "none", None))[2:]))
+        fitting = (rule for rule in rules if fits(rule[0], address))
+        ranked = [(priority, len(text), action, text) for text, action, priority in fitting]
+        *_, action, text = max(ranked, default=("none", None))
+        expected.append((f"http://{address}#ad.x/", action, text))
     pages = frame(spark, [row[:1] for row in expected], "url string")
     judged = judge_urls(pages, rule_table(spark, rules), default="none")
     assert_same_rows(judged.select("url", "verdict", "pattern"), expected)

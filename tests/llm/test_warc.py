@@ -53,7 +53,7 @@ def test_chunked_framing_keeps_any_payload(pieces, chunk_bytes):
     assert http_payload(HTTP_HEAD + encode_chunked(payload, chunk_bytes)) == payload
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nhello\r\n", b"9\r\nhello\r\n0\r\n", b"-1\r\n", b"x\r\n"])
+@pytest.mark.parametrize("body", [b"", b"2\r\nhi\r\n", b"9\r\nhi\r\n0\r\n", b"-1\r\n", b"x\r\n"])
 def test_broken_chunks_are_recognised(body):
     assert decode_chunked(body) is None
 
@@ -124,5 +124,6 @@ def test_pages_survive_writing_and_reading(spark, tmp_path):
         while rest:
             member = zlib.decompressobj(wbits=31)
             record = member.decompress(rest)
-            assert member.eof and record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
+            assert member.eof
+            assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
             rest = member.unused_data

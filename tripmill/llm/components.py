@@ -60,7 +60,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     ``links`` has two columns of ids; direction, repeats, loops and links with a null do not matter.
     Each pass first contracts bounded shares of the links inside tasks, which settles most small
     components at once. What is left is reshaped by the large-star and small-star steps of Kiveris
-    et al. (2014), which shorten every path. Hubs meet only partial aggregation and splittable joins.
+    et al. (2014), which shorten every path. Hubs meet only partial aggregation and splittable
+    joins.
     """
     links = store(links.toDF("node", "root").dropna(), "links")
     while True:

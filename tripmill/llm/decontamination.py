@@ -91,7 +91,9 @@ def _item_blocks(items: DataFrame, limit: int) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(block, ITEM_SCHEMA)
 
 
-def _extend(doc: Words, item: Words, at_doc: np.ndarray, at_item: np.ndarray, run: int) -> np.ndarray:
+def _extend(
+    doc: Words, item: Words, at_doc: np.ndarray, at_item: np.ndarray, run: int
+) -> np.ndarray:
     """Rows of item, start and end for the hits that lie in a shared run.
 
     A hit is followed for one run each way, because any run beyond that has a hit of its own.
@@ -150,10 +152,13 @@ def _scan(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         item, start, end = _shared_spans(words, index).T
         text_start = words.offsets[words.text_of(start)]
         spans = pa.StructArray.from_arrays(
-            [start - text_start, end - text_start, index.ids.take(item)], ["start", "end", "item_id"]
+            [start - text_start, end - text_start, index.ids.take(item)],
+            ["start", "end", "item_id"],
         )
         by_text = pa.ListArray.from_arrays(np.searchsorted(start, words.offsets), spans)
-        yield pa.record_batch({"doc_id": block["doc_id"], "n_words": words.counts, "spans": by_text})
+        yield pa.record_batch(
+            {"doc_id": block["doc_id"], "n_words": words.counts, "spans": by_text}
+        )
 
 
 def _covered_words(sorted_spans: Column) -> Column:
@@ -178,13 +183,13 @@ def find_benchmark_passages(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of digits, letters and non-ASCII
     characters, with A to Z lower-cased, and compare by 64-bit hashes. A passage is shared if it is
-    ``window`` consecutive words of an item, or all the words of a shorter item. A span has ``start``
-    and ``end`` in words from 0, the end exclusive, and the ``item_id`` as text.
+    ``window`` consecutive words of an item, or all the words of a shorter item. A span has
+    ``start`` and ``end`` in words from 0, the end exclusive, and the ``item_id`` as text.
 
     Texts of any length are searched whole. Null and empty texts have no words and match nothing, on
     either side. Items that share an id are all searched, and a null ``item_id`` reads as empty.
-    Documents without an id are left out, and of those that share one the greatest text counts. Other
-    columns are ignored. An empty benchmark hits nothing, and no documents give no rows.
+    Documents without an id are left out, and of those that share one the greatest text counts.
+    Other columns are ignored. An empty benchmark hits nothing, and no documents give no rows.
     """
     if window < 1:
         raise ValueError("window must be at least one word.")

@@ -64,7 +64,10 @@ def heavy_winners(digests: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataF
 
 
 def find_exact_copies(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", heavy_share: float = HEAVY_SHARE
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    heavy_share: float = HEAVY_SHARE,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the text's ``digest``.
 
@@ -88,7 +91,10 @@ def find_exact_copies(
 
 
 def drop_exact_copies(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", heavy_share: float = HEAVY_SHARE
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    heavy_share: float = HEAVY_SHARE,
 ) -> DataFrame:
     """Keep exactly one row of each text, with all its columns whatever their names.
 
@@ -99,7 +105,7 @@ def drop_exact_copies(
     best_first = Window.partitionBy(digest).orderBy(F.desc(id_col))
     return (
         docs.withColumn(digest, text_digest(F.col(text_col)))
-        .join(F.broadcast(winners.select("digest", "keep_id").toDF(digest, keep_id)), digest, "left")
+        .join(F.broadcast(winners["digest", "keep_id"].toDF(digest, keep_id)), digest, "left")
         .where(F.col(keep_id).isNull() | (F.col(keep_id) == F.col(id_col)))
         .withColumn(place, F.row_number().over(best_first))
         .where(F.col(place) == 1)

@@ -14,7 +14,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once; inside a lambda it would be once per element."""
+    """``body(value)`` with ``value`` computed once, and not again for each element of a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -23,7 +23,7 @@ def running_totals(numbers: Column) -> Column:
 
     def add_earlier(totals: Column, power: Column) -> Column:
         distance = F.pow(F.lit(2), power).cast("int")
-        return F.transform(totals, lambda total, at: total + F.zeroifnull(F.get(totals, at - distance)))
+        return F.transform(totals, lambda own, at: own + F.zeroifnull(F.get(totals, at - distance)))
 
     def scan(values: Column) -> Column:
         passes = F.floor(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")

@@ -28,7 +28,8 @@ def _in_lockstep(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Lockstep
         step, rank = expand(running)
         bounds = offsets_of(running).tolist()
         sequence = chosen[rank]
-        yield _Lockstep(sequence, symbols[offsets[sequence] + step], [*map(slice, bounds, bounds[1:])])
+        steps = list(map(slice, bounds, bounds[1:]))
+        yield _Lockstep(sequence, symbols[offsets[sequence] + step], steps)
 
 
 class HiddenMarkovModel(NamedTuple):
@@ -70,7 +71,7 @@ class HiddenMarkovModel(NamedTuple):
     def add_expected_counts(
         self, symbols: np.ndarray, offsets: np.ndarray, counts: "HiddenMarkovModel"
     ) -> None:
-        """Add how often the sequences are expected to start in, move between and emit from states."""
+        """Add how often the sequences are expected to start in, leave and emit from each state."""
         backwards = np.ascontiguousarray(self.transition.T)
         for group in _in_lockstep(symbols, offsets):
             evidence = self.emission.take(group.symbols, axis=0)
@@ -88,4 +89,5 @@ class HiddenMarkovModel(NamedTuple):
             counts.initial[:] += alpha[group.steps[0]].sum(axis=0)
             counts.transition[:] += self.transition * (alpha_before.T @ evidence)
             for state, posterior in enumerate(alpha.T):
-                counts.emission[:, state] += np.bincount(group.symbols, posterior, len(self.emission))
+                emitted = np.bincount(group.symbols, posterior, len(self.emission))
+                counts.emission[:, state] += emitted

@@ -48,7 +48,7 @@ def _fold(bitmap: Column, words: Column) -> Column:
 
 
 def differing_bits(left: Column, right: Column) -> Column:
-    """A lower bound on the shingles that only one of two sets has: shared ones flip both bitmaps."""
+    """A lower bound on the shingles that only one of two sets has; shared ones cancel out."""
     words = F.least(F.size(left), F.size(right))
     differences = F.zip_with(_fold(left, words), _fold(right, words), lambda a, b: a.bitwiseXOR(b))
     return F.aggregate(differences, F.lit(0), lambda total, word: total + F.bit_count(word))
@@ -86,7 +86,7 @@ class JaccardJoin:
         return self._label(self._copies).withColumnRenamed("component_id", "class_id")
 
     def links(self) -> DataFrame:
-        """Every link between two classes: ``left_id`` < ``right_id``, ``overlap``, ``union_size``."""
+        """All links between classes: ``left_id`` < ``right_id``, ``overlap``, ``union_size``."""
         members = self._members.withColumns({"component_id": F.col("doc_id"), "open": F.lit(True)})
         return self._verify(self._tile_candidates(members))
 
@@ -124,7 +124,8 @@ class JaccardJoin:
         """A link from each document to a smaller one with the same set, which stands in for it."""
         sets = self._signatures.where("size > 0").select("doc_id", "digest")
         least = sets.groupBy("digest").agg(F.min("doc_id").alias("component_id"))
-        return store(sets.join(least, "digest").where("doc_id > component_id").drop("digest"), "copies")
+        copies = sets.join(least, "digest").where("doc_id > component_id")
+        return store(copies.drop("digest"), "copies")
 
     def _bands(self, size: Column) -> Column:
         """The size bands from that of the smallest possible partner up to the set's own."""
@@ -133,13 +134,14 @@ class JaccardJoin:
         return F.sequence(*(F.floor(F.log(end) / math.log(ratio)) for end in (smallest, size)))
 
     def _fill_buckets(self) -> DataFrame:
-        """The members of all buckets with two or more. ``rest`` counts shingles from the bucket's on.
+        """The members of all buckets with two or more; ``rest`` counts shingles from theirs on.
 
         Near copies meet under many shingles. Of buckets with the same members only that of the
         rarest is kept. Its hub is the member with the fewest rarer shingles, so the most typical.
         """
         distinct = self._signatures.join(broadcast_if_small(self._copies), "doc_id", "left_anti")
-        entries = distinct.select("doc_id", "size", F.posexplode("prefix").alias("place", "shingle"))
+        prefix = F.posexplode("prefix").alias("place", "shingle")
+        entries = distinct.select("doc_id", "size", prefix)
         repeated = entries.groupBy("shingle").count().where("count > 1")
         shared = store(entries.join(repeated, "shingle", "left_semi"), "shared-shingles")
         banded = shared.withColumn("band", F.explode(self._bands(F.col("size"))))
@@ -203,8 +205,8 @@ class JaccardJoin:
 
         tile = ["shingle", "band", "row", "column"]
         traits = ["size", "rest", "bitmap", "component_id", "open"]
-        left = placed.where("open").withColumn("row", own("rows")).withColumn("column", every("columns"))
-        right = placed.withColumn("row", every("rows")).withColumn("column", own("columns"))
+        left = placed.where("open").withColumns({"row": own("rows"), "column": every("columns")})
+        right = placed.withColumns({"row": every("rows"), "column": own("columns")})
         pairs = _as_side(left.select(*tile, "doc_id", *traits), "left", *traits).join(
             _as_side(right.select(*tile, "doc_id", *traits), "right", *traits).hint("merge"), tile
         )
@@ -234,6 +236,6 @@ def drop_near_duplicates(
     width: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """Keep the document with the least id of each linked group; the rows that stay are unchanged."""
+    """Keep the document with the least id of each linked group; rows that stay are unchanged."""
     components = JaccardJoin(docs, id_col, text_col, width, threshold).components()
     return without_ids(docs, components.where("doc_id != component_id").select("doc_id"), id_col)

@@ -44,7 +44,7 @@ CountAdder = Callable[[np.ndarray, np.ndarray, HiddenMarkovModel], None]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``word_counts`` has every training token. ``symbol_counts`` are smoothed, the shared one last."""
+    """``word_counts`` has every token. ``symbol_counts`` are smoothed, the shared symbol last."""
 
     word_counts: DataFrame
     train_tokens: int
@@ -107,7 +107,8 @@ def _reestimate(
         vector = np.zeros(length)
         for batch in batches:
             data, offsets = text_bytes(batch["symbols"])
-            add_counts(data.view(np.uint16), offsets // 2, HiddenMarkovModel.from_vector(vector, states))
+            counts = HiddenMarkovModel.from_vector(vector, states)
+            add_counts(data.view(np.uint16), offsets // 2, counts)
         return vector
 
     counts = HiddenMarkovModel.from_vector(sum_over_partitions(sequences, count, length), states)
@@ -128,7 +129,7 @@ def train_language_model(
     iterations: int = ITERATIONS,
     symbol_words: int = MOST_SYMBOL_WORDS,
 ) -> LanguageModel:
-    """Count all tokens, then fit the states. Words with equal counts become symbols in text order."""
+    """Count all tokens, then fit the states. Equally frequent words rank in text order."""
     if states < 1 or not 0 <= symbol_words <= MOST_SYMBOL_WORDS:
         raise ValueError(f"states must be at least 1, and symbol_words 0 to {MOST_SYMBOL_WORDS}.")
     texts = texts_by_id(docs, id_col, text_col).select("text")
@@ -137,7 +138,7 @@ def train_language_model(
     tokens, words = word_counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
     short = word_counts.where(F.octet_length("word") <= LONGEST_SYMBOL_BYTES)
-    frequent = store(short.orderBy(F.desc("count"), "word").limit(symbol_words), "symbols").toArrow()
+    frequent = short.orderBy(F.desc("count"), "word").limit(symbol_words).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
     vocabulary = frequent["word"].combine_chunks().cast(pa.string())
     own = frequent["count"].to_numpy()
@@ -160,7 +161,8 @@ def _score_symbols(
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, TOKEN_BLOCK_BYTES):
         tokens = _tokens(block["text"])
-        symbols, offsets = _symbols(tokens, symbol_words), tokens.offsets.to_numpy().astype(np.int64)
+        symbols = _symbols(tokens, symbol_words)
+        offsets = tokens.offsets.to_numpy().astype(np.int64)
         rare = np.flatnonzero(symbols == len(symbol_words))
         rare_words = pa.ListArray.from_arrays(rare.searchsorted(offsets), tokens.values.take(rare))
         yield pa.record_batch(
@@ -181,8 +183,8 @@ def score_texts(
 
     ``score`` is the model's exact log10 probability of the text. ``base_score`` is that of the
     unigram model in which every count, and that of one unknown word, is raised by ``SMOOTHING``.
-    ``n_known`` counts the tokens seen in training. Only words without a symbol are joined with their
-    counts, so the frequent words make no hot keys. An empty table gives no rows.
+    ``n_known`` counts the tokens seen in training. Only words without a symbol are joined with
+    their counts, so the frequent words make no hot keys. An empty table gives no rows.
     """
     log10_shares = np.log10(model.symbol_counts / model.symbol_counts.sum())
     score = partial(_score_symbols, model.symbol_words, log10_shares, model.chain)
@@ -192,7 +194,8 @@ def score_texts(
         scored.select("doc_id", F.explode("rare_words").alias("word"))
         .join(model.word_counts.hint("merge"), "word", "left")
         .groupBy("doc_id")
-        .agg(F.sum(F.log10(share)).alias("rare_score"), F.count_if(F.isnull("count")).alias("unknown"))
+        .agg(F.sum(F.log10(share)), F.count_if(F.isnull("count")))
+        .toDF("doc_id", "rare_score", "unknown")
     )
     return scored.join(rare, "doc_id", "left").select(
         "doc_id",

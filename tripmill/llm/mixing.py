@@ -1,9 +1,9 @@
 """Mix sources to target weights by handing a token budget down a tree.
 
 The levels of the tree are columns, typically domain, language and source. A node divides its budget
-among its children by weight. A child can supply its tokens only so many times. What it lacks goes to
-its siblings, and moves up to its parent's siblings only when all of them are exhausted. Each leaf
-then reads its documents epoch after epoch, each in a seeded order, until its budget is spent.
+among its children by weight. A child can supply its tokens only so many times. What it lacks goes
+to its siblings, and moves up to its parent's siblings only when all of them are exhausted. Each
+leaf then reads its documents epoch after epoch, each in a seeded order, until its budget is spent.
 """
 
 from collections.abc import Mapping, Sequence
@@ -40,7 +40,7 @@ class Recipe:
     def weight_of(self, path: Column) -> Column:
         paths = F.array(*(_path([*map(F.lit, names)]) for names in self.weights))
         weights = F.array(*(F.lit(float(weight)) for weight in self.weights.values()))
-        listed = F.map_from_arrays(paths.cast("array<array<string>>"), weights.cast("array<double>"))
+        listed = F.map_from_arrays(paths.cast("array<array<string>>"), weights)
         return F.coalesce(F.try_element_at(listed, path), F.lit(float(self.default_weight)))
 
     def order_of(self, doc_id: Column, epoch: Column) -> Column:
@@ -77,7 +77,7 @@ def _divide(children: DataFrame) -> DataFrame:
 
 
 def plan_budgets(leaves: DataFrame, depth: int, recipe: Recipe) -> DataFrame:
-    """The ``budget`` of each leaf that can get one, given the ``path`` and ``tokens`` of all leaves.
+    """The ``budget`` of each leaf that can get one, given every leaf's ``path`` and ``tokens``.
 
     Capacities are summed upwards first, so a parent is never given more than its children can take.
     A budget above the whole tree's capacity exhausts every leaf and is otherwise left unspent.
@@ -99,7 +99,7 @@ def plan_budgets(leaves: DataFrame, depth: int, recipe: Recipe) -> DataFrame:
 
 
 def _crossing(groups: DataFrame, order: str) -> DataFrame:
-    """Per leaf, the group in which the running total reaches ``wanted``, and what it must supply."""
+    """Per leaf, the group where the running total reaches ``wanted``, and what it must supply."""
     before = F.sum("tokens").over(Window.partitionBy("path").orderBy(order)) - F.col("tokens")
     remaining = groups.withColumn("wanted", F.col("wanted") - before)
     return remaining.where("wanted > 0 AND wanted <= tokens").drop("tokens")
@@ -132,19 +132,19 @@ def mix_sources(
     """Each selected row once per ``epoch`` in which it is read, with its ``order`` in that epoch.
 
     A leaf takes the shortest prefix of its epochs that meets its budget. Documents of any length
-    stay whole, so it overshoots by less than its last one. Rows that share an id, null included, tie
-    in the order and are taken or left together. A null level is a node like any other. Rows with
-    null or no tokens are never selected, and an empty table stays empty. Other columns pass through,
-    except that the two added ones replace their namesakes. Texts are not shuffled unless the leaves
-    are too many to broadcast.
+    stay whole, so it overshoots by less than its last one. Rows that share an id, null included,
+    tie in the order and are taken or left together. A null level is a node like any other. Rows
+    with null or no tokens are never selected, and an empty table stays empty. Other columns pass
+    through, except that the two added ones replace their namesakes. Texts are not shuffled unless
+    the leaves are too many to broadcast.
     """
     if not levels:
         raise ValueError("The tree needs at least one level.")
     path, doc_id = _path(levels), F.col(id_col)
-    sizes = docs.select(path.alias("path"), doc_id.alias("doc_id"), tokens.cast("long").alias("tokens"))
+    sizes = docs.select(path, doc_id, tokens.cast("long")).toDF("path", "doc_id", "tokens")
     sizes = store(sizes, "sizes").where("tokens > 0")
-    leaves = sizes.groupBy("path").agg(F.count("*").alias("documents"), F.sum("tokens").alias("tokens"))
-    leaves = store(leaves, "leaves")
+    leaves = sizes.groupBy("path").agg(F.count("*"), F.sum("tokens"))
+    leaves = store(leaves.toDF("path", "documents", "tokens"), "leaves")
     plan = leaves.join(plan_budgets(leaves, len(levels), recipe), "path").withColumns(
         {"epochs": F.expr("budget DIV tokens"), "wanted": F.col("budget") % F.col("tokens")}
     )

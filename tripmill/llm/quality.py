@@ -125,7 +125,8 @@ def judge_quality(
             .drop("documents", "total")
         )
 
-    quality = _chance(F.col("log_odds") + (_log_odds(F.col("site_prior")) - _log_odds(corpus_prior)))
+    site_evidence = _log_odds(F.col("site_prior")) - _log_odds(corpus_prior)
+    quality = _chance(F.col("log_odds") + site_evidence)
     return judged.select(
         "doc_id",
         chance.alias("text_quality"),

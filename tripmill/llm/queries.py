@@ -72,15 +72,16 @@ def site_levels() -> list[Column]:
 def mixing_levels() -> list[Column]:
     """Domain, language and source."""
     source = F.col("source")
-    listed = (F.when(source.isin(*sources), domain) for domain, sources in SOURCES_BY_DOMAIN.items())
+    listed = (F.when(source.isin(*names), domain) for domain, names in SOURCES_BY_DOMAIN.items())
     return [F.coalesce(*listed, F.lit(OTHER_DOMAIN)).alias("domain"), F.col("lang"), source]
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's likely credentials as ``kind:start:end``, with counts of the known patterns."""
+    """Each document's likely credentials as ``kind:start:end``, with counts per known pattern."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(named, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long")
@@ -96,7 +97,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in ten-word passages of which benchmark items."""
-    docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs = read_corpus_table(spark, folder, "documents")
+    benchmark = read_corpus_table(spark, folder, "benchmark")
     items = F.array_sort(F.array_distinct("spans.item_id"))
     return find_benchmark_passages(docs, benchmark).select(
         "doc_id",
@@ -109,9 +111,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without any 200 bytes that occur twice, first copies included."""
+    """What is left of each document without all copies of any 200 bytes that occur twice."""
     docs = read_corpus_table(spark, folder, "documents")
-    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    zero = F.lit(0).cast("long")
+    removed = F.aggregate("removed", zero, lambda total, span: total + span.end - span.start)
     return remove_repeated_passages(docs, keep_first=False).select(
         "doc_id",
         "n_bytes",
@@ -125,11 +128,12 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The reading list of ``TRAINING_RECIPE``: each document once per epoch that includes it."""
     docs = read_corpus_table(spark, folder, "documents")
     sizes = docs.select("doc_id", *mixing_levels(), count_words(F.col("text")).alias("n_tokens"))
-    return mix_sources(store(sizes, "token-counts"), mixing_levels(), F.col("n_tokens"), TRAINING_RECIPE)
+    sizes = store(sizes, "token-counts")
+    return mix_sources(sizes, mixing_levels(), F.col("n_tokens"), TRAINING_RECIPE)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's chance of being good, from its text and its source, and whether to keep it."""
+    """Each document's chance of being good, from its text and source, and whether to keep it."""
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     return judge_quality(docs, train_text_classifier(docs, labels), site_levels())
 
@@ -141,7 +145,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group under links of at least 0.9 Jaccard similarity in three-word shingles."""
+    """Each document's group under links of 0.9 Jaccard similarity in three-word shingles."""
     docs = read_corpus_table(spark, folder, "documents")
     return JaccardJoin(docs, width=3, threshold=0.9).components()
 
@@ -184,7 +188,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's URL is allowed, with the site ``rule`` or other ``pattern`` that decided."""
+    """Whether each page's URL is allowed, with the site ``rule`` or ``pattern`` that decided."""
     rules = [(f"||{site}", action, 1) for site, action in SITE_RULES.items()]
     rules += [(pattern, BLOCK, 0) for pattern in BLOCKED_PATTERNS]
     pages = read_corpus_table(spark, folder, "pages")

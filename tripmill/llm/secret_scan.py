@@ -17,7 +17,7 @@ from tripmill.llm.expressions import let, running_totals
 
 @dataclass(frozen=True)
 class PatternRule:
-    """A match of ``pattern`` is a secret if its ``group`` has at least ``min_length`` characters."""
+    """A match of ``pattern`` is a secret if its ``group`` has ``min_length`` characters or more."""
 
     kind: str
     pattern: str

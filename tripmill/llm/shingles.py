@@ -37,7 +37,7 @@ class Shingles(NamedTuple):
 
 
 def split_shingles(texts: pa.Array, width: int) -> Shingles:
-    """Every run of ``width`` words. Zeros follow each text, so that a shorter one is one shingle."""
+    """Every run of ``width`` words. Zeros follow each text, so a shorter one is one shingle."""
     words = split_words(texts, SPLIT_AT_WHITESPACE)
     padded = np.insert(words.hashes, np.repeat(words.offsets[1:], width - 1), 0)
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
@@ -67,7 +67,7 @@ def count_cells(width: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
 
 
 def commonness(counts: np.ndarray) -> np.ndarray:
-    """Logarithmic grades for the cells of :func:`count_cells`: up to 255 for words, 15 for shingles.
+    """Logarithmic grades for the counted cells: up to 255 for words, and up to 15 for shingles.
 
     Most shingles are rare and share their cell with many others, so a shingle's cell earns a grade
     only by standing out from the typical cell.
@@ -80,7 +80,7 @@ def commonness(counts: np.ndarray) -> np.ndarray:
 
 
 def _rarest_first(shingles: Shingles, width: int, grades: np.ndarray) -> np.ndarray:
-    """Codes that sort shingles by their own grade, then their words' mean grade, then their hash."""
+    """Codes that sort shingles by their own grade, then their words' mean grade, then hash."""
     totals = offsets_of(grades[0][_cells(shingles.words)])
     of_words = (totals[shingles.first_word + width] - totals[shingles.first_word]) // width
     own = grades[1][_cells(shingles.hashes)].astype(np.uint64)
@@ -88,7 +88,7 @@ def _rarest_first(shingles: Shingles, width: int, grades: np.ndarray) -> np.ndar
 
 
 def parity_bitmap(codes: np.ndarray) -> np.ndarray:
-    """A bitmap in which each shingle flips one bit, with a power of two and 2 to 4 bits for each."""
+    """A bitmap in which each shingle flips one bit. It has a power of two, 2 to 4 per shingle."""
     bits = max(64, 2 << len(codes).bit_length())
     flips = np.bincount(codes.view(np.int64) & (bits - 1), minlength=bits)
     return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
@@ -97,7 +97,7 @@ def parity_bitmap(codes: np.ndarray) -> np.ndarray:
 def sign(
     width: int, threshold: Fraction, grades: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each set's size, digest and bitmap, and the rarest shingles of which a partner must hold one."""
+    """Each set's size, digest and bitmap, and the rarest shingles, of which a partner has one."""
     longs = pa.list_(pa.int64())
     for block in text_blocks(batches):
         shingles = split_shingles(block["text"], width)
@@ -128,7 +128,8 @@ def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         overlap, total = np.zeros((2, len(batch)), np.int64)
         for row, pair in enumerate(zip(batch["left_shingles"], batch["right_shingles"])):
             left, right = (np.frombuffer(side.as_buffer(), np.uint64) for side in pair)
-            overlap[row] = np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left)
+            nearest = right.take(right.searchsorted(left), mode="clip")
+            overlap[row] = np.count_nonzero(nearest == left)
             total[row] = len(left) + len(right)
         ids = {name: batch[name] for name in ("left_id", "right_id")}
         yield pa.record_batch({**ids, "overlap": overlap, "union_size": total - overlap})

@@ -5,7 +5,9 @@ WITH texts AS (
     SELECT kind,
            id,
            regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(
+                   coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+               ),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
            ) AS words
     FROM (
@@ -51,7 +53,9 @@ EXACT_COPIES_SQL = """
 WITH hashed AS (
     SELECT doc_id,
            sha256(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               translate(
+                   coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+               )
            ) AS text_sha256
     FROM documents
 )
@@ -68,13 +72,16 @@ NEAR_DUPLICATE_GROUPS_SQL = r"""
 WITH RECURSIVE texts AS (
     SELECT doc_id,
            regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(
+                   coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+               ),
                '[^\x20\x09-\x0D]+'
            ) AS words
     FROM documents
 ),
 placed AS (
-    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
     FROM texts
 ),
 shingles AS MATERIALIZED (

@@ -95,7 +95,9 @@ def cut_segments(
             )
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The order of the suffixes at ``starts``, and what each shares with the one before it.
 
     Both look ``depth`` bytes deep, and every suffix must have that many.

@@ -30,7 +30,8 @@ ANCHOR_SHARES = (0.5, 0.9, 1.0)
 def _shared_anchors(segments: DataFrame) -> DataFrame:
     """The anchors that occur more than once, with the number of suffixes in their bucket."""
     occurrences = F.sum(1 + F.col("periodic").cast("int")).alias("occurrences")
-    buckets = segments.groupBy("anchor").agg(occurrences, F.sum("suffixes").alias("bucket_suffixes"))
+    suffixes = F.sum("suffixes").alias("bucket_suffixes")
+    buckets = segments.groupBy("anchor").agg(occurrences, suffixes)
     return buckets.where("occurrences > 1").drop("occurrences")
 
 

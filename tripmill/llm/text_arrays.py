@@ -35,7 +35,7 @@ SPLIT_AT_PUNCTUATION = _word_rule("".join(c for c in map(chr, range(128)) if not
 
 
 class Words(NamedTuple):
-    """The words of several texts end to end; text ``i`` has ``offsets[i]`` to ``offsets[i + 1]``."""
+    """The words of several texts end to end, and the offset at which each text's words begin."""
 
     hashes: np.ndarray
     offsets: np.ndarray
@@ -60,7 +60,7 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cover all items with slices whose sizes add up to ``limit`` at most, or of one larger item."""
+    """Cover all items with slices whose sizes add up to at most ``limit``, or of a single item."""
     offsets = offsets_of(sizes)
     start = 0
     while start < len(sizes):
@@ -115,7 +115,7 @@ def split_words(texts: pa.Array, rule: bytes) -> Words:
 
 
 def _doubling_steps(width: int) -> Iterator[int]:
-    """The shifts that grow a window from one element to ``width``, at most doubling it each time."""
+    """The shifts that grow a window from one element to ``width``, each at most doubling it."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

@@ -27,7 +27,7 @@ BYTE_CLASSES = {
 WORD_FEATURES = ("repeats_last_word", "repeats_word_before_last", "repeats_any_word")
 FEATURES = (*BYTE_CLASSES, "symbol", *WORD_FEATURES, "log_word_length", "log_words")
 
-# Every text is measured as if some plain words followed, so that a few characters cannot look extreme.
+# Every text is measured as if some plain words followed, so a few characters cannot look extreme.
 PADDING_WORDS = 8
 PADDING = b"word " * PADDING_WORDS
 
@@ -112,7 +112,7 @@ def train_text_classifier(
     ignored, repeated labels are averaged, and rows that share an id are one example. A null text is
     empty. Without examples, every text gets even odds.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = docs.select(id_col, F.coalesce(text_col, F.lit(""))).toDF("doc_id", "text")
     sample = (
         labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("double").alias("label"))
         .dropna()

@@ -82,11 +82,13 @@ def judge_urls(
 
     ``rules`` has ``pattern``, ``action`` and ``priority``. Of the rules that fit, the highest
     priority wins, then the longest pattern, then ``block``, then the last in text order. Repeated
-    rules count once, a null priority is 0, and rules without a pattern or a known action are ignored.
+    rules count once, a null priority is 0, and rules without a pattern or a known action are
+    ignored.
 
-    URLs of any length are matched whole. One that is null or lacks ``://`` is matched as empty text.
-    Every row keeps its own result, so repeated rows stay repeated and an empty table stays empty.
-    Other columns pass through, nulls included, except that the two added ones replace their namesakes.
+    URLs of any length are matched whole. One that is null or lacks ``://`` is matched as empty
+    text. Every row keeps its own result, so repeated rows stay repeated and an empty table stays
+    empty. Other columns pass through, nulls included, except that the two added ones replace their
+    namesakes.
     """
     url = F.col(url_col)
     address = F.concat(url_host(url), url_path(url), url_query(url))
@@ -105,4 +107,5 @@ def judge_urls(
     decided = broadcast_if_small(store(decided.toDF(key, winner), "url-verdicts"))
     judged = pages.withColumn(key, address).join(decided, key, "left")
     verdict = F.coalesce(F.col(winner).action, F.lit(default))
-    return judged.withColumns({"pattern": F.col(winner).pattern, "verdict": verdict}).drop(key, winner)
+    added = {"pattern": F.col(winner).pattern, "verdict": verdict}
+    return judged.withColumns(added).drop(key, winner)

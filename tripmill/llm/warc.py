@@ -63,7 +63,11 @@ def _page_records(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -
     }
     if page["refers_to"] is not None:
         origin = _record_id(page["refers_to"], page["digest"])
-        revisit = {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": origin}
+        revisit = {
+            "WARC-Type": "revisit",
+            "WARC-Profile": REVISIT_PROFILE,
+            "WARC-Refers-To": origin,
+        }
         yield format_record(first | revisit, HTTP_HEAD)
         return
     block = HTTP_HEAD + encode_chunked(page["text"], chunk_bytes)
@@ -96,7 +100,8 @@ def _format_pages(
     date: str, segment_bytes: int, chunk_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        pages = (_page_records(page, date, segment_bytes, chunk_bytes) for page in block.to_pylist())
+        rows = block.to_pylist()
+        pages = (_page_records(page, date, segment_bytes, chunk_bytes) for page in rows)
         yield pa.record_batch({"line": [_as_line(record) for page in pages for record in page]})
 
 
@@ -114,10 +119,10 @@ def write_warc(
 ) -> None:
     """Write one record per page into a new folder, whose part files are gzip WARC archives.
 
-    Of equal payloads with ``min_revisit_bytes`` or more, the one with the least id is a response and
-    the others are revisits of it. A response is sent in chunks, and split into segments if it has
-    more than ``segment_bytes``, so payloads of any length are kept whole. No file holds more than
-    ``file_bytes`` of blocks.
+    Of equal payloads with ``min_revisit_bytes`` or more, the one with the least id is a response
+    and the others are revisits of it. A response is sent in chunks, and split into segments if it
+    has more than ``segment_bytes``, so payloads of any length are kept whole. No file holds more
+    than ``file_bytes`` of blocks.
 
     A null payload is empty, and a null URL becomes ``urn:page:<id>``. Line breaks in a URL are
     percent-encoded. Pages without an id are left out, and of those that share one the greatest is
@@ -139,7 +144,8 @@ def write_warc(
     pages = pages.join(broadcast_if_small(store(revisits, "revisits")), "page_id", "left")
 
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    lines = pages.mapInArrow(partial(_format_pages, date, segment_bytes, chunk_bytes), "line binary")
+    format_pages = partial(_format_pages, date, segment_bytes, chunk_bytes)
+    lines = pages.mapInArrow(format_pages, "line binary")
     writer = lines.select(F.col("line").cast("string")).write
     writer.option("maxRecordsPerFile", max(1, file_bytes // segment_bytes))
     writer.text(folder, compression="none", lineSep="\0")
@@ -192,7 +198,7 @@ def _reassemble(segments: DataFrame) -> DataFrame:
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         blocks = zip((block.as_py() for block in batch["block"]), batch["is_http"].to_pylist())
-        payloads = (http_payload(block) if block and is_http else block for block, is_http in blocks)
+        payloads = (http_payload(block) if block and http else block for block, http in blocks)
         payloads = pa.array(payloads, pa.binary(), size=len(batch))
         yield batch.drop_columns(["block", "is_http"]).append_column("payload", payloads)
 
@@ -245,4 +251,5 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     originals = broadcast_if_small(store(originals, "originals"))
     # Other records join under a key of their own that matches nothing, not all under null.
     key = F.when(is_revisit, refers_to).otherwise(F.concat(F.lit("self "), record_id))
-    return records.drop("original").join(originals, key == originals.wanted, "left").drop(originals.wanted)
+    joined = records.drop("original").join(originals, key == originals.wanted, "left")
+    return joined.drop(originals.wanted)
