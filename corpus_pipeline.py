@@ -1,10 +1,10 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and mix.
 
-Each stage is a function of ``(spark, docs, sf_dir)``. ``docs`` is all that the stage before it kept,
-and ``sf_dir`` is the folder with the ``documents``, ``labels`` and ``benchmark`` tables. The first
-four stages only remove rows. A null text counts as empty, a null source or language is a group like
-any other, extra columns pass through, and an empty table stays empty. Rows without an id can be
-removed only as exact copies. The operators' docstrings give the details.
+Each stage is a function of ``(spark, docs, sf_dir)``. ``docs`` is all that the stage before it
+kept, and ``sf_dir`` is the folder with the ``documents``, ``labels`` and ``benchmark`` tables. The
+first four stages only remove rows. A null text counts as empty, a null source or language is a
+group like any other, extra columns pass through, and an empty table stays empty. Rows without an id
+can be removed only as exact copies. The operators' docstrings give the details.
 """
 
 from pyspark.sql import DataFrame, SparkSession
