@@ -103,7 +103,8 @@ def test_a_record_that_cannot_be_judged_is_not_called_normal(spark, model):
 def test_no_absurd_fare_or_duration_in_the_given_trips_goes_unflagged(spark, large_tables):
     scored = trip_anomaly_scores(spark, large_tables)
     absurd = scored.where("fare_amount > 5000 OR trip_duration > 80000").collect()
-    assert any(row.trip_distance is None for row in absurd) and all(row.is_anomaly for row in absurd)
+    assert any(row.trip_distance is None for row in absurd)
+    assert all(row.is_anomaly for row in absurd)
 
 
 def test_every_record_is_scored_once(spark, any_tables):

@@ -46,7 +46,7 @@ def test_steady_demand_is_forecast_exactly_whatever_december_brings(spark):
 
 
 def error_against_the_weekly_mean(spark, rates):
-    """For simulated demand at the given hourly rates: December's error over that of the plain mean."""
+    """December's error over that of the plain mean, for demand simulated at these hourly rates."""
     counts = pd.Series(np.random.default_rng(1).poisson(rates), HOURS_OF_THE_YEAR)
     rows = [("Harbour", at.date(), at.hour, trips) for at, trips in counts.items()]
     hourly = frame(spark, rows, "pu_borough string, day date, pu_hour int, trips long")

@@ -55,7 +55,7 @@ def test_a_large_lookup_spreads_a_hot_key(without_automatic_tuning):
 
 def test_a_lookup_that_is_small_only_on_disk_is_shuffled(spark, capsys):
     label = "a" * 10_000
-    lookup = materialize(spark.range(10_000).toDF("key").withColumn("label", F.lit(label)), "labels")
+    lookup = materialize(spark.range(10_000).select("id", F.lit(label)).toDF("key", "label"), "big")
     assert estimated_bytes(lookup) < BROADCAST_LIMIT_BYTES / 100
     joined = join_lookup(hot_rows(spark), lookup, ["key"])
     joined.explain()
@@ -65,5 +65,6 @@ def test_a_lookup_that_is_small_only_on_disk_is_shuffled(spark, capsys):
 
 def test_nested_values_count_towards_the_decoded_size(spark):
     text = F.lit("a" * 1000)
-    nested = spark.range(10).select(F.array(F.struct(text), F.struct(text)), F.create_map("id", text))
+    structs, by_id = F.array(F.struct(text), F.struct(text)), F.create_map("id", text)
+    nested = spark.range(10).select(structs, by_id)
     assert 30_000 < decoded_bytes(nested) < 33_000

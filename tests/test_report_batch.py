@@ -113,7 +113,8 @@ def test_a_run_that_fails_midway_is_resumed_without_reading_the_trips(spark, tmp
         write_reports(trips, str(tmp_path), SOME_REPORTS)
 
     unreadable = trips.records.where(F.raise_error("scanned again").cast("boolean"))
-    actions = write_reports(TripYear(unreadable, trips.zones), str(tmp_path), SOME_REPORTS, "resume")
+    lost = TripYear(unreadable, trips.zones)
+    actions = write_reports(lost, str(tmp_path), SOME_REPORTS, "resume")
     assert actions == {"avg_total": "kept", "pickup_zones": "written", "trips_by_hour": "kept"}
     assert_same_rows(
         control_totals(spark, str(tmp_path), SOME_REPORTS),

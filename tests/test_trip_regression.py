@@ -92,7 +92,7 @@ def test_corrections_that_fail_validation_give_way_to_the_line(spark, target):
 
 @pytest.mark.parametrize("target", TARGETS)
 @pytest.mark.parametrize("month", [5, 10])
-def test_a_much_copied_training_trip_does_not_make_the_model_worse_than_the_line(spark, target, month):
+def test_a_much_copied_training_trip_leaves_the_model_no_worse_than_the_line(spark, target, month):
     copies = [ride(f"2017-{month:02}-10 12:00:00", 2, detour=30)] * 300
     training = two_routes(5, 2) + two_routes(9, 2) + two_routes(10, 2) + copies
     model, line = errors_of_model_and_line(spark, target, training, two_routes(11, 2))

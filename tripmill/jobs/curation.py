@@ -67,7 +67,7 @@ class CuratedTrips:
         self._marker = f"{folder}/_PUBLISHED"
 
     def publish(self, trips: TripYear) -> None:
-        """Write both tables into a new folder. They can be read only if no record was lost or added."""
+        """Write both tables into a new folder, and publish them if no record was lost or added."""
         if exists(self.spark, self.folder):
             raise FileExistsError(f"{self.folder} already exists.")
         kept = trips.kept()
@@ -97,7 +97,7 @@ class CuratedTrips:
         return self._tables()
 
     def totals(self) -> DataFrame:
-        """The stored records and their total amount per outcome and, within the year, pickup month."""
+        """The number and amount of the stored records per outcome and, in the year, per month."""
         trusted, quarantine = self.read()
         records = quarantine.union(trusted.select(*TRIP_COLUMNS, F.lit(TRUSTED)))
         month = F.when(F.col("outcome") != NOT_IN_YEAR, month_of(PICKUP.time))

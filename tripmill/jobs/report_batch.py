@@ -172,7 +172,9 @@ def _summaries(
     """Those of the last run if it is being resumed and they suffice; otherwise new ones."""
     last = max((int(name) for name in list_names(spark, folder) if name.isdigit()), default=0)
     stored = read_summaries(spark, f"{folder}/{last}") if resume else {}
-    return stored if stored.keys() >= set(grains) else summarize(trips, grains, f"{folder}/{last + 1}")
+    if stored.keys() >= set(grains):
+        return stored
+    return summarize(trips, grains, f"{folder}/{last + 1}")
 
 
 def _run_side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], None]]) -> None:
@@ -188,7 +190,7 @@ def write_reports(
     names: Sequence[str] = tuple(ANNUAL_REPORTS),
     if_exists: IfExists | str = IfExists.ERROR,
 ) -> dict[str, str]:
-    """Write each named report on a year of trips, or on prepared ones, to ``<output_folder>/<name>``.
+    """Write each named report on raw or prepared trips to ``<output_folder>/<name>``.
 
     By default an existing report folder is an error, raised before any work is done. ``resume``
     continues a run on the same trips: it keeps the finished folders without computing them again,
@@ -199,7 +201,8 @@ def write_reports(
     if_exists = IfExists(if_exists)
     pending = _reports_to_write(spark, output_folder, names, if_exists)
     if pending:
-        grains, resume = [BATCH_REPORTS[name].grain for name in pending], if_exists is IfExists.RESUME
+        grains = [BATCH_REPORTS[name].grain for name in pending]
+        resume = if_exists is IfExists.RESUME
         summaries = _summaries(spark, trips, f"{output_folder}/{SUMMARY_FOLDER}", grains, resume)
 
         def write(name: str) -> None:

@@ -33,16 +33,17 @@ def _links(trips: TripYear, min_trips: int) -> DataFrame:
         .agg(F.min("seconds").alias("seconds"))
     )
     for end in ROUTE:
-        medians = medians.join(trips.zones.select(F.col("location_id").alias(end)), end, "left_semi")
+        medians = medians.join(trips.zones.select("location_id").toDF(end), end, "left_semi")
     return medians.select(*ROUTE, "seconds").toDF("source", "target", "cost")
 
 
 def write_travel_times(trips: TripYear, folder: str, min_trips: int = MIN_LINK_TRIPS) -> DataFrame:
     """Write the travel times to the new Parquet folder ``folder``, and return its rows.
 
-    A link leads from one zone to another if ``min_trips`` trips with a positive duration do. There is
-    a row for each ordered pair that a chain of links connects. ``direct_seconds`` is the time of the
-    pair's own link, if any. ``fastest_seconds`` is that of the quickest chain, and ``legs`` its links.
+    A link leads from one zone to another if ``min_trips`` trips with a positive duration do. There
+    is a row for each ordered pair that a chain of links connects. ``direct_seconds`` is the time of
+    the pair's own link, if any. ``fastest_seconds`` is that of the quickest chain, and ``legs`` its
+    links.
     """
     links = materialize(_links(trips, min_trips), "links")
     direct = links.withColumnRenamed("cost", "direct")

@@ -50,7 +50,8 @@ def label_code(side: Side, label: str, zones: DataFrame) -> KeyCode:
     """The least location id with a borough or zone stands for that name. Null stays null."""
     column = f"{label}_code"
     # A lookup that is small enough to broadcast is numbered in one task, which saves a shuffle.
-    named = zones_as(zones.coalesce(1) if fits_broadcast(zones) else zones, side).dropna(subset=label)
+    zones = zones.coalesce(1) if fits_broadcast(zones) else zones
+    named = zones_as(zones, side).dropna(subset=label)
     coded = named.withColumn(column, F.min(side.location).over(Window.partitionBy(label)))
     names = coded.where(F.col(side.location) == F.col(column)).select(column, label)
     return KeyCode(

@@ -11,17 +11,18 @@ _LEG_BITS = 20
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
-    """Return ``source``, ``target``, ``cost`` and ``legs`` for all connected pairs of different nodes.
+    """Return ``source``, ``target``, ``cost`` and ``legs`` for every two connected nodes.
 
-    ``links`` holds ``source``, ``target`` and a positive integer ``cost``, with no pair twice and no
-    loop. ``legs`` is the fewest links among the cheapest paths.
+    ``links`` holds ``source``, ``target`` and a positive integer ``cost``, with no pair twice and
+    no loop. ``legs`` is the fewest links among the cheapest paths.
 
     Once all best paths of up to n legs are known, any longer one begins with a best path of exactly
     n. So each step extends only those, and a path of any length needs logarithmically many steps.
     """
     length = F.shiftleft(F.col("cost").cast("long"), _LEG_BITS) + 1
     legs = F.col("length") % (1 << _LEG_BITS)
-    paths, covered = materialize(links.select("source", "target", length.alias("length")), "paths"), 1
+    paths = materialize(links.select("source", "target", length.alias("length")), "paths")
+    covered = 1
     while not (longest := paths.where(legs == covered)).isEmpty():
         extended = (
             longest.toDF("source", "via", "head")
@@ -29,7 +30,8 @@ def shortest_paths(links: DataFrame) -> DataFrame:
             .where("source != target")
             .selectExpr("source", "target", "head + tail AS length")
         )
-        best = paths.union(extended).groupBy("source", "target").agg(F.min("length").alias("length"))
-        paths, covered = materialize(best, "paths"), 2 * covered
+        by_pair = paths.union(extended).groupBy("source", "target")
+        paths = materialize(by_pair.agg(F.min("length").alias("length")), "paths")
+        covered *= 2
     cost = F.shiftright("length", _LEG_BITS)
     return paths.select("source", "target", cost.alias("cost"), legs.cast("int").alias("legs"))

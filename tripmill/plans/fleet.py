@@ -20,9 +20,9 @@ def peak_occupied_cabs_by_day(spark: SparkSession, source: YearSource) -> DataFr
     The peak is the smallest fleet that could have served the day. A trip is under way from its
     pickup until just before its drop-off, however long that is.
 
-    Starts and ends are netted per second, so the running sum of a date follows the clock and not the
-    number of trips. A trip starts again at every midnight that it crosses, which keeps the dates
-    independent of one another.
+    Starts and ends are netted per second, so the running sum of a date follows the clock and not
+    the number of trips. A trip starts again at every midnight that it crosses, which keeps the
+    dates independent of one another.
     """
     start, end = clock_seconds(PICKUP.time), clock_seconds(DROPOFF.time)
     none = F.lit(0).cast("long")
@@ -36,9 +36,10 @@ def peak_occupied_cabs_by_day(spark: SparkSession, source: YearSource) -> DataFr
         .agg(F.sum("step").alias("step"))
     )
     first_day = _day(F.col("second"))
+    days = F.sequence(first_day, first_day + F.col("midnights"))
     first_peak = F.min_by("second", F.struct(-F.col("occupied"), "second"))
     return (
-        net_steps.withColumn("day", F.explode(F.sequence(first_day, first_day + F.col("midnights"))))
+        net_steps.withColumn("day", F.explode(days))
         .withColumn("second", F.greatest("second", F.col("day") * SECONDS_PER_DAY))
         .withColumn("occupied", F.sum("step").over(Window.partitionBy("day").orderBy("second")))
         .where(F.col("occupied") > 0)
@@ -57,9 +58,9 @@ def ride_pooling_by_zone(
     their pickups are at most ``wait_seconds`` apart. ``poolable_rides`` have such a partner, and
     ``saved_rides`` is the most pairs that can be formed.
 
-    Longer gaps cut a route's rides into chains, and a chain of n rides gives n / 2 pairs. No gap fits
-    inside a slot as long as the wait, so chains are traced over slots, of which even the busiest
-    route has no more than the year does.
+    Longer gaps cut a route's rides into chains, and a chain of n rides gives n / 2 pairs. No gap
+    fits inside a slot as long as the wait, so chains are traced over slots, of which even the
+    busiest route has no more than the year does.
     """
     trips = open_year(spark, source)
     second = clock_seconds(PICKUP.time)

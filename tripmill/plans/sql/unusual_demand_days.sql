@@ -23,7 +23,8 @@ compared AS (
 )
 SELECT *,
        CASE
-           WHEN abs(trip_count - usual_trips) <= greatest(usual_trips / 4, 3 * sqrt(usual_trips + 1))
+           WHEN abs(trip_count - usual_trips)
+                <= greatest(usual_trips / 4, 3 * sqrt(usual_trips + 1))
                THEN 'normal'
            WHEN trip_count > usual_trips THEN 'high'
            ELSE 'low'

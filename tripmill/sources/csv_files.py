@@ -1,7 +1,7 @@
 """The raw CSV inputs: a folder of trip files and the zone lookup file.
 
-Blank lines, which hold nothing but spaces and control characters, are skipped. So is the first other
-line of each file, its header. Every further line gives one row; see :mod:`.csv_lines`.
+Blank lines, which hold nothing but spaces and control characters, are skipped. So is the first
+other line of each file, its header. Every further line gives one row; see :mod:`.csv_lines`.
 """
 
 import posixpath

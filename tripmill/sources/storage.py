@@ -35,7 +35,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
-    """The sorted paths of the files directly in the folder ``path``, or of the file that it names."""
+    """The sorted paths of the files directly in the folder ``path``, or of the file it names."""
     filesystem, location = hadoop_path(spark, path)
     entries = filesystem.listStatus(location)
     return sorted(entry.getPath().toString() for entry in entries if not entry.isDirectory())

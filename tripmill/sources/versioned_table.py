@@ -103,12 +103,13 @@ class VersionedTable:
         return [name for name in names if re.fullmatch(r"v\d{9}", name)]
 
     def _state(self) -> _State:
-        """As this object last wrote it, unless another update has begun. Only then are versions listed."""
+        """As this object last wrote it. Versions are listed only if another update has begun."""
         known = self._as_last_written
         if known and not exists(self.spark, f"{self.folder}/{known.next_version}"):
             return known
         versions = self._versions()
-        finished = (v for v in reversed(versions) if is_finished(self.spark, f"{self.folder}/{v}/rows"))
+        latest_first = reversed(versions)
+        finished = (v for v in latest_first if is_finished(self.spark, f"{self.folder}/{v}/rows"))
         newest = next(finished, None)
         return _State(_after(max(versions, default="v0")), newest, self._holders(newest))
 
