@@ -42,16 +42,18 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, int]]) -> Da
 
 
 def _as_regex(pattern: Column) -> Column:
+    """Each part between wildcards takes its earliest place for good, so no URL causes retries."""
     body = F.regexp_replace(pattern, r"\A\|\||\|\z", "")
     literal = F.regexp_replace(body, r"[\p{Punct}&&[^*^]]", r"\\$0")
     separated = F.replace(literal, F.lit("^"), F.lit(r"(?:[^\w.%-]|\z)"))
+    parts = F.replace(separated, F.lit("*"), F.lit(")(?>.*?"))
     start = (
-        F.when(pattern.startswith("||"), r"\A(?:[^/?]*\.)?")
-        .when(pattern.rlike(f"^{_TOKEN}"), "(?<![A-Za-z0-9])")
-        .otherwise("")
+        F.when(pattern.startswith("||"), r"(?:[^/?]*?\.)??")
+        .when(pattern.rlike(f"^{_TOKEN}"), ".*?(?<![A-Za-z0-9])")
+        .otherwise(".*?")
     )
     end = F.when(pattern.endswith("|"), r"\z").otherwise("")
-    return F.concat(F.lit("(?s)"), start, F.replace(separated, F.lit("*"), F.lit(".*")), end)
+    return F.concat(F.lit(r"(?s)\A(?>"), start, parts, end, F.lit(")"))
 
 
 def _tokens(text: Column, regex: str) -> Column:
