@@ -73,5 +73,5 @@ def enriched_table_by_month(
     trips = open_year(spark, source)
     folder = scratch_path(spark, "monthly_table")
     write_monthly_table(trips, folder)
-    reload_month(trips, folder, month)
+    reload_month(trips, folder, month, allow_empty=True)
     return monthly_totals(read_monthly_table(spark, folder))
