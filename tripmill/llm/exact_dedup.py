@@ -45,8 +45,9 @@ def heavy_winners(digests: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataF
     """``digest``, ``keep_id`` and ``group_size`` of the copies with ``heavy_share`` of all rows.
 
     There are at most ``1 / heavy_share`` of them, which bounds their broadcast. ``approx_top_k`` is
-    Spark's Misra-Gries sketch: a task keeps a fixed number of counters and lowers them all when it
-    runs out. A digest that is frequent overall is frequent in at least one group of tasks, so the
+    Spark's built-in Misra-Gries sketch, in the form of Anderson et al. (2017): a task keeps a fixed
+    number of counters and lowers them all when it runs out, so no digest is shuffled to find the
+    frequent ones. What is frequent overall is frequent in at least one group of tasks, so the
     candidates, at most ``SKETCH_GROUPS`` times the counters, miss none.
     """
     if not 0 < heavy_share <= 1:

@@ -1,7 +1,14 @@
 """Each operator applied to a folder of corpus tables, as a function of ``(spark, folder)``.
 
-The folder holds the Parquet tables of ``TABLE_SCHEMAS``. Every query reads its whole table and
-reports on every row, with digests in place of long outputs so that two runs are easy to compare.
+Every query reads its whole table, and puts digests in place of long outputs so that two runs are
+easy to compare. The folder holds these Parquet tables:
+
+=============  ==================================================
+``documents``  ``doc_id``, ``text``, ``lang`` and ``source``
+``labels``     ``doc_id`` and a ``quality`` of 0 or 1, for some
+``benchmark``  ``item_id`` and ``text``
+``pages``      ``page_id``, ``url`` and ``html``
+=============  ==================================================
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,13 +29,6 @@ from tripmill.llm.urls import url_host, url_path
 from tripmill.llm.warc import PAGE_ID_HEADER, header, read_warc, resolve_revisits, write_warc
 from tripmill.workspace import scratch_path
 
-TABLE_SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "pages": "page_id long, url string, html string",
-}
-
 # The kind of text that each source supplies. Any other source is a web crawl.
 SOURCES_BY_DOMAIN = {"books": ("src1", "src2", "src3"), "news": ("src4", "src5", "src6", "src7")}
 OTHER_DOMAIN = "web"
@@ -61,7 +61,7 @@ FOLDS = 10
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def site_levels() -> list[Column]:
