@@ -7,6 +7,8 @@ group like any other, extra columns pass through, and an empty table stays empty
 can be removed only as exact copies. The operators' docstrings give the details.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tripmill.llm.mixing import count_words, mix_sources
 from tripmill.llm.quality import drop_low_quality
 from tripmill.llm.queries import TRAINING_RECIPE, mixing_levels, read_corpus_table, site_levels
 from tripmill.llm.text_classifier import train_text_classifier
+from tripmill.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
