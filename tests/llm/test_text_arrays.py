@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -35,6 +36,12 @@ def test_runs_get_equal_hashes_exactly_if_they_are_equal(values, width):
     assert_one_to_one(runs, gram_hashes(np.array(values, np.uint8), width))
 
 
+@pytest.mark.parametrize("width, alphabet", [(3, 64), (4, 24), (9, 4), (18, 2)])
+def test_no_two_short_runs_of_small_values_collide(width, alphabet):
+    runs = np.indices([alphabet] * width, np.uint8).reshape(width, -1).T
+    assert len(np.unique(gram_hashes(runs.ravel(), width)[::width])) == len(runs)
+
+
 @unhurried
 @given(st.lists(st.integers(0, 5), max_size=40), st.integers(1, 9))
 def test_each_window_chooses_its_leftmost_minimum(values, width):

@@ -88,9 +88,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits. Different inputs stay different."""
-    values = (values ^ (values >> 30)) * MIX_FIRST
-    values = (values ^ (values >> 27)) * MIX_SECOND
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= MIX_FIRST
+    values ^= values >> 27
+    values *= MIX_SECOND
+    values ^= values >> 31
+    return values
 
 
 def split_words(texts: pa.Array, rule: bytes) -> Words:
@@ -126,9 +129,9 @@ def _doubling_steps(width: int) -> Iterator[int]:
 def gram_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` consecutive values."""
     hashes = values.astype(np.uint64)
-    for step in _doubling_steps(width):
-        head = hashes[:-step]
-        hashes = (head ^ (head >> 29)) * GOLDEN_GAMMA + hashes[step:]
+    # Each doubling mixes with a salt of its own, or swapped neighbours could add up alike.
+    for step, salt in zip(_doubling_steps(width), np.arange(1, 65, dtype=np.uint64) * GOLDEN_GAMMA):
+        hashes = mix(hashes[:-step] + salt) + hashes[step:]
     return mix(hashes)
 
 
