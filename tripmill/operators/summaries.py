@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.measures import EFFICIENCY, measure
 from tripmill.operators.key_codes import KeyCode, coded_keys
+from tripmill.operators.lookup import estimated_bytes
 from tripmill.operators.trip_sets import PreparedTrips, TripSet
 from tripmill.sources.storage import MARK_SUCCESS, is_finished, read_line, write_line
 from tripmill.workspace import scratch_path
@@ -23,6 +24,9 @@ Grain = tuple[str, ...]
 RANGED_VALUES = ("trip_distance", "trip_duration", "total_amount")
 SUMMED_VALUES = (*RANGED_VALUES, "tip_amount", "passenger_count", EFFICIENCY)
 
+# Summaries stored in no more than this are read by one task, so a report on them needs no shuffle.
+SINGLE_TASK_BYTES = 32 * 1024 * 1024
+
 
 class TripSummary(PreparedTrips):
     """Trips held as one row of totals per combination of a grain's columns."""
@@ -108,9 +112,10 @@ def read_summaries(spark: SparkSession, folder: str) -> dict[Grain, TripSummary]
         return {}
     schema, ids = json.loads(read_line(spark, f"{folder}/layout.json"))
     stored, totals = spark.read.schema(schema).parquet(f"{folder}/cells"), list(_totals())
-    summaries = {}
+    is_small, summaries = estimated_bytes(stored) <= SINGLE_TASK_BYTES, {}
     for grain, number in ids:
         rows = stored.where(F.col("grain") == number).select(*grain, *totals)
+        rows = rows.coalesce(1) if is_small else rows
         # Without the alias, a filter could still reach the null columns of the other grains.
         summaries[tuple(grain)] = TripSummary(rows.alias("summary"))
     return summaries
