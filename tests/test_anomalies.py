@@ -94,6 +94,12 @@ def test_a_gross_fault_is_found_whichever_other_field_is_missing(spark, model, f
     assert [row.is_anomaly for row in scored.collect()] == [True] * len(others)
 
 
+def test_coarse_scores_stand_in_only_for_missing_sharp_ones(spark, model):
+    scored = model.score(year_of(spark, [ride(), ride(trip_distance=None), ride(tip_amount=None)]))
+    present = scored.selectExpr(*(f"isnotnull({n}_score)" for n in ("duration", "fare", "total")))
+    assert_same_rows(present, [(False, False, False), (True, True, False), (False, False, True)])
+
+
 def test_a_record_that_cannot_be_judged_is_not_called_normal(spark, model):
     records = [ride(trip_distance=None), ride(fare_amount=None, total_amount=None)]
     scored = model.score(year_of(spark, records)).select("trip_distance", "reason")

@@ -220,7 +220,8 @@ class NormalTrips:
         is ``normal``, or ``unscored`` if the record's time or money could not be judged.
         """
         rows = join_lookup(with_duration(trips.records), self.routes, ROUTE)
-        scored = _with_features(rows, self.tariff, self.usual_pace).select(
+        features = _with_features(rows, self.tariff, self.usual_pace)
+        scored = _without_needless_stand_ins(features).select(
             *TRIP_COLUMNS,
             "trip_duration",
             *(_feature_score(name, self.city) for name in FEATURES),
