@@ -43,13 +43,13 @@ def _are_separate_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least of itself and its neighbours."""
     least = links.groupBy(F.col("node").alias("middle")).agg(F.min("root").alias("least"))
-    joined = links.withColumnRenamed("root", "middle").join(least, "middle", "left")
+    joined = links.withColumnRenamed("root", "middle").join(store(least, "least"), "middle", "left")
     return joined.select("node", F.coalesce("least", "middle").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    least = store(links.groupBy("node").agg(F.min("root").alias("least")), "least")
     others = links.join(least, "node").where("root != least").select("root", "least")
     return least.union(others).toDF("node", "root").distinct()
 

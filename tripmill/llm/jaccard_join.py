@@ -123,8 +123,9 @@ class JaccardJoin:
     def _find_copies(self) -> DataFrame:
         """A link from each document to a smaller one with the same set, which stands in for it."""
         sets = self._signatures.where("size > 0").select("doc_id", "digest")
-        least = sets.groupBy("digest").agg(F.min("doc_id").alias("component_id"))
-        copies = sets.join(least, "digest").where("doc_id > component_id")
+        groups = sets.groupBy("digest").agg(F.min("doc_id"), F.count("*"))
+        least = groups.toDF("digest", "component_id", "copies").where("copies > 1").drop("copies")
+        copies = sets.join(store(least, "classes"), "digest").where("doc_id > component_id")
         return store(copies.drop("digest"), "copies")
 
     def _bands(self, size: Column) -> Column:
@@ -134,7 +135,11 @@ class JaccardJoin:
         return F.sequence(*(F.floor(F.log(end) / math.log(ratio)) for end in (smallest, size)))
 
     def _fill_buckets(self) -> DataFrame:
-        """The members of all buckets with two or more; ``rest`` counts shingles from theirs on.
+        """The members of each bucket that may have a partner in it.
+
+        If the bucket's shingle is the rarest that a pair shares, only the shingles from there on
+        can overlap. ``reach`` is the largest partner for which those are enough. The smaller set of
+        a link reaches its own size, which rules out most members of a group of heavy edits.
 
         Near copies meet under many shingles. Of buckets with the same members only that of the
         rarest is kept. Its hub is the member with the fewest rarer shingles, so the most typical.
@@ -142,9 +147,12 @@ class JaccardJoin:
         distinct = self._signatures.join(broadcast_if_small(self._copies), "doc_id", "left_anti")
         prefix = F.posexplode("prefix").alias("place", "shingle")
         entries = distinct.select("doc_id", "size", prefix)
-        repeated = entries.groupBy("shingle").count().where("count > 1")
+        repeated = store(entries.groupBy("shingle").count().where("count > 1"), "repeated-shingles")
         shared = store(entries.join(repeated, "shingle", "left_semi"), "shared-shingles")
-        banded = shared.withColumn("band", F.explode(self._bands(F.col("size"))))
+        share, whole = self._threshold.as_integer_ratio()
+        size = F.col("size")
+        reach = F.floor((size - F.col("place")) * (whole + share) / share) - size
+        banded = shared.withColumns({"reach": reach, "band": F.explode(self._bands(size))})
 
         typical = F.shiftleft(F.col("place").cast("long"), 32) + F.hash("doc_id")
         buckets = banded.groupBy("shingle", "band").agg(
@@ -153,35 +161,34 @@ class JaccardJoin:
             F.bit_xor(F.xxhash64("doc_id")).alias("members"),
             F.sum("place").alias("places"),
             F.min_by("doc_id", typical).alias("hub_id"),
+            F.min(F.when(F.col("reach") >= size, size)).alias("smallest"),
+            F.max("reach").alias("largest"),
         )
+        rarest = F.min(F.struct("places", "shingle", "band", "hub_id", "smallest", "largest"))
         kept = (
             buckets.where("first_id < last_id")
             .groupBy("first_id", "last_id", "members")
-            .agg(F.min(F.struct("places", "shingle", "band", "hub_id")).alias("rarest"))
-            .select("rarest.shingle", "rarest.band", "rarest.hub_id")
+            .agg(rarest.alias("rarest"))
+            .select("rarest.*")
         )
-        members = banded.join(kept, ["shingle", "band"])
-        rest = (F.col("size") - F.col("place")).alias("rest")
-        return store(members.select("shingle", "band", "hub_id", "doc_id", "size", rest), "buckets")
+        members = banded.join(store(kept, "buckets"), ["shingle", "band"])
+        hopeful = members.where("reach >= smallest AND size <= largest")
+        return store(hopeful["shingle", "band", "hub_id", "doc_id", "size", "reach"], "members")
 
-    def _suffices(self, overlap: Column) -> Column:
-        """Whether sets of ``left_size`` and ``right_size`` would link with this overlap."""
+    def _bits_allow_link(self) -> Column:
+        """Whether the overlap that the left and right bitmaps leave room for would be enough."""
         share, whole = self._threshold.as_integer_ratio()
-        return overlap * (whole + share) >= share * (F.col("left_size") + F.col("right_size"))
-
-    def _may_link(self, most_overlap: Column) -> Column:
-        """Whether the bound from sizes and then, only if so, the bound from bit counts suffices."""
-        differing = differing_bits(F.col("left_bitmap"), F.col("right_bitmap"))
-        by_bits = F.shiftright(F.col("left_size") + F.col("right_size") - differing, 1)
-        return self._suffices(most_overlap) & self._suffices(by_bits)
+        sizes = F.col("left_size") + F.col("right_size")
+        most = F.shiftright(sizes - differing_bits(F.col("left_bitmap"), F.col("right_bitmap")), 1)
+        return most * (whole + share) >= share * sizes
 
     def _hub_candidates(self) -> DataFrame:
-        spokes = self._members.where("doc_id != hub_id").groupBy("hub_id", "doc_id").max("rest")
-        pairs = spokes.toDF("left_id", "right_id", "right_rest")
+        spokes = self._members.where("doc_id != hub_id").groupBy("hub_id", "doc_id").max("reach")
+        pairs = spokes.toDF("left_id", "right_id", "right_reach")
         for side in ("left", "right"):
             bitmaps = _as_side(self._signatures["doc_id", "size", "bitmap"], side, "size", "bitmap")
             pairs = pairs.join(bitmaps, f"{side}_id")
-        return pairs.where(self._may_link(F.least("left_size", "right_rest")))
+        return pairs.where("left_size <= right_reach").where(self._bits_allow_link())
 
     def _tile_candidates(self, members: DataFrame) -> DataFrame:
         """Compare each bucket's ``open`` members, as rows, with all its members, as columns."""
@@ -200,11 +207,12 @@ class JaccardJoin:
             blocks(F.count_if("open")).alias("rows"),
             blocks(F.count("*")).alias("columns"),
         )
-        placed = members.join(grids.where("documents > 1 AND rows > 0"), ["shingle", "band"])
-        placed = store(placed.join(self._signatures["doc_id", "bitmap"], "doc_id"), "tiles")
+        grids = store(grids.where("documents > 1 AND rows > 0"), "grids")
+        bitmaps = self._signatures["doc_id", "bitmap"]
+        placed = store(members.join(grids, ["shingle", "band"]).join(bitmaps, "doc_id"), "tiles")
 
         tile = ["shingle", "band", "row", "column"]
-        traits = ["size", "rest", "bitmap", "component_id", "open"]
+        traits = ["size", "reach", "bitmap", "component_id", "open"]
         left = placed.where("open").withColumns({"row": own("rows"), "column": every("columns")})
         right = placed.withColumns({"row": every("rows"), "column": own("columns")})
         pairs = _as_side(left.select(*tile, "doc_id", *traits), "left", *traits).join(
@@ -212,7 +220,8 @@ class JaccardJoin:
         )
         once = (F.col("left_id") < F.col("right_id")) | ~F.col("right_open")
         apart = F.col("left_component_id") != F.col("right_component_id")
-        return pairs.where(once & apart & self._may_link(F.least("left_rest", "right_rest")))
+        in_reach = F.expr("left_size <= right_reach AND right_size <= left_reach")
+        return pairs.where(once & apart & in_reach & self._bits_allow_link())
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """The candidates that link. Only their documents' arrays are ever built and shuffled."""
