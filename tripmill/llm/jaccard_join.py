@@ -19,7 +19,7 @@ import math
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.llm import shingles
@@ -34,6 +34,9 @@ TILE_DOCUMENTS = 2048
 # A band spans this many factors of the threshold, so a third of the sets also visit the band below.
 BAND_SPAN = 3
 
+# A member of a tile knows this many of its rarer buckets, to tell if a pair has already met.
+REMEMBERED_BUCKETS = 8
+
 
 def _fold(bitmap: Column, words: Column) -> Column:
     """The bitmap that the same set would have in fewer 64-bit words."""
@@ -191,7 +194,11 @@ class JaccardJoin:
         return pairs.where("left_size <= right_reach").where(self._bits_allow_link())
 
     def _tile_candidates(self, members: DataFrame) -> DataFrame:
-        """Compare each bucket's ``open`` members, as rows, with all its members, as columns."""
+        """Compare each bucket's ``open`` members, as rows, with all its members, as columns.
+
+        Similar documents share many buckets. A pair that is known to share a rarer one is left to
+        that, where its reach is greater.
+        """
 
         def blocks(documents: Column) -> Column:
             return F.ceil(documents / self._tile_documents)
@@ -208,11 +215,17 @@ class JaccardJoin:
             blocks(F.count("*")).alias("columns"),
         )
         grids = store(grids.where("documents > 1 AND rows > 0"), "grids")
-        bitmaps = self._signatures["doc_id", "bitmap"]
-        placed = store(members.join(grids, ["shingle", "band"]).join(bitmaps, "doc_id"), "tiles")
+        rarest_first = Window.partitionBy("doc_id").orderBy(F.desc("reach"), "band")
+        rarer = rarest_first.rowsBetween(-REMEMBERED_BUCKETS, -1)
+        placed = (
+            members.join(grids, ["shingle", "band"])
+            .withColumn("rarer", F.collect_list(F.xxhash64("shingle", "band")).over(rarer))
+            .join(self._signatures["doc_id", "bitmap"], "doc_id")
+        )
+        placed = store(placed, "tiles")
 
         tile = ["shingle", "band", "row", "column"]
-        traits = ["size", "reach", "bitmap", "component_id", "open"]
+        traits = ["size", "reach", "rarer", "bitmap", "component_id", "open"]
         left = placed.where("open").withColumns({"row": own("rows"), "column": every("columns")})
         right = placed.withColumns({"row": every("rows"), "column": own("columns")})
         pairs = _as_side(left.select(*tile, "doc_id", *traits), "left", *traits).join(
@@ -221,7 +234,8 @@ class JaccardJoin:
         once = (F.col("left_id") < F.col("right_id")) | ~F.col("right_open")
         apart = F.col("left_component_id") != F.col("right_component_id")
         in_reach = F.expr("left_size <= right_reach AND right_size <= left_reach")
-        return pairs.where(once & apart & in_reach & self._bits_allow_link())
+        new = ~F.arrays_overlap("left_rarer", "right_rarer")
+        return pairs.where(once & apart & in_reach & new & self._bits_allow_link())
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """The candidates that link. Only their documents' arrays are ever built and shuffled."""
