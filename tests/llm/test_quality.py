@@ -14,12 +14,12 @@ from tripmill.llm.quality import (
 from tripmill.llm.queries import read_corpus_table, site_levels
 from tripmill.llm.text_classifier import FEATURES, TextClassifier, train_text_classifier
 
-GOOD, BAD, UNCLEAR = "a" * 60, "A" * 60, ""
+GOOD, BAD, UNCLEAR = "7" * 60, "A" * 60, ""
 
 
-def by_case():
-    """A classifier that likes small letters, dislikes capitals and has no view of an empty text."""
-    weights = {"lower_case": 12.0, "upper_case": -12.0}
+def by_characters():
+    """A classifier that likes digits, dislikes capitals and has no view of an empty text."""
+    weights = {"digit": 12.0, "upper_case": -12.0}
     return TextClassifier(np.array([weights.get(name, 0.0) for name in FEATURES]), 0.0)
 
 
@@ -50,7 +50,7 @@ def test_sites_decide_unclear_texts_and_sparse_sites_lean_on_their_parents(spark
     rows = [(f"https://{site}/x", text) for site, texts in sections.items() for text in texts]
     rows += [(f"https://{site}/probe", UNCLEAR) for site in probes]
     docs = frame(spark, rows, "url string, text string")
-    judged = judge_quality(docs, by_case(), host_and_section(F.col("url")), id_col="url").collect()
+    judged = judge_quality(docs, by_characters(), host_and_section(F.col("url")), id_col="url").collect()
 
     assert all(row.keep == (row.text_quality > 0.5) for row in judged if row.doc_id.endswith("/x"))
     quality = {row.doc_id[8:].removesuffix("/probe"): row.quality for row in judged}
