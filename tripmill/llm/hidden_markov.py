@@ -7,7 +7,7 @@ import numpy as np
 
 from tripmill.llm.text_arrays import bounded_slices, expand, offsets_of
 
-SYMBOLS_AT_ONCE = 1 << 19
+SYMBOLS_AT_ONCE = 1 << 17
 
 
 class _Lockstep(NamedTuple):

@@ -34,7 +34,7 @@ MOST_SYMBOL_WORDS = (1 << 16) - 1
 LONGEST_SYMBOL_BYTES = 64
 
 END_TOKEN = ""
-TOKEN_BLOCK_BYTES = 8 << 20
+TOKEN_BLOCK_BYTES = 4 << 20
 SCORE_SCHEMA = (
     "doc_id long, n_tokens long, symbol_base double, symbol_score double, rare_words array<string>"
 )
