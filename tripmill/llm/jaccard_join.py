@@ -62,6 +62,17 @@ def _as_side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed(names)
 
 
+def _with_both_sides(pairs: DataFrame, documents: DataFrame, *columns: str) -> DataFrame:
+    """Join both documents' columns to pairs. Hubs are on the left, so that side is joined last.
+
+    By then the rows have their full width, and Spark splits a hub's pairs by their real size.
+    """
+    for side in ("right", "left"):
+        own = _as_side(documents.select("doc_id", *columns), side, *columns)
+        pairs = pairs.join(own, f"{side}_id")
+    return pairs
+
+
 class JaccardJoin:
     """A corpus prepared for the join. Creating it reads the texts twice and stores the buckets."""
 
@@ -188,9 +199,7 @@ class JaccardJoin:
     def _hub_candidates(self) -> DataFrame:
         spokes = self._members.where("doc_id != hub_id").groupBy("hub_id", "doc_id").max("reach")
         pairs = spokes.toDF("left_id", "right_id", "right_reach")
-        for side in ("left", "right"):
-            bitmaps = _as_side(self._signatures["doc_id", "size", "bitmap"], side, "size", "bitmap")
-            pairs = pairs.join(bitmaps, f"{side}_id")
+        pairs = _with_both_sides(pairs, self._signatures, "size", "bitmap")
         return pairs.where("left_size <= right_reach").where(self._bits_allow_link())
 
     def _tile_candidates(self, members: DataFrame) -> DataFrame:
@@ -239,14 +248,11 @@ class JaccardJoin:
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """The candidates that link. Only their documents' arrays are ever built and shuffled."""
-        ends = ["left_id", "right_id"]
-        pairs = candidates.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
-        pairs = store(pairs.distinct(), "candidates")
-        texts = only_ids(self._texts, pairs.select(F.explode(F.array(*ends))))
+        pairs = store(candidates.select("left_id", "right_id").distinct(), "candidates")
+        texts = only_ids(self._texts, pairs.select(F.explode(F.array("left_id", "right_id"))))
         sort = partial(shingles.sort_shingles, self._width)
         sets = store(texts.mapInArrow(sort, shingles.SET_SCHEMA), "shingle-sets")
-        for side in ("left", "right"):
-            pairs = pairs.join(_as_side(sets, side, "shingles"), f"{side}_id")
+        pairs = _with_both_sides(pairs, sets, "shingles")
         share, whole = self._threshold.as_integer_ratio()
         overlaps = pairs.mapInArrow(shingles.intersect, shingles.OVERLAP_SCHEMA)
         return overlaps.where(F.col("overlap") * whole >= F.col("union_size") * share)
