@@ -27,12 +27,11 @@ BUCKET_SUFFIXES = 1 << 16
 ANCHOR_SHARES = (0.5, 0.9, 1.0)
 
 
-def _shared_anchors(segments: DataFrame) -> DataFrame:
-    """The anchors that occur more than once, with the number of suffixes in their bucket."""
+def _shared_anchors(segments: DataFrame, *totals: Column) -> DataFrame:
+    """The anchors that occur more than once, with any ``totals`` over their segments."""
     occurrences = F.sum(1 + F.col("periodic").cast("int")).alias("occurrences")
-    suffixes = F.sum("suffixes").alias("bucket_suffixes")
-    buckets = segments.groupBy("anchor").agg(occurrences, suffixes)
-    return buckets.where("occurrences > 1").drop("occurrences")
+    anchors = segments.groupBy("anchor").agg(occurrences, *totals)
+    return store(anchors.where("occurrences > 1").drop("occurrences"), "anchors")
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
@@ -73,7 +72,8 @@ def _repeated_suffixes(
         yield copies.select("doc_id", "start", "suffixes")
 
         firsts = distinct.select("anchor", "first.*")
-        rivals = firsts.join(_shared_anchors(firsts), "anchor")
+        size = F.sum("suffixes").alias("bucket_suffixes")
+        rivals = firsts.join(_shared_anchors(firsts, size), "anchor")
         rivals = store(_with_bytes(rivals, texts, min_length), "rival-segments")
         crowded = (F.col("bucket_suffixes") > bucket_suffixes) & F.lit(anchor_length < min_length)
         buckets = rivals.where(~crowded).repartition("anchor").sortWithinPartitions("anchor")
