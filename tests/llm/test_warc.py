@@ -118,7 +118,9 @@ def test_pages_survive_writing_and_reading(spark, tmp_path):
             ("5", "u", "response", small),
         ],
     )
-    for file in folder.glob("part-*"):
+    files = list(folder.glob("*.warc.gz"))
+    assert len(files) > 3
+    for file in files:
         rest = file.read_bytes()
         assert len(rest) < 150_000
         while rest:

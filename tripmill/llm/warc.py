@@ -8,6 +8,7 @@ the chunked transfer framing. Only segments are shuffled; all other records are
 import gzip
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import partial
 
@@ -25,6 +26,7 @@ from tripmill.llm.warc_format import (
     http_payload,
     parse_records,
 )
+from tripmill.sources.storage import hadoop_path, list_files
 
 SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 4 << 10
@@ -32,6 +34,7 @@ MIN_REVISIT_BYTES = 100
 FILE_BYTES = 256 << 20
 LARGEST_RECORD_BYTES = (1 << 24) - 1
 PARSED_BYTES_AT_ONCE = 4 << 20
+CONCURRENT_RENAMES = 16
 
 PAGE_ID_HEADER = "WARC-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -105,6 +108,18 @@ def _format_pages(
         yield pa.record_batch({"line": [_as_line(record) for page in pages for record in page]})
 
 
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the text writer's files the suffix by which other tools recognise them."""
+
+    def rename(file: str) -> None:
+        filesystem, path = hadoop_path(spark, file)
+        if not filesystem.rename(path, hadoop_path(spark, f"{file[:-4]}.warc.gz")[1]):
+            raise OSError(f"Could not rename {file}.")
+
+    with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+        list(pool.map(rename, (f for f in list_files(spark, folder) if f.endswith(".txt"))))
+
+
 def write_warc(
     pages: DataFrame,
     folder: str,
@@ -117,7 +132,7 @@ def write_warc(
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     file_bytes: int = FILE_BYTES,
 ) -> None:
-    """Write one record per page into a new folder, whose part files are gzip WARC archives.
+    """Write one record per page into a new folder of ``*.warc.gz`` archives.
 
     Of equal payloads with ``min_revisit_bytes`` or more, the one with the least id is a response
     and the others are revisits of it. A response is sent in chunks, and split into segments if it
@@ -139,9 +154,11 @@ def write_warc(
 
     digests = pages.where(F.length("text") >= min_revisit_bytes).select("page_id", "digest")
     digests = store(digests, "payload-digests")
-    responses = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"))
-    revisits = digests.join(responses, "digest").where("page_id != refers_to").drop("digest")
-    pages = pages.join(broadcast_if_small(store(revisits, "revisits")), "page_id", "left")
+    groups = digests.groupBy("digest").agg(F.min("page_id"), F.count("*"))
+    responses = store(groups.toDF("digest", "refers_to", "copies").where("copies > 1"), "responses")
+    revisits = digests.join(responses, "digest").where("page_id != refers_to")
+    revisits = store(revisits.select("page_id", "refers_to"), "revisits")
+    pages = pages.join(broadcast_if_small(revisits), "page_id", "left")
 
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     format_pages = partial(_format_pages, date, segment_bytes, chunk_bytes)
@@ -149,6 +166,7 @@ def write_warc(
     writer = lines.select(F.col("line").cast("string")).write
     writer.option("maxRecordsPerFile", max(1, file_bytes // segment_bytes))
     writer.text(folder, compression="none", lineSep="\0")
+    _name_as_archives(pages.sparkSession, folder)
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +201,7 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     origin = F.coalesce(header("WARC-Segment-Origin-ID"), header("WARC-Record-ID"), "file")
     grouped = segments.groupBy(origin).agg(
         F.min_by(F.struct("file", "headers"), F.struct(segment.number, "file")).alias("first"),
-        F.array_sort(F.array_distinct(F.collect_list(segment))).alias("segments"),
+        F.array_sort(F.collect_set(segment)).alias("segments"),
     )
     ordered = F.col("segments")
     total_length = F.element_at(ordered, -1).total_length
