@@ -50,7 +50,8 @@ def test_sites_decide_unclear_texts_and_sparse_sites_lean_on_their_parents(spark
     rows = [(f"https://{site}/x", text) for site, texts in sections.items() for text in texts]
     rows += [(f"https://{site}/probe", UNCLEAR) for site in probes]
     docs = frame(spark, rows, "url string, text string")
-    judged = judge_quality(docs, by_characters(), host_and_section(F.col("url")), id_col="url").collect()
+    levels = host_and_section(F.col("url"))
+    judged = judge_quality(docs, by_characters(), levels, id_col="url").collect()
 
     assert all(row.keep == (row.text_quality > 0.5) for row in judged if row.doc_id.endswith("/x"))
     quality = {row.doc_id[8:].removesuffix("/probe"): row.quality for row in judged}
