@@ -4,6 +4,8 @@ A classifier gives each document a chance of being good. The mean chance of a si
 or a path on it, is shrunk towards that of its parent, and a host's towards that of the corpus, the
 more so the fewer documents it has. How strongly is estimated from how much the sites of that level
 really differ. The site's posterior then replaces the corpus's prior in the document's odds.
+
+Toxic words are evidence of another kind. No site makes up for them, so they reject by themselves.
 """
 
 import math
@@ -15,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.corpus import store, without_ids
+from tripmill.llm.marker_words import NO_MARKERS, MarkerWords
 from tripmill.llm.text_arrays import text_blocks
 from tripmill.llm.text_classifier import TextClassifier
 from tripmill.llm.urls import url_host, url_path
 from tripmill.operators.lookup import join_lookup
 
 MIN_QUALITY = 0.5
+MAX_TOXICITY = 0.5
 
 # A prior counts as this many documents. The upper end stands for sites that do not differ at all.
 WEAKEST_PRIOR = 1.0
@@ -36,11 +40,12 @@ def host_and_section(url: Column) -> list[Column]:
 
 
 def _add_evidence(
-    classifier: TextClassifier, batches: Iterator[pa.RecordBatch]
+    classifier: TextClassifier, toxic_words: MarkerWords, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         log_odds = pa.array(classifier.log_odds(block["text"]))
-        yield block.drop_columns("text").append_column("log_odds", log_odds)
+        judged = block.drop_columns("text").append_column("log_odds", log_odds)
+        yield judged.append_column("toxicity", pa.array(toxic_words.scores(block["text"])))
 
 
 def _chance(log_odds: Column) -> Column:
@@ -83,13 +88,15 @@ def judge_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_quality: float = MIN_QUALITY,
+    toxic_words: MarkerWords = NO_MARKERS,
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``text_quality``, ``site_prior``, ``quality`` and ``keep``.
+    """Per row: ``doc_id``, ``text_quality``, ``site_prior``, ``quality``, ``toxicity``, ``keep``.
 
     ``site_levels`` run from the widest to the narrowest, as in :func:`host_and_section`.
     ``text_quality`` is the classifier's chance. ``site_prior`` comes from the site's other
-    documents, so a text is never counted twice. ``quality`` combines both, and a row is kept at
-    ``min_quality`` or above.
+    documents, so a text is never counted twice. ``quality`` combines both. ``toxicity`` is the
+    text's score by ``toxic_words``. A row is kept at ``min_quality`` or above, unless its toxicity
+    exceeds ``MAX_TOXICITY``.
 
     Texts of any length are read whole, and null counts as empty. Null is a site like any other, and
     ids may be null. A repeated row is judged and counted each time. Other columns are ignored, and
@@ -103,8 +110,9 @@ def judge_quality(
         F.coalesce(text_col, F.lit("")).alias("text"),
         *(key.alias(name) for name, key in keys.items()),
     )
-    schema = f"{texts.drop('text').schema.toDDL()}, log_odds double"
-    evidence = store(texts.mapInArrow(partial(_add_evidence, classifier), schema), "evidence")
+    schema = f"{texts.drop('text').schema.toDDL()}, log_odds double, toxicity double"
+    add_evidence = partial(_add_evidence, classifier, toxic_words)
+    evidence = store(texts.mapInArrow(add_evidence, schema), "evidence")
 
     chance = _chance(F.col("log_odds"))
     corpus_prior = F.lit(evidence.agg(F.avg(chance)).first()[0]).cast("double")
@@ -132,7 +140,8 @@ def judge_quality(
         chance.alias("text_quality"),
         "site_prior",
         quality.alias("quality"),
-        (quality >= min_quality).alias("keep"),
+        "toxicity",
+        ((quality >= min_quality) & (F.col("toxicity") <= MAX_TOXICITY)).alias("keep"),
     )
 
 
@@ -143,7 +152,10 @@ def drop_low_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_quality: float = MIN_QUALITY,
+    toxic_words: MarkerWords = NO_MARKERS,
 ) -> DataFrame:
     """Remove every row whose id is rejected; the others, and those without an id, are unchanged."""
-    judged = judge_quality(docs, classifier, site_levels, id_col, text_col, min_quality)
+    judged = judge_quality(
+        docs, classifier, site_levels, id_col, text_col, min_quality, toxic_words
+    )
     return without_ids(docs, judged.where("NOT keep").select("doc_id"), id_col)

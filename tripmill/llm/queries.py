@@ -5,7 +5,7 @@ easy to compare. The folder holds these Parquet tables:
 
 =============  ==================================================
 ``documents``  ``doc_id``, ``text``, ``lang`` and ``source``
-``labels``     ``doc_id`` and a ``quality`` of 0 or 1, for some
+``labels``     ``doc_id``, ``quality`` and ``toxic``, for some
 ``benchmark``  ``item_id`` and ``text``
 ``pages``      ``page_id``, ``url`` and ``html``
 =============  ==================================================
@@ -19,6 +19,7 @@ from tripmill.llm.decontamination import find_benchmark_passages
 from tripmill.llm.exact_dedup import find_exact_copies
 from tripmill.llm.jaccard_join import JaccardJoin
 from tripmill.llm.language_model import score_texts, train_language_model
+from tripmill.llm.marker_words import train_marker_words
 from tripmill.llm.mixing import Recipe, count_words, mix_sources
 from tripmill.llm.quality import judge_quality
 from tripmill.llm.secret_scan import PATTERN_RULES, scan_secrets
@@ -133,9 +134,10 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's chance of being good, from its text and source, and whether to keep it."""
+    """Each document's quality by its text and source, its toxicity, and whether to keep it."""
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
-    return judge_quality(docs, train_text_classifier(docs, labels), site_levels())
+    classifier, toxic_words = train_text_classifier(docs, labels), train_marker_words(docs, labels)
+    return judge_quality(docs, classifier, site_levels(), toxic_words=toxic_words)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.llm.corpus import store
 from tripmill.llm.text_arrays import SPLIT_AT_WHITESPACE, split_words, text_blocks, text_bytes
 
 MAX_EXAMPLES = 50_000
@@ -98,19 +99,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block.drop_columns("text").append_column("features", features)
 
 
-def train_text_classifier(
-    docs: DataFrame,
-    labels: DataFrame,
-    label_col: str = "quality",
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    max_examples: int = MAX_EXAMPLES,
-) -> TextClassifier:
-    """Fit to at most ``max_examples`` labelled documents, those whose ids have the least hashes.
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str, size: int
+) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` for the ``size`` labelled ids that have the least hashes.
 
     ``labels`` has the id and a label of 0 or 1. Null labels and labels without a document are
-    ignored, repeated labels are averaged, and rows that share an id are one example. A null text is
-    empty. Without examples, every text gets even odds.
+    ignored, and repeated labels are averaged. A null text is empty.
     """
     texts = docs.select(id_col, F.coalesce(text_col, F.lit(""))).toDF("doc_id", "text")
     sample = (
@@ -120,9 +115,24 @@ def train_text_classifier(
         .agg(F.avg("label").alias("label"))
         .join(texts, "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
+        .limit(size)
     )
-    examples = texts.join(F.broadcast(sample), "doc_id")
+    return texts.join(F.broadcast(store(sample, "sample")), "doc_id")
+
+
+def train_text_classifier(
+    docs: DataFrame,
+    labels: DataFrame,
+    label_col: str = "quality",
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    max_examples: int = MAX_EXAMPLES,
+) -> TextClassifier:
+    """Fit to at most ``max_examples`` labelled documents, chosen by :func:`labelled_sample`.
+
+    Rows that share an id are one example. Without examples, every text gets even odds.
+    """
+    examples = labelled_sample(docs, labels, label_col, id_col, text_col, max_examples)
     schema = f"{examples.drop('text').schema.toDDL()}, features array<double>"
     described = examples.mapInArrow(_describe, schema).groupBy("doc_id", "label")
     table = described.agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
