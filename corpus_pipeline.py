@@ -16,6 +16,7 @@ from tripmill.llm.corpus import store
 from tripmill.llm.decontamination import drop_contaminated
 from tripmill.llm.exact_dedup import drop_exact_copies
 from tripmill.llm.jaccard_join import drop_near_duplicates
+from tripmill.llm.marker_words import train_marker_words
 from tripmill.llm.mixing import count_words, mix_sources
 from tripmill.llm.quality import drop_low_quality
 from tripmill.llm.queries import TRAINING_RECIPE, mixing_levels, read_corpus_table, site_levels
@@ -24,9 +25,10 @@ from tripmill.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that are more likely bad than good, given their text and source."""
-    classifier = train_text_classifier(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return drop_low_quality(docs, classifier, site_levels())
+    """Remove toxic documents, and those more likely bad than good given their text and source."""
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    classifier, toxic_words = train_text_classifier(docs, labels), train_marker_words(docs, labels)
+    return drop_low_quality(docs, classifier, site_levels(), toxic_words=toxic_words)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
