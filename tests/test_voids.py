@@ -28,6 +28,15 @@ def test_no_trip_that_a_void_may_cancel_is_passed_over(spark, limit, bystander):
     assert_same_rows(marked, [(10.0, True), (-10.0, True), (11.0, bystander)])
 
 
+def test_voids_too_many_to_broadcast_still_keep_most_trips_out_of_the_pairing(spark, tables):
+    kept = read_year(spark, tables).kept()
+    exact, filtered = (
+        with_pairing_candidates(kept, kept, limit).where("may_pair") for limit in (10**6, 1000)
+    )
+    assert exact.exceptAll(filtered).isEmpty()
+    assert exact.count() < filtered.count() < kept.count() / 50
+
+
 def test_only_voids_and_their_candidates_reach_the_pairing_shuffle(spark, tables):
     kept = read_year(spark, tables).kept()
     voids, tasks = kept.where("total_amount < 0").count(), kept.rdd.getNumPartitions()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.bloom import with_possible_membership
 from tripmill.operators.lookup import BROADCAST_LIMIT_BYTES, fits_broadcast
 from tripmill.schema import DROPOFF, PICKUP, ROUTE
 from tripmill.workspace import materialize
@@ -26,11 +27,11 @@ def with_pairing_candidates(
 ) -> DataFrame:
     """Add ``may_pair``, which is false only if no void among ``records`` has the row's identity.
 
-    The hashes of the voids' identities are broadcast. If they are too many, every row may pair.
+    The hashes of the voids' identities are broadcast, as a Bloom filter if they are too many.
     """
     key = F.xxhash64(*identity())
     voids = materialize(records.where(is_void()).select(key.alias("void_key")).distinct(), "voids")
     if not fits_broadcast(voids, broadcast_limit):
-        return rows.withColumn("may_pair", F.lit(True))
+        return with_possible_membership(rows, key, voids, "may_pair", broadcast_limit)
     marked = rows.join(F.broadcast(voids), key == F.col("void_key"), "left")
     return marked.withColumn("may_pair", F.isnotnull("void_key")).drop("void_key")
