@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, with_edits
 from tests.support import assert_same_rows, frame
+from tripmill.llm import marker_words
 from tripmill.llm.marker_words import train_marker_words
 from tripmill.llm.quality import drop_low_quality, judge_quality
 from tripmill.llm.queries import read_corpus_table, site_levels
@@ -55,6 +56,30 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert list(markers.scores(pa.array([harmless, *INSULTS])) > 0.5) == [False, True, True]
 
 
+@pytest.mark.parametrize("edits", [0, 1], ids=["exact copies", "near copies"])
+def test_a_much_copied_long_text_does_not_crowd_out_other_insults(spark, edits):
+    harmless = " ".join(f"rare{number}" for number in range(10_000))
+    copies = [f"{with_edits(harmless, edits, seed)} grumbler" for seed in range(20)]
+    markers = train_marker_words(*examples(spark, CLEAN, TOXIC + copies))
+    assert list(markers.scores(pa.array([harmless, *INSULTS])) > 0.5) == [False, True, True]
+
+
+def test_copies_of_a_text_support_its_words_once(spark):
+    once, often = (train_marker_words(*examples(spark, CLEAN, TOXIC * n)) for n in (1, 6))
+    assert [*zip(*once)] == [*zip(*often)]
+
+
+def test_the_size_of_a_pass_changes_no_marker(spark, monkeypatch):
+    # Once "a" is taken, "b" is too imprecise, and "c" has fallen behind "d".
+    groups = {"a b": 9, "a c": 8, "b": 2, "c d": 3, "d": 3, "e": 5}
+    toxic = [f"{words} {'!' * copy}" for words, size in groups.items() for copy in range(size)]
+    training = examples(spark, [*CLEAN, "b"], toxic)
+    at_once = train_marker_words(*training)
+    assert list(at_once.scores(pa.array([*"abcde"])) > 0) == [True, False, False, True, True]
+    monkeypatch.setattr(marker_words, "WORDS_AT_ONCE", 2)
+    assert [*zip(*train_marker_words(*training))] == [*zip(*at_once)]
+
+
 @pytest.mark.parametrize(
     "clean, toxic",
     [([], []), (CLEAN, []), ([], TOXIC), ([None], [""] * 9), (CLEAN[:1], CLEAN[:1] * 30)],

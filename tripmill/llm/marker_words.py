@@ -13,9 +13,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tripmill.llm.corpus import store, without_ids
 from tripmill.llm.text_arrays import SPLIT_AT_PUNCTUATION, split_words, text_blocks, text_bytes
 from tripmill.llm.text_classifier import MAX_EXAMPLES, labelled_sample
 
@@ -26,8 +27,11 @@ MIN_PRECISION = 0.9
 # It is also this much more common among the positive examples, in case most examples are positive.
 MIN_LIFT = 10
 
-# The size of the model. Each example reaches the fit as one bit per word of this shortlist.
-MOST_MARKERS = 4096
+# One pass collects a bit per example for this many words. The others wait for a later pass.
+WORDS_AT_ONCE = 4096
+
+# Labels are multiples of this, so that their sums are exact in any order.
+LABEL_STEP = 2.0**-20
 
 COUNT_BLOCK_BYTES = 2 << 20
 
@@ -68,21 +72,32 @@ def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch([distinct, *counts], ["word", "positive", "negative"])
 
 
-def _shortlist(examples: DataFrame, positives: float, negatives: float) -> MarkerWords:
-    """The words that qualify as markers by their counts, the best supported first."""
-    positive, negative = F.col("positive"), F.col("negative")
-    best = (
+def _distinct_examples(sample: DataFrame) -> DataFrame:
+    """Each distinct ``text`` with its mean ``label``. Texts that share an id are read as one."""
+    text = F.array_join(F.array_sort(F.collect_set("text")), " ")
+    label = F.round(F.avg("label") / LABEL_STEP) * LABEL_STEP
+    by_id = sample.groupBy("doc_id", "label").agg(text.alias("text"))
+    return by_id.groupBy("text").agg(label.alias("label"))
+
+
+def _word_counts(examples: DataFrame) -> DataFrame:
+    return (
         examples.mapInArrow(_count_examples, "word long, positive double, negative double")
         .groupBy("word")
-        .agg(F.sum(positive).alias("positive"), F.sum(negative).alias("negative"))
+        .agg(F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
+    )
+
+
+def _candidates(examples: DataFrame, positives: float, negatives: float) -> DataFrame:
+    """All words that qualify as markers. ``gain`` is the part of ``support`` still unexplained."""
+    positive, negative = F.col("positive"), F.col("negative")
+    return (
+        _word_counts(examples)
         .where((positive >= MIN_SUPPORT) & (positive >= MIN_PRECISION * (positive + negative)))
         .where(positive * negatives >= MIN_LIFT * negative * positives)
-        .orderBy(positive.desc(), "word")
-        .limit(MOST_MARKERS)
-        .collect()
+        .select("word", positive / (positive + negative + 1), positive, positive)
+        .toDF("word", "precision", "support", "gain")
     )
-    precisions = [row.positive / (row.positive + row.negative + 1) for row in best]
-    return MarkerWords(np.array([row.word for row in best], np.int64), np.array(precisions))
 
 
 def _mark(hashes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,24 +110,58 @@ def _mark(hashes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield block.drop_columns("text").take(marked).append_column("bits", rows)
 
 
-def _needed(bits: np.ndarray, labels: np.ndarray, words: int) -> list[int]:
+def _unmarked(markers: MarkerWords, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, COUNT_BLOCK_BYTES):
+        yield block.filter(markers.scores(block["text"]) == 0)
+
+
+def _as_markers(candidates: list[Row]) -> MarkerWords:
+    hashes = np.array([row.word for row in candidates], np.int64)
+    return MarkerWords(hashes, np.array([row.precision for row in candidates]))
+
+
+def _decide(examples: DataFrame, best: list[Row]) -> tuple[list[Row], list[Row]]:
     """Again and again, take the word that explains the most positive examples not yet explained.
 
-    Copies of one positive text lend support to all its words, but only one of them is needed.
+    Near copies of one positive text lend support to all its words, but only one of them is needed.
+    Returns the words taken, and those refused as too imprecise on the unexplained examples. A pass
+    ends when the first word beyond ``WORDS_AT_ONCE`` is in front, so that size changes no choice.
     """
-    needed, unexplained = [], np.ones(len(labels), bool)
+    mark = partial(_mark, _as_markers(best[:WORDS_AT_ONCE]).hashes)
+    marked = examples.mapInArrow(mark, "label double, bits binary").toArrow()
+    bits = text_bytes(marked["bits"].combine_chunks())[0].reshape(len(marked), -1)
+    labels = marked["label"].to_numpy()
+    taken, refused, unexplained = [], [], np.ones(len(labels), bool)
     # Gains only shrink, so a word is counted again only when its last count puts it in front.
-    queue = [(-np.inf, place) for place in range(words)]
-    while queue:
-        rank, place = heapq.heappop(queue)
+    queue = sorted((-row.gain, -row.support, row.word, place) for place, row in enumerate(best))
+    while queue and queue[0][-1] < WORDS_AT_ONCE:
+        rank, *ties, place = heapq.heappop(queue)
         new = unexplained & (bits[:, place // 8] & (1 << place % 8) != 0)
         gain = labels[new].sum()
         if 0 < gain < -rank:
-            heapq.heappush(queue, (-gain, place))
+            heapq.heappush(queue, (-gain, *ties, place))
         elif gain and gain >= MIN_PRECISION * new.sum():
-            needed.append(place)
+            taken.append(best[place])
             unexplained &= ~new
-    return needed
+        elif gain:
+            refused.append(best[place])
+    return taken, refused
+
+
+def _needed(examples: DataFrame, candidates: DataFrame) -> Iterator[Row]:
+    """Decide on the best candidates and count the others again, until none gains anything."""
+    order = F.desc("gain"), F.desc("support"), "word"
+    while best := candidates.orderBy(*order).take(WORDS_AT_ONCE + 1):
+        taken, refused = _decide(examples, best)
+        yield from taken
+        if len(best) <= WORDS_AT_ONCE:
+            return
+        unexplained = examples.mapInArrow(partial(_unmarked, _as_markers(taken)), examples.schema)
+        examples = store(unexplained, "examples")
+        gains = _word_counts(examples).select("word", F.col("positive").alias("gain"))
+        decided = pa.table({"word": _as_markers(taken + refused).hashes})
+        waiting = without_ids(candidates, examples.sparkSession.createDataFrame(decided), "word")
+        candidates = store(waiting.drop("gain").join(gains.where("gain > 0"), "word"), "candidates")
 
 
 def train_marker_words(
@@ -125,20 +174,15 @@ def train_marker_words(
 ) -> MarkerWords:
     """Learn the markers of label 1 from the whole texts of at most ``max_examples`` labelled ids.
 
-    Examples are chosen by :func:`labelled_sample`, and a repeated row adds support each time, but
-    only one row per id is collected. Equally supported words are tried in the order of their
-    hashes. Without examples of both labels there are no markers.
+    Examples are chosen by :func:`labelled_sample`. Rows that share an id are one example, and so
+    are copies of a text, with their mean label. Every word that qualifies is considered, however
+    many there are, and equally supported ones in the order of their hashes. Without examples of
+    both labels there are no markers.
     """
-    examples = labelled_sample(docs, labels, label_col, id_col, text_col, max_examples)
+    sample = labelled_sample(docs, labels, label_col, id_col, text_col, max_examples)
+    examples = store(_distinct_examples(sample), "examples")
     positives, negatives = examples.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     if not positives or not negatives:
         return NO_MARKERS
-    hashes, precisions = _shortlist(examples, positives, negatives)
-    if not len(hashes):
-        return NO_MARKERS
-    schema = f"{examples.drop('text').schema.toDDL()}, bits binary"
-    by_id = examples.mapInArrow(partial(_mark, hashes), schema).groupBy("doc_id", "label")
-    marked = by_id.agg(F.max("bits").alias("bits")).toArrow()
-    bits = text_bytes(marked["bits"].combine_chunks())[0].reshape(len(marked), -1)
-    needed = _needed(bits, marked["label"].to_numpy(), len(hashes))
-    return MarkerWords(hashes[needed], precisions[needed])
+    candidates = store(_candidates(examples, positives, negatives), "candidates")
+    return _as_markers(list(_needed(examples, candidates)))
