@@ -1,6 +1,7 @@
 """All credentials here are made up for the tests."""
 
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,24 @@ def test_a_random_stretch_is_found_inside_a_dull_candidate(spark):
     ]
 
 
+def test_bare_keys_of_one_case_are_found(spark):
+    rng = random.Random(3)
+    alphabets = [string.ascii_lowercase + digits for digits in (string.digits, "234567")]
+    alphabets += [alphabet.upper() for alphabet in alphabets]
+    cases = [(alphabet, length) for alphabet in alphabets for length in (16, 20, 24, 32)]
+    keys = ["".join(rng.choices(alphabet, k=length)) for alphabet, length in cases * 200]
+    spans = spans_of(spark, [f"use {key}." for key in keys])
+    for first, (_, length) in enumerate(cases):
+        found = [(4, 4 + length) in (s[1:] for s in own) for own in spans[first :: len(cases)]]
+        # A short key may have no digit, and is then allowed as a word.
+        assert sum(found) / len(found) > (0.97 if length >= 24 else 0.9)
+
+
+def test_long_words_numbers_and_short_hex_ids_are_no_keys(spark):
+    harmless = ["uncopyrightables", "UNCOPYRIGHTABLES", "3141592653589793", "9f3b7a1ce05d4826"]
+    assert not any(spans_of(spark, [*harmless, "test1test2test3test4"]))
+
+
 def test_the_allow_list_suppresses_entropy_spans_but_no_patterns(spark):
     harmless = [
         "TheQuickBrownFoxJumpsOverLazyDogs",

@@ -27,12 +27,16 @@ class PatternRule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` is a secret if some ``window`` of it has ``min_bits`` per character."""
+    """A run of ``alphabet`` is a secret if some ``window`` of it has ``min_bits`` per character.
+
+    A run that keeps to one of the ``narrower`` alphabets is left to the class of that alphabet.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    narrower: tuple[str, ...] = ()
 
 
 PATTERN_RULES = (
@@ -46,10 +50,17 @@ PATTERN_RULES = (
     PatternRule("hex", "[0-9a-f]{24,}"),
 )
 
-# A random window of 24 characters has about 3.5 bits each in hexadecimal and 4.2 in base 64.
+BASE32 = string.ascii_uppercase + "234567"
+BASE36 = string.ascii_lowercase + string.digits
+
+# A random window of 24 characters has about 3.5 bits each in hexadecimal and 4.2 in base 64. One of
+# 16 has about 3.6 in base 32 or 36. Lower-case base 32 is found as base 36.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 24, 3.0),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass("entropy_base32", BASE32, 16, 3.0, (string.hexdigits,)),
+    CharacterClass("entropy_base36", BASE36, 16, 3.0, (string.hexdigits,)),
+    CharacterClass("entropy_base36_upper", BASE36.upper(), 16, 3.0, (string.hexdigits, BASE32)),
 )
 
 # Strings that look random and are harmless: numbers, UUIDs, words joined into a name or a path,
@@ -144,8 +155,10 @@ def _pattern_spans(text: Column, rule: PatternRule, rank: int) -> Column:
 def _entropy_spans(
     text: Column, characters: CharacterClass, rank: int, allow_list: Sequence[str]
 ) -> Column:
+    skipped = [*allow_list, *(f"^[{re.escape(alphabet)}]+$" for alphabet in characters.narrower)]
+
     def suspect(match: Column) -> Column:
-        return ~F.array_contains(F.array(F.lit(False), *map(match.value.rlike, allow_list)), True)
+        return ~F.array_contains(F.array(F.lit(False), *map(match.value.rlike, skipped)), True)
 
     def measured(match: Column) -> Column:
         return _span(match, rank, characters.kind, peak_entropy(match.value, characters))
