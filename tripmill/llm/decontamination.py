@@ -4,18 +4,19 @@ Of the k-grams in every run of ``window`` words, the one with the least hash is
 runs choose the same k-gram, so every shared run has a fingerprint on both sides. Joining the
 fingerprints gives hits, and extending a hit word by word shows whether a whole run is shared.
 
-The join happens inside the tasks that read the corpus, so texts are never shuffled. The benchmark
-is broadcast in blocks of bounded size, and a larger one costs one more scan per block.
+Executors winnow the benchmark into a stored table. While that is measured to be small, it is
+broadcast and joined inside the tasks that read the corpus. A larger one is joined by a shuffle, in
+which each fingerprint carries the words around it.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.llm.corpus import store, texts_by_id, without_ids
@@ -30,16 +31,18 @@ from tripmill.llm.text_arrays import (
     text_blocks,
     window_minima,
 )
+from tripmill.operators.bloom import with_possible_membership
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 BENCHMARK_BLOCK_BYTES = 32 << 20
 
-# What an item takes in the index apart from its id and its words.
+# What an item takes in the index apart from its id, its words and its fingerprints.
 ITEM_BYTES = 32
 
 HITS_AT_ONCE = 1 << 19
-ITEM_SCHEMA = pa.schema({"item_id": pa.string(), "text": pa.string()})
+ITEM_SCHEMA = "item_id string, run long, words array<long>, hashes array<long>, places array<long>"
+CONTEXT_SCHEMA = "run long, hash long, before array<long>, after array<long>"
 SCAN_SCHEMA = "doc_id long, n_words long, spans array<struct<start long, end long, item_id string>>"
 
 
@@ -63,34 +66,56 @@ def winnow(words: Words, run: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[positions], positions
 
 
-def _index(items: pa.RecordBatch, window: int) -> ItemIndex:
-    blocks = list(text_blocks([items])) or [items]
-    parts = [split_words(block["text"], SPLIT_AT_PUNCTUATION) for block in blocks]
-    counts = np.concatenate([part.counts for part in parts])
-    words = Words(np.concatenate([part.hashes for part in parts]), offsets_of(counts))
-    runs = np.minimum(counts, window)
+def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets, values.view(np.int64))
+
+
+def _winnow_items(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's run length and words, and the hashes and places of its fingerprints."""
+    for block in text_blocks(batches):
+        words = split_words(block["text"], SPLIT_AT_PUNCTUATION)
+        runs = np.minimum(words.counts, window)
+        for run in np.unique(runs[runs > 0]).tolist():
+            own = runs == run
+            items = Words(words.hashes[np.repeat(own, words.counts)], offsets_of(words.counts[own]))
+            hashes, positions = winnow(items, run)
+            by_item = np.searchsorted(positions, items.offsets)
+            yield pa.record_batch(
+                {
+                    "item_id": block["item_id"].filter(own),
+                    "run": runs[own],
+                    "words": _lists(*items),
+                    "hashes": _lists(hashes, by_item),
+                    "places": _lists(positions - items.offsets[items.text_of(positions)], by_item),
+                }
+            )
+
+
+def _unpack(items: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of winnowed items, and the run length, hash and position of each fingerprint."""
+    values, hashes, places = (items[c].flatten().to_numpy() for c in ("words", "hashes", "places"))
+    words = Words(values.view(np.uint64), offsets_of(items["words"].value_lengths().to_numpy()))
+    item, _ = expand(items["places"].value_lengths().to_numpy())
+    positions = words.offsets[item] + places
+    return words, items["run"].to_numpy()[item], hashes.view(np.uint64), positions
+
+
+def _index_bytes(items: DataFrame) -> int:
+    numbers = F.size("words").cast("long") + F.size("hashes") + F.size("places")
+    return items.agg(F.sum(F.octet_length("item_id") + 8 * numbers + ITEM_BYTES)).first()[0] or 0
+
+
+def _index(table: pa.Table) -> ItemIndex:
+    items = pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
+    words, runs, hashes, positions = _unpack(items)
     fingerprints = {}
-    for run in np.unique(runs[runs > 0]).tolist():
-        hashes, positions = winnow(words, run)
-        own = np.flatnonzero(runs[words.text_of(positions)] == run)
+    for run in np.unique(runs).tolist():
+        own = np.flatnonzero(runs == run)
         own = own[np.argsort(hashes[own])]
         fingerprints[run] = hashes[own], positions[own]
     return ItemIndex(items["item_id"], *words, fingerprints)
 
 
-def _item_blocks(items: DataFrame, limit: int) -> Iterator[pa.RecordBatch]:
-    """The items in blocks of at most ``limit`` bytes or of one item; at least one block."""
-    block, size = [], 0
-    weight = F.octet_length("item_id") + F.octet_length("text") + ITEM_BYTES
-    for item in items.withColumn("bytes", weight).toLocalIterator():
-        if block and size + item.bytes > limit:
-            yield pa.RecordBatch.from_pylist(block, ITEM_SCHEMA)
-            block, size = [], 0
-        block.append(item.asDict())
-        size += item.bytes
-    yield pa.RecordBatch.from_pylist(block, ITEM_SCHEMA)
-
-
 def _extend(
     doc: Words, item: Words, at_doc: np.ndarray, at_item: np.ndarray, run: int
 ) -> np.ndarray:
@@ -161,6 +186,94 @@ def _scan(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         )
 
 
+def _join_by_broadcast(texts: DataFrame, items: DataFrame) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(_index(items.toArrow())))
+    found = store(texts.mapInArrow(partial(_scan, shared), SCAN_SCHEMA), "passages")
+    shared.destroy()
+    return found
+
+
+def _contexts(words: Words, runs: np.ndarray, hashes: np.ndarray, positions: np.ndarray) -> dict:
+    """Columns of fingerprints with up to one run of their text each way, the nearest word first."""
+
+    def following(first: int, direction: int, room: np.ndarray) -> pa.Array:
+        sizes = np.minimum(room, runs)
+        row, step = expand(sizes)
+        return _lists(words.hashes[positions[row] + first + direction * step], offsets_of(sizes))
+
+    text = words.text_of(positions)
+    before = following(-1, -1, positions - words.offsets[text])
+    after = following(0, 1, words.offsets[text + 1] - positions)
+    return {"run": runs, "hash": hashes.view(np.int64), "before": before, "after": after}
+
+
+def _item_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for items in batches:
+        words, runs, hashes, positions = _unpack(items)
+        names = {name: items[name].take(words.text_of(positions)) for name in ("item", "item_id")}
+        yield pa.record_batch(names | _contexts(words, runs, hashes, positions))
+
+
+def _doc_contexts(runs: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches):
+        words = split_words(block["text"], SPLIT_AT_PUNCTUATION)
+        for run in runs:
+            hashes, positions = winnow(words, run)
+            text = words.text_of(positions)
+            where = {"doc_id": block["doc_id"].take(text), "place": positions - words.offsets[text]}
+            contexts = _contexts(words, np.full(len(hashes), run), hashes, positions)
+            yield pa.record_batch(where | contexts)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches):
+        counts = split_words(block["text"], SPLIT_AT_PUNCTUATION).counts
+        yield pa.record_batch({"doc_id": block["doc_id"], "n_words": counts})
+
+
+def _extended_hits(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Document, item, start and end for the hits that lie in a shared run.
+
+    A Bloom filter keeps most fingerprints without a partner out of the shuffle, and loses no hit.
+    """
+
+    def equal_words(side: str) -> Column:
+        equal = F.zip_with(side, f"item_{side}", lambda own, other: own.eqNullSafe(other))
+        return F.array_position(F.array_append(equal, False), False) - 1
+
+    runs = [row.run for row in items.select("run").distinct().collect()]
+    in_items = items.mapInArrow(_item_contexts, f"item long, item_id string, {CONTEXT_SCHEMA}")
+    in_items = in_items.withColumnsRenamed({"before": "item_before", "after": "item_after"})
+    schema = f"doc_id long, place long, {CONTEXT_SCHEMA}"
+    in_docs = texts.mapInArrow(partial(_doc_contexts, runs), schema)
+    hashes = items.select(F.explode("hashes"))
+    start, end = F.col("place") - equal_words("before"), F.col("place") + equal_words("after")
+    return (
+        with_possible_membership(in_docs, F.col("hash"), hashes, "possible")
+        .where("possible")
+        .join(in_items.hint("merge"), ["run", "hash"])
+        .where(end - start >= F.col("run"))
+        .select("doc_id", "item", "item_id", start.alias("start"), end.alias("end"))
+    )
+
+
+def _join_by_shuffle(texts: DataFrame, items: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("doc_id", "item").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (
+        _extended_hits(texts, items)
+        .withColumn("begins", F.col("start") >= reach)
+        .withColumn("passage", F.count_if("begins").over(in_order))
+        .groupBy("doc_id", "item", "item_id", "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "end", "item_id")).alias("spans"))
+    )
+    sizes = texts.mapInArrow(_count_words, "doc_id long, n_words long")
+    found = sizes.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    return store(found, "passages")
+
+
 def _covered_words(sorted_spans: Column) -> Column:
     def add(seen: Column, span: Column) -> Column:
         reach = F.greatest(seen.reach, span.end)
@@ -190,18 +303,17 @@ def find_benchmark_passages(
     either side. Items that share an id are all searched, and a null ``item_id`` reads as empty.
     Documents without an id are left out, and of those that share one the greatest text counts.
     Other columns are ignored. An empty benchmark hits nothing, and no documents give no rows.
+
+    A benchmark whose index fits ``block_bytes`` is broadcast. The result is the same either way.
     """
     if window < 1:
         raise ValueError("window must be at least one word.")
     texts = texts_by_id(docs, id_col, text_col)
     items = benchmark.select(F.col("item_id").cast("string"), "text").fillna("")
-    scans = []
-    for block in _item_blocks(items, block_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(_index(block, window)))
-        scans.append(store(texts.mapInArrow(partial(_scan, shared), SCAN_SCHEMA), "passages"))
-        shared.destroy()
-    spans = F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans")
-    found = reduce(DataFrame.union, scans).groupBy("doc_id", "n_words").agg(spans)
+    items = items.mapInArrow(partial(_winnow_items, window), ITEM_SCHEMA)
+    items = store(items.withColumn("item", F.monotonically_increasing_id()), "fingerprints")
+    join = _join_by_broadcast if _index_bytes(items) <= block_bytes else _join_by_shuffle
+    found = join(texts, items).withColumn("spans", F.array_sort("spans"))
     return found.withColumn("n_hit", _covered_words(F.col("spans")))
 
 
