@@ -20,6 +20,7 @@ from tripmill.functions.calendar import month_of
 from tripmill.functions.measures import nearest_cent
 from tripmill.jobs.monthly_table import read_monthly_table, write_monthly_table
 from tripmill.models.limits import believable_amount, believable_distance, believable_duration
+from tripmill.operators.copies import count_copies
 from tripmill.operators.prepare import rejection_reason, with_duration
 from tripmill.operators.trip_sets import TripYear
 from tripmill.operators.voids import identity, is_void, with_pairing_candidates
@@ -71,7 +72,7 @@ class CuratedTrips:
         if exists(self.spark, self.folder):
             raise FileExistsError(f"{self.folder} already exists.")
         kept = trips.kept()
-        distinct = kept.groupBy(*TRIP_COLUMNS).agg(F.count("*").alias("copies"))
+        distinct = count_copies(kept)
         distinct = materialize(with_pairing_candidates(distinct, kept), "distinct", ["may_pair"])
         judged = _with_outcome(distinct).select(*QUARANTINE_SCHEMA.names)
 

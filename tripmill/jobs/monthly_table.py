@@ -11,6 +11,7 @@ from tripmill.functions.calendar import in_months
 from tripmill.functions.measures import nearest_cent
 from tripmill.operators.trip_sets import TripYear
 from tripmill.schema import DROPOFF, PICKUP, PREPARED_COLUMNS, PREPARED_SCHEMA
+from tripmill.sources.partitioned import write_partitioned
 from tripmill.sources.storage import exists
 from tripmill.sources.tables import YearSource, open_year
 from tripmill.workspace import scratch_path
@@ -22,7 +23,7 @@ def write_monthly_table(trips: TripYear, folder: str) -> None:
     Every scanning task writes its own files. Gathering the rows by month would shuffle the whole
     year, and leave twelve tasks to write it.
     """
-    trips.prepared().write.partitionBy(PICKUP.month).parquet(folder)
+    write_partitioned(trips.records.sparkSession, trips.prepared().write, folder, [PICKUP.month])
 
 
 def reload_month(trips: TripYear, folder: str, month: int, allow_empty: bool = False) -> None:

@@ -13,6 +13,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.sources.partitioned import write_partitioned
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -46,7 +48,10 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    if partition_by:
+        write_partitioned(spark, rows.write, path, partition_by)
+    else:
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
