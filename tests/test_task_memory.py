@@ -11,6 +11,7 @@ import pytest
 from tests.conftest import QUICK_COMPILATION
 from tests.support import ZONES, trip, write_tables
 from tripmill.jobs.curation import curated_trip_table
+from tripmill.plans.quality import trip_quality_by_month
 from tripmill.schema import TRIP_SCHEMA
 from tripmill.session import build_session
 
@@ -21,6 +22,7 @@ TRIP_BYTES = TRIPS * len(TRIP_SCHEMA) * 8
 
 JOBS = [
     curated_trip_table,
+    trip_quality_by_month,
 ]
 
 

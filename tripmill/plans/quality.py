@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.calendar import month_of
+from tripmill.operators.copies import count_copies
 from tripmill.operators.lookup import join_lookup
-from tripmill.schema import DEFAULT_YEAR, DROPOFF, PICKUP, SIDES, TRIP_COLUMNS
+from tripmill.schema import DEFAULT_YEAR, DROPOFF, PICKUP, SIDES
 from tripmill.sources.csv_audit import audit_line_archive
 from tripmill.sources.tables import YearSource, open_year, read_table
 
@@ -26,11 +27,11 @@ def _copies_where(condition: Column) -> Column:
 def trip_quality_by_month(spark: SparkSession, source: YearSource) -> DataFrame:
     """Per pickup month, the suspect trips that survive preparation; a trip may count repeatedly.
 
-    Finding exact copies takes one shuffle on all 17 columns. Copies are merged before it, so a
-    record repeated a billion times is no heavier than any other, and the other counts ride along.
+    Exact copies are found first, by a scan for repeated hashes and one for their records. Only
+    those are shuffled and compared in all 17 columns; the others are counted where they are read.
     """
     trips = open_year(spark, source)
-    records = trips.kept().groupBy(*TRIP_COLUMNS).agg(F.count("*").alias("copies"))
+    records = count_copies(trips.kept())
     for side in SIDES:
         listed = trips.zones.select("location_id", F.lit(True))
         records = join_lookup(
