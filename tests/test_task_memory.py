@@ -10,19 +10,36 @@ import pytest
 
 from tests.conftest import QUICK_COMPILATION
 from tests.support import ZONES, trip, write_tables
+from tripmill import TripYear
 from tripmill.jobs.curation import curated_trip_table
+from tripmill.jobs.monthly_table import enriched_table_by_month
 from tripmill.plans.quality import trip_quality_by_month
 from tripmill.schema import TRIP_SCHEMA
 from tripmill.session import build_session
+from tripmill.sources.tables import read_table
+from tripmill.streaming.live_tables import LivePreparedTrips
+from tripmill.workspace import scratch_path
 
 TRIPS = 100_000
 
 # The least that the trips take in memory: eight bytes for each field.
 TRIP_BYTES = TRIPS * len(TRIP_SCHEMA) * 8
 
+
+def streamed_trips(spark, folder):
+    files = spark.readStream.schema(TRIP_SCHEMA).option("pathGlobFilter", "trips.parquet")
+    trips = TripYear(files.parquet(folder), read_table(spark, folder, "zones"))
+    table = LivePreparedTrips(spark, scratch_path(spark, "live"))
+    table.catch_up(trips)
+    assert table.read().count() == TRIPS
+    return table.read().limit(1)
+
+
 JOBS = [
     curated_trip_table,
     trip_quality_by_month,
+    enriched_table_by_month,
+    streamed_trips,
 ]
 
 

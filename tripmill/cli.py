@@ -125,7 +125,7 @@ def _watch(args: Arguments) -> None:
     spark = build_session()
     records = watch_csv_folder(spark, args.input, args.files_per_batch)
     trips = UncheckedTripYear(records, read_zones(spark, args.lookup), args.year)
-    LIVE_TABLES[args.table](spark, args.output).start(trips, args.every).awaitTermination()
+    LIVE_TABLES[args.table](spark, args.output).run(trips, args.every)
 
 
 def _option_groups() -> dict[str, argparse.ArgumentParser]:

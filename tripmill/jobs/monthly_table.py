@@ -43,7 +43,7 @@ def reload_month(trips: TripYear, folder: str, month: int, allow_empty: bool = F
     rows = trips.prepared().where(in_months(PICKUP.time, trips.year, month, month))
     if not rows.isEmpty():
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PICKUP.month).parquet(folder)
+        write_partitioned(spark, writer, folder, [PICKUP.month])
     elif allow_empty:
         # A dynamic overwrite would pass over a month that has no trips any more.
         partition = f"{folder}/{PICKUP.month}={month}"

@@ -23,6 +23,7 @@ from tripmill.operators.lookup import fits_broadcast
 from tripmill.operators.ranking import busiest_zones_first, zone_counts
 from tripmill.operators.trip_sets import TripYear
 from tripmill.schema import PICKUP, PREPARED_SCHEMA
+from tripmill.sources.partitioned import SMALL_ROW_GROUPS, unsorted_writes
 from tripmill.sources.storage import exists
 from tripmill.sources.versioned_table import VersionedTable
 from tripmill.workspace import cached
@@ -60,9 +61,13 @@ class LiveTable(ABC):
         writer = self._writer(trips).option("checkpointLocation", self.checkpoint_folder)
         return writer.trigger(**trigger).start()
 
+    def run(self, trips: TripYear, every: str | None = None) -> None:
+        """Like :meth:`start`, but wait until the query ends."""
+        self.start(trips, every).awaitTermination()
+
     def catch_up(self, trips: TripYear) -> None:
         """Take in the files that have landed since the last run, and wait until that is done."""
-        self.start(trips).awaitTermination()
+        self.run(trips)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -76,6 +81,11 @@ class LiveTable(ABC):
 class LivePreparedTrips(LiveTable):
     """The prepared trips, appended to a Parquet table that is partitioned by pickup month."""
 
+    def run(self, trips: TripYear, every: str | None = None) -> None:
+        # A file sink reads the session's settings at every batch, not when its query starts.
+        with unsorted_writes(self.spark):
+            super().run(trips, every)
+
     def read(self) -> DataFrame:
         if not exists(self.spark, self.table_folder):
             return self.spark.createDataFrame([], PREPARED_SCHEMA)
@@ -83,7 +93,7 @@ class LivePreparedTrips(LiveTable):
 
     def _writer(self, trips: TripYear) -> DataStreamWriter:
         writer = trips.prepared().writeStream.format("parquet").partitionBy(PICKUP.month)
-        return writer.option("path", self.table_folder)
+        return writer.options(**SMALL_ROW_GROUPS).option("path", self.table_folder)
 
 
 class LiveAggregate(LiveTable):
