@@ -1,9 +1,20 @@
 import pytest
 
-from tests.support import ZONES, assert_same_rows, trip, void_of, year_of
+from tests.support import (
+    ZONES,
+    assert_matches_sql,
+    assert_same_rows,
+    odd_trips,
+    trip,
+    void_of,
+    write_tables,
+    year_of,
+)
 from tripmill.jobs import curation
 from tripmill.jobs.curation import CuratedTrips
 from tripmill.schema import PREPARED_COLUMNS, TRIP_COLUMNS
+from tripmill.sources.tables import read_year
+from tripmill.sql_definitions import sql_definition
 
 
 def test_every_record_is_stored_once_with_its_outcome(spark, tmp_path, monkeypatch):
@@ -34,6 +45,19 @@ def test_every_record_is_stored_once_with_its_outcome(spark, tmp_path, monkeypat
         curated.publish(year_of(spark, []))
 
 
+@pytest.mark.parametrize("times", [1, 2], ids=["once", "twice"])
+def test_no_record_with_nulls_falls_between_the_tables(spark, tmp_path, times):
+    records = [*odd_trips(), *(trip() | {name: None} for name in TRIP_COLUMNS)] * times
+    folder = write_tables(tmp_path / "input", trips=records, zones=ZONES)
+    curated = CuratedTrips(spark, str(tmp_path / "curated"))
+    curated.publish(read_year(spark, folder))
+
+    trusted, quarantine = (table.select(*TRIP_COLUMNS) for table in curated.read())
+    assert_same_rows(trusted.union(quarantine), read_year(spark, folder).records)
+    for reader in curated, CuratedTrips(spark, curated.folder):
+        assert_matches_sql(reader.totals(), folder, sql_definition("curated_trip_table"))
+
+
 def test_tables_that_do_not_add_up_to_the_input_are_not_published(spark, tmp_path):
     curated = CuratedTrips(spark, str(tmp_path / "curated"))
     with pytest.raises(ValueError, match="1 records were read, but 2 were stored"):

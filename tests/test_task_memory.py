@@ -1,7 +1,7 @@
-"""No task holds the records that it reads, as measured by Spark's event log."""
+"""What tasks hold in memory and how many rows they read, as measured by Spark's event log."""
 
 import json
-from collections import Counter
+from collections import defaultdict
 from concurrent.futures import ProcessPoolExecutor
 from datetime import datetime, timedelta
 from multiprocessing import get_context
@@ -64,8 +64,8 @@ def run_jobs(folder):
 
 
 @pytest.fixture(scope="module")
-def peak_bytes(tmp_path_factory):
-    """The most memory that one task of each job took, on trips of all months but mostly June."""
+def task_metrics(tmp_path_factory):
+    """The metrics of each job's tasks, on trips of all months but mostly June."""
     folder = tmp_path_factory.mktemp("task_memory")
     (folder / "events").mkdir()
     starts = [datetime(2017, month, 28) for month in range(1, 13)] * 2
@@ -76,16 +76,21 @@ def peak_bytes(tmp_path_factory):
         process.submit(run_jobs, folder).result()
 
     (log,) = (folder / "events").glob("local-*")
-    jobs, peaks = {}, Counter()
+    jobs, metrics = {}, defaultdict(list)
     for event in map(json.loads, log.read_text().splitlines()):
         if event["Event"] == "SparkListenerStageSubmitted":
             jobs[event["Stage Info"]["Stage ID"]] = event["Properties"]["job"]
         elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-            job = jobs[event["Stage ID"]]
-            peaks[job] = max(peaks[job], event["Task Metrics"]["Peak Execution Memory"])
-    return peaks
+            metrics[jobs[event["Stage ID"]]].append(event["Task Metrics"])
+    return metrics
 
 
 @pytest.mark.parametrize("job", [job.__name__ for job in JOBS])
-def test_a_task_takes_less_memory_than_its_trips_would(peak_bytes, job):
-    assert 0 < peak_bytes[job] < TRIP_BYTES
+def test_a_task_takes_less_memory_than_its_trips_would(task_metrics, job):
+    assert 0 < max(task["Peak Execution Memory"] for task in task_metrics[job]) < TRIP_BYTES
+
+
+def test_curation_reads_a_plain_trip_five_times_and_writes_it_once(task_metrics):
+    tasks = task_metrics[curated_trip_table.__name__]
+    assert TRIPS < sum(task["Input Metrics"]["Records Read"] for task in tasks) < 5.1 * TRIPS
+    assert TRIPS <= sum(task["Output Metrics"]["Records Written"] for task in tasks) < 1.1 * TRIPS

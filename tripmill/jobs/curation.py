@@ -10,9 +10,12 @@ Each record gets the first ``outcome`` that applies:
 ``implausible``  its duration, distance or total is missing or beyond the believable limits
 ``trusted``      none of the above
 ===============  ==========================================================================
+
+Most records are plainly trusted, and go straight from the input to their table. Only the doubtful
+ones are set aside, to be compared and paired.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,8 +23,8 @@ from tripmill.functions.calendar import month_of
 from tripmill.functions.measures import nearest_cent
 from tripmill.jobs.monthly_table import read_monthly_table, write_monthly_table
 from tripmill.models.limits import believable_amount, believable_distance, believable_duration
-from tripmill.operators.copies import count_copies
-from tripmill.operators.prepare import rejection_reason, with_duration
+from tripmill.operators.copies import count_copies, with_copy_candidates
+from tripmill.operators.prepare import rejection_reason, with_duration, within_year
 from tripmill.operators.trip_sets import TripYear
 from tripmill.operators.voids import identity, is_void, with_pairing_candidates
 from tripmill.schema import PICKUP, TRIP_COLUMNS, TRIP_SCHEMA
@@ -38,6 +41,24 @@ QUARANTINE_SCHEMA = StructType([*TRIP_SCHEMA, StructField("outcome", StringType(
 COPIES_PER_BLOCK = 10_000
 
 
+def _is_believable() -> Column:
+    believable = believable_duration() & believable_distance() & believable_amount("total_amount")
+    return F.coalesce(believable, F.lit(False))
+
+
+def _screen(trips: TripYear) -> tuple[DataFrame, DataFrame, int]:
+    """The plainly trusted records, a stored table of all others, and the number of records read."""
+    kept, scan = trips.kept(), Observation()
+    # The count is that of the write below. It has no shuffle, so a repeated task counts only once.
+    records = trips.records.observe(scan, F.count("*").alias("records"))
+    marked = with_pairing_candidates(with_copy_candidates(records, kept, "may_repeat"), kept)
+    outside = rejection_reason(trips.year).isNotNull()
+    in_doubt = outside | F.col("may_repeat") | F.col("may_pair") | ~_is_believable()
+    timed = with_duration(marked)
+    doubtful = materialize(timed.where(in_doubt).select(*marked.columns), "doubtful")
+    return timed.where(~in_doubt).select(*TRIP_COLUMNS), doubtful, scan.get["records"]
+
+
 def _surplus_copies(distinct: DataFrame) -> DataFrame:
     surplus = F.col("copies") - 1
     starts = F.sequence(F.lit(0), surplus - 1, F.lit(COPIES_PER_BLOCK))
@@ -54,11 +75,19 @@ def _with_outcome(distinct: DataFrame) -> DataFrame:
     cancelled = place <= F.count_if(is_void()).over(same_trip)
     rows = distinct.where("may_pair").withColumn("cancelled", cancelled)
     rows = rows.union(distinct.where("NOT may_pair").withColumn("cancelled", F.lit(False)))
-    believable = believable_duration() & believable_distance() & believable_amount("total_amount")
+    believable = _is_believable()
     outcome = F.when(is_void(), "void").when(F.col("cancelled"), "voided").when(believable, TRUSTED)
     return with_duration(rows).withColumn("outcome", outcome.otherwise("implausible"))
 
 
+def _totals(trusted: DataFrame, quarantine: DataFrame) -> DataFrame:
+    records = quarantine.union(trusted.select(*TRIP_COLUMNS, F.lit(TRUSTED)))
+    month = F.when(F.col("outcome") != NOT_IN_YEAR, month_of(PICKUP.time))
+    return records.groupBy("outcome", month.alias(PICKUP.month)).agg(
+        F.count("*").alias("record_count"), nearest_cent(F.sum("total_amount")).alias("amount")
+    )
+
+
 class CuratedTrips:
     """The trusted table and the quarantine of one year, stored in ``folder``."""
 
@@ -66,19 +95,19 @@ class CuratedTrips:
         self.spark = spark
         self.folder = folder
         self._marker = f"{folder}/_PUBLISHED"
+        self._validated_totals: DataFrame | None = None
 
     def publish(self, trips: TripYear) -> None:
         """Write both tables into a new folder, and publish them if no record was lost or added."""
         if exists(self.spark, self.folder):
             raise FileExistsError(f"{self.folder} already exists.")
-        kept = trips.kept()
-        distinct = count_copies(kept)
-        distinct = materialize(with_pairing_candidates(distinct, kept), "distinct", ["may_pair"])
-        judged = _with_outcome(distinct).select(*QUARANTINE_SCHEMA.names)
+        plain, doubtful, read = _screen(trips)
+        distinct = count_copies(within_year(doubtful, trips.year), may_repeat="may_repeat")
+        judged = materialize(_with_outcome(distinct).select(*QUARANTINE_SCHEMA.names), "judged")
 
-        trusted = judged.where(F.col("outcome") == TRUSTED).drop("outcome")
+        trusted = plain.union(judged.where(F.col("outcome") == TRUSTED).drop("outcome"))
         write_monthly_table(TripYear(trusted, trips.zones, trips.year), f"{self.folder}/trusted")
-        outside = trips.records.where(rejection_reason(trips.year).isNotNull())
+        outside = doubtful.where(rejection_reason(trips.year).isNotNull())
         (
             judged.where(F.col("outcome") != TRUSTED)
             .union(_surplus_copies(distinct).select(*TRIP_COLUMNS, F.lit("copy")))
@@ -86,10 +115,12 @@ class CuratedTrips:
             .write.parquet(f"{self.folder}/quarantine")
         )
 
-        read, stored = trips.records.count(), sum(table.count() for table in self._tables())
+        totals = materialize(_totals(*self._tables()), "totals")
+        stored = sum(row.record_count for row in totals.collect())
         if stored != read:
             raise ValueError(f"Not published: {read} records were read, but {stored} were stored.")
         write_line(self.spark, self._marker, str(stored))
+        self._validated_totals = totals
 
     def read(self) -> tuple[DataFrame, DataFrame]:
         """The trusted trips with all prepared columns, and the other records with their outcome."""
@@ -99,12 +130,8 @@ class CuratedTrips:
 
     def totals(self) -> DataFrame:
         """The number and amount of the stored records per outcome and, in the year, per month."""
-        trusted, quarantine = self.read()
-        records = quarantine.union(trusted.select(*TRIP_COLUMNS, F.lit(TRUSTED)))
-        month = F.when(F.col("outcome") != NOT_IN_YEAR, month_of(PICKUP.time))
-        return records.groupBy("outcome", month.alias(PICKUP.month)).agg(
-            F.count("*").alias("record_count"), nearest_cent(F.sum("total_amount")).alias("amount")
-        )
+        tables = self.read()
+        return _totals(*tables) if self._validated_totals is None else self._validated_totals
 
     def _tables(self) -> tuple[DataFrame, DataFrame]:
         quarantine = self.spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{self.folder}/quarantine")

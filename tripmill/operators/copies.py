curated_trip_table: set aside only the doubtful records

Symptom: Curation read every trip eleven times, kept a scratch copy of the whole year and paired the voids twice.
Evidence: On 4.5 million trips it read 49,339,375 rows in 34 stages: six scans of the input, three of the scratch copy and two of the stored tables.
Fix: One scan counts the input and sets aside the records in doubt, which are judged once; the rest go straight to the trusted table, and one read of the stored tables serves both the validation and the totals.
Effect: at 1 GB of input CPU 1545 -> 946 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 4.14 GB, longest task 46 -> 35 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5180 -> 3576 s, shuffle 3.55 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 45.41 -> 24.74 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1120 -> 1211 s, shuffle 0.58 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 4.10 GB, longest task 32 -> 53 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -8,19 +8,35 @@ from tripmill.operators.lookup import BROADCAST_LIMIT_BYTES, unused_name
 from tripmill.workspace import materialize
 
 
-def count_copies(rows: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def with_copy_candidates(
+    rows: DataFrame, records: DataFrame, name: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """Add the boolean ``name``, which is false only if ``records`` hold the row at most once.
+
+    Only the 64-bit hashes of ``records`` are counted. The repeated ones make a Bloom filter.
+    """
+    key, row_hash = unused_name(rows, "row_hash"), F.xxhash64(*records.columns)
+    counts = records.groupBy(row_hash.alias(key)).count()
+    repeated = materialize(counts.where("count > 1").select(key), "repeated")
+    hashed = rows.withColumn(key, row_hash)
+    return with_possible_membership(hashed, F.col(key), repeated, name, broadcast_limit).drop(key)
+
+
+def count_copies(
+    rows: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES, may_repeat: str | None = None
+) -> DataFrame:
     """Each distinct row once, with how often it occurs as ``copies``; nulls are equal.
 
-    Only 64-bit hashes are counted for all rows. A Bloom filter of the repeated ones picks the rows
-    to compare in full, so neither a collision nor a full filter changes the result. ``rows`` are
-    read three times, and must be the same each time.
+    :func:`with_copy_candidates` picks the rows to compare in full, so neither a collision nor a
+    full filter changes the result. ``rows`` are read three times, and must be the same each time.
+    If they already have that mark, naming it as ``may_repeat`` saves one read; it is dropped.
     """
-    key, may_repeat = unused_name(rows, "row_hash"), unused_name(rows, "may_repeat")
-    hashed = rows.withColumn(key, F.xxhash64(*rows.columns))
-    repeated = materialize(hashed.groupBy(key).count().where("count > 1").select(key), "repeated")
-    marked = with_possible_membership(hashed, F.col(key), repeated, may_repeat, broadcast_limit)
+    if may_repeat is None:
+        may_repeat = unused_name(rows, "may_repeat")
+        rows = with_copy_candidates(rows, rows, may_repeat, broadcast_limit)
+    key, fields = unused_name(rows, "row_hash"), rows.drop(may_repeat).columns
+    candidates = rows.where(F.col(may_repeat)).withColumn(key, F.xxhash64(*fields))
     # Rebalancing bounds a task's share even if every row repeats, and splits a much-copied one.
-    candidates = marked.where(F.col(may_repeat)).hint("rebalance", key)
-    counted = candidates.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    single = marked.where(~F.col(may_repeat)).select(*rows.columns, F.lit(1))
+    counted = candidates.hint("rebalance", key).groupBy(*fields).agg(F.count("*").alias("copies"))
+    single = rows.where(~F.col(may_repeat)).select(*fields, F.lit(1))
     return materialize(counted, "copies").union(single)
