@@ -1,24 +1,11 @@
 import pytest
 
-from tests.support import assert_same_rows, trip, void_of, year_of
+from tests.support import assert_same_rows, shuffled_rows, trip, void_of, year_of
 from tripmill.operators.voids import with_pairing_candidates
 from tripmill.plans.reconciliation import voided_trips_by_month
 from tripmill.sources.tables import read_year
 
 
-def shuffled_rows(node):
-    """The rows written by each shuffle of an executed plan."""
-    name = node.getClass().getSimpleName()
-    if name == "ShuffleExchangeExec":
-        yield node.metrics().apply("shuffleRecordsWritten").value()
-    if name == "AdaptiveSparkPlanExec":
-        yield from shuffled_rows(node.executedPlan())
-    elif name.endswith("QueryStageExec"):
-        yield from shuffled_rows(node.plan())
-    for position in range(node.children().size()):
-        yield from shuffled_rows(node.children().apply(position))
-
-
 @pytest.mark.parametrize("limit, bystander", [(10**6, False), (0, True)], ids=["few", "too many"])
 def test_no_trip_that_a_void_may_cancel_is_passed_over(spark, limit, bystander):
     unplaced = trip(vendor_id=None, pu_location_id=None, trip_distance=0.0)

ride_pooling_by_zone: trace chains by route and date

Symptom: Pooling shuffled three times the size of its input, and a busy route's whole year went to one task.
Evidence: On 4.5 million trips (0.09 GB), shuffles by ride, by five-minute slot and by route wrote 94, 93 and 90 MB; the slots only shrank 4.4 million rides to 4.1 million rows.
Fix: After copies are dropped, one shuffle of route and pickup second traces each date's chains; only chains near midnight go on to be linked, and the others are counted where they are.
Effect: at 1 GB of input CPU 659 -> 578 s, shuffle 2.63 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 839 -> 336 MB; at 6 GB of input CPU 2161 -> 2051 s, shuffle 14.44 -> 8.99 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 585 -> 549 s, shuffle 2.56 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 671 -> 369 MB.

@@ -49,6 +49,52 @@ def peak_occupied_cabs_by_day(spark: SparkSession, source: YearSource) -> DataFr
     )
 
 
+def _chains_by_day(rides: DataFrame, wait_seconds: int) -> DataFrame:
+    """Each route's chains, cut at midnight: their ``first`` and ``last`` second and ``rides``."""
+    second = F.col("second")
+    in_order = Window.partitionBy(*ROUTE, "day").orderBy("second")
+    # The day is added after the shuffle, so that it does not travel with every ride.
+    chain_ends = (
+        rides.repartition(*ROUTE, _day(second))
+        .withColumn("day", _day(second))
+        .select(
+            "*",
+            F.row_number().over(in_order).alias("place"),
+            F.lead(second).over(in_order).alias("next"),
+            F.first(second).over(in_order).alias("first_of_day"),
+        )
+        .where(F.isnull("next") | (F.col("next") - second > wait_seconds))
+    )
+    return chain_ends.select(
+        *ROUTE,
+        F.coalesce(F.lag("next").over(in_order), "first_of_day").alias("first"),
+        second.alias("last"),
+        (F.col("place") - F.lag("place", default=0).over(in_order)).alias("rides"),
+    )
+
+
+def _link_across_midnight(chains: DataFrame, wait_seconds: int) -> DataFrame:
+    """Whole chains by pickup zone. A row stands for so many ``chains`` of so many ``rides`` each.
+
+    Only chains near midnight keep their destination and times. The others are whole already, and
+    are counted by length before the shuffle.
+    """
+    near_midnight = _day(F.col("first") - wait_seconds) < _day(F.col("last") + wait_seconds)
+    details = [
+        F.when(near_midnight, F.col(name)).alias(name)
+        for name in (DROPOFF.location, "first", "last")
+    ]
+    counted = chains.groupBy(PICKUP.location, *details, "rides").agg(F.count("*").alias("chains"))
+    along_route = Window.partitionBy(*ROUTE).orderBy("first", "rides")
+    starts_chain = F.isnull("gap") | (F.col("gap") > wait_seconds)
+    return (
+        counted.withColumn("gap", F.col("first") - F.lag("last").over(along_route))
+        .withColumn("chain", F.count_if(starts_chain).over(along_route))
+        .groupBy(*ROUTE, "chain", "chains")
+        .agg(F.sum("rides").alias("rides"))
+    )
+
+
 def ride_pooling_by_zone(
     spark: SparkSession, source: YearSource, *, wait_seconds: int = 300
 ) -> DataFrame:
@@ -58,32 +104,25 @@ def ride_pooling_by_zone(
     their pickups are at most ``wait_seconds`` apart. ``poolable_rides`` have such a partner, and
     ``saved_rides`` is the most pairs that can be formed.
 
-    Longer gaps cut a route's rides into chains, and a chain of n rides gives n / 2 pairs. No gap
-    fits inside a slot as long as the wait, so chains are traced over slots, of which even the
-    busiest route has no more than the year does.
+    Longer gaps cut a route's rides into chains, and a chain of n rides gives n / 2 pairs. Chains
+    are traced one date at a time, which spreads the busiest route over many tasks, and then linked
+    across midnight.
     """
     trips = open_year(spark, source)
-    second = clock_seconds(PICKUP.time)
-    slots = (
+    # Copies are dropped before the shuffle by route, which would send all of a trip's to one task.
+    rides = (
         trips.kept()
         .where(has_route())
         .select(*ROUTE, PICKUP.time, DROPOFF.time)
         .distinct()
-        .groupBy(*ROUTE, F.floor(second / (wait_seconds + 1)).alias("slot"))
-        .agg(F.count("*").alias("rides"), F.min(second).alias("first"), F.max(second).alias("last"))
-    )
-    along_route = Window.partitionBy(*ROUTE).orderBy("slot")
-    chains = (
-        slots.withColumn("gap", F.col("first") - F.lag("last").over(along_route))
-        .withColumn("chain", F.count_if(F.col("gap") > wait_seconds).over(along_route))
-        .groupBy(*ROUTE, "chain")
-        .agg(F.sum("rides").alias("rides"))
+        .select(*ROUTE, clock_seconds(PICKUP.time).alias("second"))
     )
-    figures = {
-        "ride_count": F.sum("rides"),
-        "poolable_rides": F.sum("rides") - F.count_if(F.col("rides") == 1),
-        "saved_rides": F.sum(F.expr("rides div 2")),
+    chains = _link_across_midnight(_chains_by_day(rides, wait_seconds), wait_seconds)
+    per_chain = {
+        "ride_count": F.col("rides"),
+        "poolable_rides": F.when(F.col("rides") > 1, F.col("rides")).otherwise(0),
+        "saved_rides": F.expr("rides div 2"),
     }
-    by_zone = chains.groupBy(PICKUP.location).agg(*(f.alias(name) for name, f in figures.items()))
-    labelled = with_zones(by_zone, trips.zones, PICKUP)
-    return labelled.select(PICKUP.location, PICKUP.borough, PICKUP.zone, *figures)
+    figures = (F.sum(figure * F.col("chains")).alias(name) for name, figure in per_chain.items())
+    labelled = with_zones(chains.groupBy(PICKUP.location).agg(*figures), trips.zones, PICKUP)
+    return labelled.select(PICKUP.location, PICKUP.borough, PICKUP.zone, *per_chain)
